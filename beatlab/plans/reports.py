@@ -270,3 +270,32 @@ def approx_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quantiles between recording and first arrival, per source table."""
     first = src.tag_source(src.earliest_deliveries(load(spark, root, "ecg_beats")))
     return ops.delivery_delay_quantiles(first)
+
+
+def ingest_quality_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """Data quality of every delivered file: repeats, redeliveries and rejects by reason."""
+    return src.quality_by_file(load(spark, root, "ecg_beats"))
+
+
+INGEST_QUALITY_BY_FILE_SQL = CHECKED_BEATS_SQL + """
+, per_file AS (
+  SELECT source_file, count(*) AS rows, count(DISTINCT line_no) AS lines,
+         count(*) - count(DISTINCT (line_no, samples, label, recorded_at, received_at)) AS exact_repeats,
+         min(received_at) AS first_received, max(received_at) AS last_received
+  FROM ecg_beats GROUP BY source_file
+), redelivered AS (
+  SELECT source_file, count(*) AS redelivered_lines FROM (
+    SELECT source_file, line_no FROM ecg_beats GROUP BY source_file, line_no HAVING count(DISTINCT received_at) > 1
+  ) GROUP BY source_file
+), outcome AS (
+  SELECT source_file, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+         count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
+         count(*) FILTER (WHERE reason = 'null_label') AS null_label,
+         count(*) FILTER (WHERE reason = 'bad_label') AS bad_label,
+         count(*) FILTER (WHERE reason IN ('null_samples', 'wrong_length', 'bad_sample')) AS bad_samples
+  FROM checked GROUP BY source_file
+)
+SELECT p.source_file, p.rows, p.lines, p.exact_repeats, coalesce(r.redelivered_lines, 0) AS redelivered_lines,
+       o.accepted, o.rejected, o.null_label, o.bad_label, o.bad_samples, p.first_received, p.last_received
+FROM per_file p JOIN outcome o USING (source_file) LEFT JOIN redelivered r USING (source_file)
+"""

@@ -184,3 +184,42 @@ def training_beats(signals: DataFrame) -> DataFrame:
         ((F.col("dataset") == "mitbih") & (F.col("source_table") == "mitbih_train"))
         | (F.col("dataset") == "ptbdb")
     )
+
+
+def quality_by_file(beats: DataFrame) -> DataFrame:
+    """Per delivered file: rows, lines, exact repeats, redelivered lines, accepted and rejected lines
+    by reason, and the first and last arrival.
+
+    Rows equal in (source_file, line_no, received_at) are copies, so whole-row repeats are counted
+    as repeated arrival times of a line, without comparing signals. A per-line aggregate (evenly
+    spread, nearly unique key) feeds a per-file aggregate combined map-side, so a file holding a
+    large share of the rows is no hot spot.
+    """
+    payload = F.struct("samples", "label", "recorded_at", "received_at")
+    lines = beats.groupBy("source_file", "line_no").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.size(F.collect_set("received_at")).alias("_deliveries"),
+        F.max_by(payload, F.col("received_at")).alias("_r"),
+        F.min("received_at").alias("_first"),
+        F.max("received_at").alias("_last"),
+    )
+    tagged = tag_source(lines.select("*", "_r.*").drop("_r"))
+    checked = tagged.withColumn("reason", reject_reason(tagged))
+
+    def count(cond):
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+
+    reason = F.col("reason")
+    return checked.groupBy("source_file").agg(
+        F.sum("_rows").alias("rows"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.col("_rows") - F.col("_deliveries")).cast("bigint").alias("exact_repeats"),
+        count(F.col("_deliveries") > 1).alias("redelivered_lines"),
+        count(reason.isNull()).alias("accepted"),
+        count(reason.isNotNull()).alias("rejected"),
+        count(reason == "null_label").alias("null_label"),
+        count(reason == "bad_label").alias("bad_label"),
+        count(reason.isin("null_samples", "wrong_length", "bad_sample")).alias("bad_samples"),
+        F.min("_first").alias("first_received"),
+        F.max("_last").alias("last_received"),
+    )

@@ -26,6 +26,7 @@ CASES = [
     (R.filter_class, R.FILTER_CLASS_SQL),
     (R.union_sources, R.UNION_SOURCES_SQL),
     (R.dataset_summary, R.DATASET_SUMMARY_SQL),
+    (R.ingest_quality_by_file, R.INGEST_QUALITY_BY_FILE_SQL),
 ]
 
 
