@@ -23,7 +23,7 @@ def _evaluable(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _weights(spark: SparkSession, root: str) -> DataFrame:
-    return ops.class_weights(src.training_beats(src.ingest(load(spark, root, "ecg_beats"))))
+    return ops.class_weights(src.training_beats(src.ingest(load(spark, root, "ecg_beats"), with_signal=False)))
 
 
 # Usable logits: non-null, K values for the dataset, no null or NaN.

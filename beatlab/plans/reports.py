@@ -14,8 +14,9 @@ from beatlab.sources import beats as src
 from beatlab.sources.tables import load
 
 
-def _valid(spark: SparkSession, root: str, keep_samples: bool = False) -> DataFrame:
-    return src.ingest(load(spark, root, "ecg_beats"), keep_samples)
+def _valid(spark: SparkSession, root: str, keep_samples: bool = False, signal: bool = False) -> DataFrame:
+    """Valid beats; signals are carried only when a report needs them."""
+    return src.ingest(load(spark, root, "ecg_beats"), keep_samples, with_signal=signal)
 
 
 # Latest delivery per file line, tagged and checked, as plain SQL.
@@ -243,7 +244,7 @@ SELECT source_file, line_no, label FROM valid WHERE dataset = 'mitbih' AND label
 
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
     """Pools the ptbdb normal and abnormal files; labels come from the rows."""
-    valid = _valid(spark, root)
+    valid = _valid(spark, root, signal=True)
     parts = [valid.where(F.col("source_table") == t) for t in ops.PTBDB_FILE_CLASS]
     return ops.union_sources([p.where(F.col("dataset") == "ptbdb") for p in parts]).select(
         "source_file", "line_no", "source_table", "signal", "label"

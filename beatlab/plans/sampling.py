@@ -11,8 +11,8 @@ from beatlab.sources import beats as src
 from beatlab.sources.tables import load
 
 
-def _valid(spark: SparkSession, root: str) -> DataFrame:
-    return src.ingest(load(spark, root, "ecg_beats"))
+def _valid(spark: SparkSession, root: str, signal: bool = False) -> DataFrame:
+    return src.ingest(load(spark, root, "ecg_beats"), with_signal=signal)
 
 
 def random_split(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -50,5 +50,5 @@ def assign_batches(spark: SparkSession, root: str, epochs: int = 3, seed: int =
 
 def sample_batch(spark: SparkSession, root: str, table: str = "mitbih_train", seed: int = 42) -> DataFrame:
     """One random batch of 16 beats of a source table, for inspection."""
-    beats = _valid(spark, root).where(F.col("source_table") == table)
+    beats = _valid(spark, root, signal=True).where(F.col("source_table") == table)
     return smp.sample_batch(beats, 16, seed).select("source_file", "line_no", "signal", "label")

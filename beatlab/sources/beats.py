@@ -101,25 +101,71 @@ def _valid_label(label: Column, dataset: Column) -> Column:
     return ~F.isnan(label) & (label >= 0) & (label < k) & (label == F.floor(label))
 
 
-def reject_reason(df: DataFrame) -> Column:
-    """The first validation rule a tagged delivery breaks, or null when it passes."""
+def _rules() -> list[tuple[str, Column]]:
+    """Validation rules of a tagged delivery in the order they are checked: (reason, broken)."""
     samples, label, dataset = F.col("samples"), F.col("label"), F.col("dataset")
     bad_element = F.exists(samples, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(_INF)))
-    return (
-        F.when(~dataset.isin(*DATASET_CLASSES), F.lit("unknown_dataset"))
-        .when(samples.isNull(), F.lit("null_samples"))
-        .when(F.size(samples) != SIGNAL_LENGTH, F.lit("wrong_length"))
-        .when(bad_element, F.lit("bad_sample"))
-        .when(label.isNull(), F.lit("null_label"))
-        .when(~_valid_label(label, dataset), F.lit("bad_label"))
-    )
+    return [
+        ("unknown_dataset", ~dataset.isin(*DATASET_CLASSES)),
+        ("null_samples", samples.isNull()),
+        ("wrong_length", F.size(samples) != SIGNAL_LENGTH),
+        ("bad_sample", bad_element),
+        ("null_label", label.isNull()),
+        ("bad_label", ~_valid_label(label, dataset)),
+    ]
+
+
+def reject_reason(df: DataFrame | None = None) -> Column:
+    """The first validation rule a tagged delivery breaks, or null when it passes."""
+    expr = None
+    for name, broken in _rules():
+        expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
+    return expr
+
+
+def reason_code(df: DataFrame | None = None) -> Column:
+    """0 for a passing delivery, else 1 + the index in ``REJECT_REASONS`` of the first rule broken."""
+    expr = None
+    for i, (_, broken) in enumerate(_rules(), start=1):
+        expr = F.when(broken, F.lit(i)) if expr is None else expr.when(broken, F.lit(i))
+    return expr.otherwise(F.lit(0))
+
+
+def reason_of_code(code: Column) -> Column:
+    return F.when(code > 0, F.element_at(F.array(*[F.lit(r) for r in REJECT_REASONS]), code))
+
 
+def validated(beats: DataFrame, with_samples: bool = True, latest: bool = True) -> DataFrame:
+    """Latest (or with ``latest=False``, first) delivery per line, tagged with source table and
+    dataset and its reject ``reason`` (null for an accepted line).
 
-def validated(beats: DataFrame) -> DataFrame:
-    """Latest delivery per line, tagged with source table and dataset and its reject ``reason``
-    (null for an accepted line)."""
-    tagged = tag_source(latest_deliveries(beats))
-    return tagged.withColumn("reason", reject_reason(tagged))
+    Without ``with_samples`` the verdict is computed on every delivered row first and only
+    fixed-width columns are reduced per line (one ``max_by`` each, so hash aggregation applies):
+    the signals never cross the network. Reports that need no signal use this form.
+    """
+    if with_samples:
+        tagged = tag_source(_deliveries(beats, latest))
+        return tagged.withColumn("reason", reject_reason(tagged))
+    checked = tag_source(beats)
+    rows = checked.select(
+        "source_file",
+        "line_no",
+        "received_at",
+        "recorded_at",
+        "label",
+        F.when(F.col("samples").isNotNull(), F.size("samples")).cast("int").alias("n_samples"),
+        reason_code().alias("_code"),
+    )
+    at = F.col("received_at")
+    pick, edge = (F.max_by, F.max) if latest else (F.min_by, F.min)
+    one = rows.groupBy("source_file", "line_no").agg(
+        edge("received_at").alias("received_at"),
+        pick("recorded_at", at).alias("recorded_at"),
+        pick("label", at).alias("label"),
+        pick("n_samples", at).alias("n_samples"),
+        pick("_code", at).alias("_code"),
+    )
+    return tag_source(one).withColumn("reason", reason_of_code(F.col("_code"))).drop("_code")
 
 
 def _split_of(table: Column) -> Column:
@@ -133,8 +179,11 @@ def record_id(file_col: Column, line_col: Column) -> Column:
 
 def accepted(checked: DataFrame, keep_samples: bool = False) -> DataFrame:
     """Typed signal records of the lines that pass validation. ``keep_samples`` also keeps the
-    delivered double-precision ``samples``, for reports that compare beats exactly."""
+    delivered double-precision ``samples``, for reports that compare beats exactly. A validated
+    frame without samples gives the records without ``signal``."""
+    has_samples = "samples" in checked.columns
     extra = ["samples"] if keep_samples else []
+    signal = [F.col("samples").cast("array<float>").alias("signal")] if has_samples else []
     return checked.where(F.col("reason").isNull()).select(
         record_id(F.col("source_file"), F.col("line_no")).alias("record_id"),
         "source_file",
@@ -142,7 +191,7 @@ def accepted(checked: DataFrame, keep_samples: bool = False) -> DataFrame:
         "source_table",
         "dataset",
         _split_of(F.col("source_table")).alias("split"),
-        F.col("samples").cast("array<float>").alias("signal"),
+        *signal,
         F.col("label").cast("int").alias("label"),
         "recorded_at",
         "received_at",
@@ -156,20 +205,25 @@ def quarantined(checked: DataFrame) -> DataFrame:
         "source_file",
         "line_no",
         "reason",
-        F.when(F.col("samples").isNotNull(), F.size("samples")).cast("int").alias("n_samples"),
+        (
+            F.col("n_samples")
+            if "n_samples" in checked.columns
+            else F.when(F.col("samples").isNotNull(), F.size("samples")).cast("int")
+        ).alias("n_samples"),
         "label",
         "received_at",
     )
 
 
-def ingest(beats: DataFrame, keep_samples: bool = False) -> DataFrame:
-    """Accepted signal records, one per valid file line, taken from its latest delivery."""
-    return accepted(validated(beats), keep_samples)
+def ingest(beats: DataFrame, keep_samples: bool = False, with_signal: bool = True) -> DataFrame:
+    """Accepted signal records, one per valid file line, taken from its latest delivery. Without
+    ``with_signal`` the records carry everything but the signal, and no signal is shuffled."""
+    return accepted(validated(beats, with_samples=with_signal or keep_samples), keep_samples)
 
 
 def quarantine(beats: DataFrame) -> DataFrame:
     """Rejected file lines, each with the first rule its latest delivery breaks."""
-    return quarantined(validated(beats))
+    return quarantined(validated(beats, with_samples=False))
 
 
 def valid_beats(beats: DataFrame) -> DataFrame:
@@ -195,16 +249,15 @@ def quality_by_file(beats: DataFrame) -> DataFrame:
     spread, nearly unique key) feeds a per-file aggregate combined map-side, so a file holding a
     large share of the rows is no hot spot.
     """
-    payload = F.struct("samples", "label", "recorded_at", "received_at")
-    lines = beats.groupBy("source_file", "line_no").agg(
+    rows = tag_source(beats).select("source_file", "line_no", "received_at", reason_code().alias("_code"))
+    lines = rows.groupBy("source_file", "line_no").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.size(F.collect_set("received_at")).alias("_deliveries"),
-        F.max_by(payload, F.col("received_at")).alias("_r"),
+        F.max_by("_code", F.col("received_at")).alias("_code"),
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"),
     )
-    tagged = tag_source(lines.select("*", "_r.*").drop("_r"))
-    checked = tagged.withColumn("reason", reject_reason(tagged))
+    checked = lines.withColumn("reason", reason_of_code(F.col("_code")))
 
     def count(cond):
         return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")

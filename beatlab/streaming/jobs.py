@@ -49,8 +49,7 @@ def stream_quarantine(spark: SparkSession, state: str) -> DataFrame:
 
 
 def _first_valid(deltas: DataFrame) -> DataFrame:
-    first = src.tag_source(src.earliest_deliveries(deltas))
-    checked = first.withColumn("reason", src.reject_reason(first))
+    checked = src.validated(deltas, with_samples=False, latest=False)
     return checked.where(F.col("reason").isNull()).select(
         "source_file", "line_no", "dataset", F.col("label").cast("int").alias("label"), "recorded_at", "received_at"
     )
