@@ -86,33 +86,40 @@ def planned_epochs(model_col: str = "model"):
 def run_status(history: DataFrame) -> DataFrame:
     """Per run: attempts, last epoch, planned epochs, completion, relogged epochs and time span.
 
-    A (run, epoch) aggregate first reduces the log to one row per epoch with its set of attempts;
-    the per-run aggregate then runs over at most a few hundred rows per run.
+    Every step is a counting aggregate, so no per-run list is built however many rows a run logs:
+    (run, attempt) rows give attempts and the time span; (run, epoch, attempt) rows, counted per
+    (run, epoch), give the epochs logged under more than one attempt.
     """
-    per_epoch = history.groupBy("run_id", "epoch").agg(
-        F.collect_set("attempt").alias("_a"),
+    per_attempt = history.groupBy("run_id", "attempt").agg(
         F.max("model").alias("model"),
         F.max("dataset").alias("dataset"),
+        F.max("epoch").alias("last_epoch"),
         F.min("logged_at").alias("started"),
         F.max("logged_at").alias("finished"),
     )
-    per_run = per_epoch.groupBy("run_id").agg(
+    runs = per_attempt.groupBy("run_id").agg(
         F.max("model").alias("model"),
         F.max("dataset").alias("dataset"),
-        F.size(F.array_distinct(F.flatten(F.collect_list("_a")))).cast("int").alias("attempts"),
-        F.max("epoch").alias("last_epoch"),
-        F.sum(F.when(F.size("_a") > 1, 1).otherwise(0)).cast("int").alias("relogged_epochs"),
+        F.count(F.lit(1)).cast("int").alias("attempts"),
+        F.max("last_epoch").alias("last_epoch"),
         F.min("started").alias("started"),
         F.max("finished").alias("finished"),
-    ).withColumn("planned", planned_epochs())
-    return per_run.select(
+    )
+    epoch_attempts = history.groupBy("run_id", "epoch", "attempt").agg(F.lit(1).alias("_one")).groupBy(
+        "run_id", "epoch"
+    ).agg(F.count(F.lit(1)).alias("_attempts"))
+    relogged = epoch_attempts.groupBy("run_id").agg(
+        F.sum(F.when(F.col("_attempts") > 1, 1).otherwise(0)).cast("int").alias("relogged_epochs")
+    )
+    planned = planned_epochs()
+    return runs.join(relogged, on="run_id", how="inner").select(
         "run_id",
         "model",
         "dataset",
         "attempts",
         "last_epoch",
-        "planned",
-        F.when(F.col("planned").isNotNull(), F.col("last_epoch") >= F.col("planned")).alias("complete"),
+        planned.alias("planned"),
+        F.when(planned.isNotNull(), F.col("last_epoch") >= planned).alias("complete"),
         "relogged_epochs",
         "started",
         "finished",

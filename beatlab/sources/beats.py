@@ -245,14 +245,18 @@ def quality_by_file(beats: DataFrame) -> DataFrame:
     by reason, and the first and last arrival.
 
     Rows equal in (source_file, line_no, received_at) are copies, so whole-row repeats are counted
-    as repeated arrival times of a line, without comparing signals. A per-line aggregate (evenly
-    spread, nearly unique key) feeds a per-file aggregate combined map-side, so a file holding a
-    large share of the rows is no hot spot.
+    as repeated arrival times of a line, without comparing signals. Counting aggregates per
+    delivery, per line and per file follow each other, each combined map-side, so neither a file
+    holding a large share of the rows nor a line delivered many times is a hot spot or builds a list.
     """
     rows = tag_source(beats).select("source_file", "line_no", "received_at", reason_code().alias("_code"))
-    lines = rows.groupBy("source_file", "line_no").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.size(F.collect_set("received_at")).alias("_deliveries"),
+    # Copies share (file, line, received_at); one row per delivery, then one per line.
+    deliveries = rows.groupBy("source_file", "line_no", "received_at").agg(
+        F.count(F.lit(1)).alias("_n"), F.max("_code").alias("_code")
+    )
+    lines = deliveries.groupBy("source_file", "line_no").agg(
+        F.sum("_n").alias("_rows"),
+        F.count(F.lit(1)).alias("_deliveries"),
         F.max_by("_code", F.col("received_at")).alias("_code"),
         F.min("received_at").alias("_first"),
         F.max("received_at").alias("_last"),
