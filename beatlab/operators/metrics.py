@@ -117,3 +117,18 @@ def rank_checkpoints(report: DataFrame, within=("dataset",)) -> DataFrame:
         F.desc("mcc"), F.desc("accuracy"), F.desc("weighted_f1"), F.asc("model"), F.desc("epoch")
     )
     return report.withColumn("rank", F.row_number().over(order))
+
+
+def accuracy(confusion: DataFrame, by=GROUP) -> DataFrame:
+    """n, correct and their ratio per group."""
+    return summary_metrics(confusion, by).select(*by, "n", "correct", "accuracy")
+
+
+def weighted_f1(confusion: DataFrame, by=GROUP) -> DataFrame:
+    """Support-weighted F1 per group; a class never predicted scores 0."""
+    return summary_metrics(confusion, by).select(*by, "n", "weighted_f1")
+
+
+def matthews_corrcoef(confusion: DataFrame, by=GROUP) -> DataFrame:
+    """Multiclass Matthews correlation per group, 0 when its denominator is 0."""
+    return summary_metrics(confusion, by).select(*by, "n", "mcc")
