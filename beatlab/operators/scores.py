@@ -165,3 +165,19 @@ def attach_predictions(pairs: DataFrame, fused: DataFrame | None) -> DataFrame:
     return base.unionByName(
         fused.select("dataset", "label", F.lit("late_fusion").alias("method"), "prediction")
     )
+
+
+def rescoring_check(scores: DataFrame) -> DataFrame:
+    """Per checkpoint: beats scored more than once, and how many of those rescorings changed the
+    logits. A rescoring should repeat the first result; a change points at a non-deterministic or
+    altered model. Logits are compared exactly (NaN equal to NaN) through their distinct values."""
+    per_beat = scores.groupBy("model", "epoch", "source_file", "line_no", "logits").agg(
+        F.count(F.lit(1)).alias("_n")
+    ).groupBy("model", "epoch", "source_file", "line_no").agg(
+        F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_variants")
+    )
+    return per_beat.groupBy("model", "epoch").agg(
+        F.count(F.lit(1)).alias("n_beats"),
+        F.sum(F.when(F.col("_rows") > 1, 1).otherwise(0)).cast("bigint").alias("n_rescored"),
+        F.sum(F.when(F.col("_variants") > 1, 1).otherwise(0)).cast("bigint").alias("n_changed"),
+    )

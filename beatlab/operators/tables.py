@@ -232,3 +232,18 @@ def delivery_delay_quantiles(first: DataFrame, accuracy: int = 10_000) -> DataFr
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+def unscaled_beats(signals: DataFrame, values: str = "samples", by=("dataset", "source_table")) -> DataFrame:
+    """Per group: valid beats whose samples leave [0, 1] (delivered unscaled), their share, and the
+    lowest and highest sample among them. Validation accepts such beats; models expect scaled input."""
+    lo, hi = F.array_min(values), F.array_max(values)
+    flagged = signals.select(*by, lo.alias("_lo"), hi.alias("_hi")).withColumn(
+        "_out", (F.col("_lo") < 0) | (F.col("_hi") > 1)
+    )
+    return flagged.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_beats"),
+        F.sum(F.when(F.col("_out"), 1).otherwise(0)).cast("bigint").alias("n_unscaled"),
+        F.min(F.when(F.col("_out"), F.col("_lo"))).alias("min_sample"),
+        F.max(F.when(F.col("_out"), F.col("_hi"))).alias("max_sample"),
+    ).withColumn("share", F.col("n_unscaled") / F.col("n_beats"))

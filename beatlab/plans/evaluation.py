@@ -323,3 +323,19 @@ FUSED_TEST_REPORT_SQL = "WITH " + PAIRS_SQL.replace(
 )""" + _metrics_sql("long", "dataset, method") + """
 SELECT dataset, method, n, accuracy, mcc, weighted_f1 FROM metrics
 """
+
+
+def rescoring_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per checkpoint: rescored beats and rescorings that changed the logits."""
+    return S.rescoring_check(load(spark, root, "beat_scores"))
+
+
+RESCORING_CHECK_SQL = """
+WITH per_beat AS (
+  SELECT model, epoch, source_file, line_no, count(*) AS n_rows, count(DISTINCT coalesce(CAST(logits AS VARCHAR), '<null>')) AS variants
+  FROM beat_scores GROUP BY ALL
+)
+SELECT model, epoch, count(*) AS n_beats, count(*) FILTER (WHERE n_rows > 1) AS n_rescored,
+       count(*) FILTER (WHERE variants > 1) AS n_changed
+FROM per_beat GROUP BY model, epoch
+"""

@@ -300,3 +300,22 @@ SELECT p.source_file, p.rows, p.lines, p.exact_repeats, coalesce(r.redelivered_l
        o.accepted, o.rejected, o.null_label, o.bad_label, o.bad_samples, p.first_received, p.last_received
 FROM per_file p JOIN outcome o USING (source_file) LEFT JOIN redelivered r USING (source_file)
 """
+
+
+def unscaled_beats(spark: SparkSession, root: str) -> DataFrame:
+    """Valid beats delivered without scaling to [0, 1], per source table."""
+    return ops.unscaled_beats(_valid(spark, root, keep_samples=True)).select(
+        "dataset", "source_table", "n_beats", "n_unscaled", "share", "min_sample", "max_sample"
+    )
+
+
+UNSCALED_BEATS_SQL = CHECKED_BEATS_SQL + """
+, flagged AS (
+  SELECT dataset, source_table, list_min(samples) AS lo, list_max(samples) AS hi,
+         list_min(samples) < 0 OR list_max(samples) > 1 AS out FROM valid
+)
+SELECT dataset, source_table, count(*) AS n_beats, count(*) FILTER (WHERE out) AS n_unscaled,
+       count(*) FILTER (WHERE out) / count(*) AS share,
+       min(lo) FILTER (WHERE out) AS min_sample, max(hi) FILTER (WHERE out) AS max_sample
+FROM flagged GROUP BY dataset, source_table
+"""

@@ -29,6 +29,7 @@ CASES = [
     (E.late_fusion, E.LATE_FUSION_SQL),
     (E.fusion_weights, E.FUSION_WEIGHTS_SQL),
     (E.fused_test_report, E.FUSED_TEST_REPORT_SQL),
+    (E.rescoring_check, E.RESCORING_CHECK_SQL),
 ]
 
 

@@ -27,6 +27,7 @@ CASES = [
     (R.union_sources, R.UNION_SOURCES_SQL),
     (R.dataset_summary, R.DATASET_SUMMARY_SQL),
     (R.ingest_quality_by_file, R.INGEST_QUALITY_BY_FILE_SQL),
+    (R.unscaled_beats, R.UNSCALED_BEATS_SQL),
 ]
 
 
