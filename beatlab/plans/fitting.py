@@ -41,28 +41,28 @@ def fit_linear_head(
     max_epochs: int = 150,
     theta0: np.ndarray | None = None,
 ):
-    """Fits a softmax head by full-table L-BFGS steps. Returns (theta, final loss, history rows)."""
-    train = _cached(train)
-    valid = _cached(valid) if valid is not None else None
+    """Fits a softmax head by full-table L-BFGS steps. Returns (theta, final loss, history rows).
+    With ``valid``, every evaluation covers both tables in one pass, so validation metrics of each
+    epoch cost no extra job."""
+    parts = [train] if valid is None else [train, valid]
+    table = _cached(fit.with_parts(*parts))
     last: dict = {}
     history: list[tuple] = []
 
     def objective(theta):
-        ev = fit.evaluate_head(train, spec, theta)
-        last["ev"] = ev
-        return ev.loss, ev.gradient
+        evs = fit.evaluate_head_parts(table, spec, theta, len(parts))
+        last["evs"] = evs
+        return evs[0].loss, evs[0].gradient
 
     def callback(epoch, theta, loss):
-        history.extend(fit.history_rows(model, "train", epoch, loss, last["ev"].confusion))
+        history.extend(fit.history_rows(model, "train", epoch, loss, last["evs"][0].confusion))
         if valid is not None:
-            ev = fit.evaluate_head(valid, spec, theta)
+            ev = last["evs"][1]
             history.extend(fit.history_rows(model, "valid", epoch, ev.loss, ev.confusion))
 
     x0 = np.zeros(spec.n_params) if theta0 is None else theta0
     theta, loss, _ = optim.lbfgs(objective, x0, max_iter=max_epochs, callback=callback)
-    train.unpersist()
-    if valid is not None:
-        valid.unpersist()
+    table.unpersist()
     return theta, loss, history
 
 
@@ -72,8 +72,9 @@ def _write_outputs(spark: SparkSession, name: str, models: DataFrame, history: l
     store.write_table(spark.createDataFrame(history, fit.HISTORY_DDL), root + "/history", partition_by=("model",))
 
 
-def _weighted(rows: DataFrame, by=("dataset",)) -> DataFrame:
-    return ops.attach_class_weights(rows, ops.class_weights(rows, by))
+def _weighted(rows: DataFrame, by=("dataset",), train: DataFrame | None = None) -> DataFrame:
+    """Rows with their class's balanced weight, computed from ``train`` (default: the rows)."""
+    return ops.attach_class_weights(rows, ops.class_weights(rows if train is None else train, by))
 
 
 def fit_head(spark: SparkSession, root: str, max_epochs: int = 150) -> DataFrame:
@@ -102,35 +103,30 @@ def _fusion_pairs(spark: SparkSession, root: str, dataset: str, split: str) -> D
     )
 
 
-def _late_objective(pairs: DataFrame, k: int, last: dict):
-    def objective(theta):
-        ev = fit.late_fusion_sums(pairs, theta[:k], theta[k:], k)
-        last["ev"] = ev
-        return ev.loss, ev.gradient
-
-    return objective
-
-
 def fit_late_fusion(spark: SparkSession, root: str, dataset: str = "mitbih", seed: int = 42, max_epochs: int = 100) -> DataFrame:
     """Per-class late-fusion weights WR and WS fitted on training pairs from a small random start,
     by full-table L-BFGS steps (the loss is convex in the weights). One row per (tensor, label)."""
     k = DATASET_CLASSES[dataset]
-    train = _cached(_weighted(_fusion_pairs(spark, root, dataset, "train")))
-    valid = _cached(_weighted(_fusion_pairs(spark, root, dataset, "valid")))
+    train_pairs = _fusion_pairs(spark, root, dataset, "train")
+    valid_pairs = _fusion_pairs(spark, root, dataset, "valid")
+    table = _cached(fit.with_parts(_weighted(train_pairs), _weighted(valid_pairs, train=train_pairs)))
     model = f"late_fusion_{dataset}"
     last: dict = {}
     history: list[tuple] = []
 
+    def objective(theta):
+        evs = fit.late_fusion_parts(table, theta[:k], theta[k:], k, 2)
+        last["evs"] = evs
+        return evs[0].loss, evs[0].gradient
+
     def callback(epoch, theta, loss):
-        history.extend(fit.history_rows(model, "train", epoch, loss, last["ev"].confusion))
-        ev = fit.late_fusion_sums(valid, theta[:k], theta[k:], k)
-        history.extend(fit.history_rows(model, "valid", epoch, ev.loss, ev.confusion))
+        history.extend(fit.history_rows(model, "train", epoch, loss, last["evs"][0].confusion))
+        history.extend(fit.history_rows(model, "valid", epoch, last["evs"][1].loss, last["evs"][1].confusion))
 
     x0 = 0.01 * np.random.default_rng(seed).standard_normal(2 * k)
-    theta, _, epochs = optim.lbfgs(_late_objective(train, k, last), x0, max_iter=max_epochs, callback=callback)
+    theta, _, epochs = optim.lbfgs(objective, x0, max_iter=max_epochs, callback=callback)
     _write_outputs(spark, "late-fusion", fit.model_table(spark, model, epochs, {"WR": theta[:k], "WS": theta[k:]}), history)
-    train.unpersist()
-    valid.unpersist()
+    table.unpersist()
     rows = [("WR", j, float(theta[j])) for j in range(k)] + [("WS", j, float(theta[k + j])) for j in range(k)]
     return spark.createDataFrame(rows, "tensor string, label int, value double")
 
@@ -220,8 +216,9 @@ def fit_intermediate_fusion(spark: SparkSession, root: str, dataset: str = "mitb
     attention mode, alpha and beta from 0.01 * U(0, 1)), logging validation per epoch. Returns the
     fitted model table with each mode's final training loss."""
     k = DATASET_CLASSES[dataset]
-    train = _weighted(_projected_pairs(spark, root, "train").where(F.col("dataset") == dataset))
-    valid = _weighted(_projected_pairs(spark, root, "valid").where(F.col("dataset") == dataset))
+    train_rows = _projected_pairs(spark, root, "train").where(F.col("dataset") == dataset)
+    train = _weighted(train_rows)
+    valid = _weighted(_projected_pairs(spark, root, "valid").where(F.col("dataset") == dataset), train=train_rows)
     models = None
     history: list[tuple] = []
     losses = []
