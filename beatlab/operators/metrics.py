@@ -95,17 +95,33 @@ def nll(logits: str = "logits", label: str = "label"):
     return -F.element_at(log_softmax(F.col(logits)), F.col(label) + 1)
 
 
-def cross_entropy(df: DataFrame, weights: DataFrame, by=GROUP) -> DataFrame:
+def cross_entropy(df: DataFrame, weights: DataFrame, by=GROUP, batch_col: str | None = None) -> DataFrame:
     """Mean NLL and class-weighted ``sum(w_y * nll) / sum(w_y)`` per group.
 
+    With ``batch_col``, also ``batch_mean_loss``: the weighted loss of each mini-batch, averaged
+    over the group's batches without weighting, as a training loop reports it.
     ``weights`` is (dataset, label, weight): at most the datasets' class counts, broadcast.
     """
     w = F.broadcast(weights.select("dataset", "label", F.col("weight").alias("_w")))
     rows = df.join(w, on=["dataset", "label"], how="left").withColumn("_nll", nll())
-    return rows.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("_nll").alias("loss"),
-        (F.sum(F.col("_w") * F.col("_nll")) / F.sum("_w")).alias("weighted_loss"),
+    if batch_col is None:
+        return rows.groupBy(*by).agg(
+            F.count(F.lit(1)).alias("n"),
+            F.avg("_nll").alias("loss"),
+            (F.sum(F.col("_w") * F.col("_nll")) / F.sum("_w")).alias("weighted_loss"),
+        )
+    batches = rows.groupBy(*by, batch_col).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("_nll").alias("_l"),
+        F.sum(F.col("_w") * F.col("_nll")).alias("_wl"),
+        F.sum("_w").alias("_ws"),
+    )
+    return batches.groupBy(*by).agg(
+        F.sum("_n").alias("n"),
+        (F.sum("_l") / F.sum("_n")).alias("loss"),
+        (F.sum("_wl") / F.sum("_ws")).alias("weighted_loss"),
+        F.count(F.lit(1)).alias("n_batches"),
+        F.avg(F.col("_wl") / F.col("_ws")).alias("batch_mean_loss"),
     )
 
 

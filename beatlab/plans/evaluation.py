@@ -171,22 +171,11 @@ def batch_mean_loss(spark: SparkSession, root: str, batch_size: int = 16, seed:
     mini-batches of ``batch_size`` (the last one short), each batch's class-weighted loss is taken,
     and the batch losses are averaged without weighting. The exact weighted loss sits beside it."""
     rows = _evaluable(spark, root)
-    w = F.broadcast(_weights(spark, root).select("dataset", "label", F.col("weight").alias("_w")))
-    rows = rows.join(w, on=["dataset", "label"], how="left").withColumn("_nll", M.nll())
     rows = rows.withColumn("_u", uniform(seed, "batch_mean_loss", F.col("model"), F.col("epoch"), F.col("source_file"), F.col("line_no")))
     ranked = bucketed_rank(rows, ["model", "epoch", "split"], "_u", ["source_file", "line_no"])
-    batches = ranked.withColumn("_batch", F.floor((F.col("rank") - 1) / batch_size)).groupBy(
-        "model", "epoch", "split", "_batch"
-    ).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum(F.col("_w") * F.col("_nll")).alias("_wl"),
-        F.sum("_w").alias("_ws"),
-    )
-    return batches.groupBy("model", "epoch", "split").agg(
-        F.sum("_n").alias("n"),
-        F.count(F.lit(1)).alias("n_batches"),
-        F.avg(F.col("_wl") / F.col("_ws")).alias("batch_mean_loss"),
-        (F.sum("_wl") / F.sum("_ws")).alias("weighted_loss"),
+    batched = ranked.withColumn("batch", F.floor((F.col("rank") - 1) / batch_size))
+    return M.cross_entropy(batched, _weights(spark, root), batch_col="batch").select(
+        "model", "epoch", "split", "n", "n_batches", "batch_mean_loss", "weighted_loss"
     )
 
 

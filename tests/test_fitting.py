@@ -141,3 +141,22 @@ def test_attention_with_unit_weights_is_sum(spark):
 
     df = spark.createDataFrame([(1, [1.0, 2.0], [3.0, 5.0])], "id long, h_r array<double>, h_s array<double>")
     assert fu.fuse_attention(df, 1.0, 1.0).first().fused == fu.fuse_sum(df).first().fused == [4.0, 7.0]
+
+
+def test_head_fit_agrees_with_mllib_weighted_logistic_regression(spark):
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.functions import array_to_vector
+
+    rng = np.random.default_rng(5)
+    n, d, k = 3000, 4, 3
+    x = rng.normal(size=(n, d))
+    y = np.argmax(x[:, :k] + rng.normal(scale=1.5, size=(n, k)), axis=1)
+    w = np.where(y == 0, 0.5, 2.0)
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i]), float(w[i])) for i in range(n)], "x array<double>, label int, weight double")
+    spec = fit.HeadSpec("head", k, d)
+    _, ours, _ = F.fit_linear_head(spark, df, spec, "check", max_epochs=200)
+    lr = LogisticRegression(featuresCol="v", labelCol="label", weightCol="weight", regParam=0.0, maxIter=500,
+                            tol=1e-12, standardization=False, family="multinomial")
+    model = lr.fit(df.withColumn("v", array_to_vector("x")).withColumn("label", df.label.cast("double")))
+    theirs = model.summary.objectiveHistory[-1]
+    assert ours == pytest.approx(theirs, rel=1e-4)
