@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beatlab.operators import tables as ops
 from beatlab.sources import beats as src
+from beatlab.sources import files, store
 from beatlab.sources.tables import load
 
 
@@ -103,8 +104,12 @@ LEFT JOIN class_labels c ON c.dataset = v.dataset AND c.label = v.label
 """
 
 
-def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    return ops.class_weights(src.training_beats(_valid(spark, root)))
+def class_weights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Balanced class weights of each dataset's training beats, written as the weights table the
+    training jobs read (one row per dataset and label, ascending label)."""
+    out = out or store.fresh_folder(spark, "class-weights")
+    files.save_class_weights(ops.class_weights(src.training_beats(_valid(spark, root))), out)
+    return files.load_class_weights(spark, out).orderBy("dataset", "label")
 
 
 TRAINING_BEATS_SQL = """

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from beatlab.operators import sampling as smp
 from beatlab.operators import tables as ops
 from beatlab.sources import beats as src
+from beatlab.sources import store
 from beatlab.sources.tables import load
 
 
@@ -35,11 +36,14 @@ def train_valid_split(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     return smp.train_valid_split(train, 0.2, seed).select("source_file", "line_no", "label", "split")
 
 
-def downsample_classes(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """The reduced variant: at most cap random beats per class of each mitbih source table."""
-    valid = _valid(spark, root).where(F.col("source_table").isin("mitbih_train", "mitbih_test"))
+def downsample_classes(spark: SparkSession, root: str, seed: int = 42, out: str | None = None) -> DataFrame:
+    """The reduced variant: at most cap random beats per class of each mitbih source table, written
+    partitioned by source table (under ``out`` or a fresh folder of the shared root)."""
+    valid = _valid(spark, root, signal=True).where(F.col("source_table").isin("mitbih_train", "mitbih_test"))
     caps = ops.downsample_cap(valid).select("source_table", "cap")
-    return smp.downsample_classes(valid, caps, seed).select("source_file", "line_no", "source_table", "label")
+    out = out or store.fresh_folder(spark, "reduced")
+    store.write_table(smp.downsample_classes(valid, caps, seed), out, partition_by=("source_table",))
+    return spark.read.parquet(out).select("source_file", "line_no", "source_table", "label")
 
 
 def assign_batches(spark: SparkSession, root: str, epochs: int = 3, seed: int = 42) -> DataFrame:

@@ -28,10 +28,11 @@ def _pattern(root: str, table: str) -> str:
     return os.path.join(root, f"{table}*.parquet")
 
 
-def _run(spark, root, table, schema, reduce, name, state, files_per_batch):
+def _run(spark, root, table, schema, reduce, name, state, files_per_batch, with_state=False):
     log, checkpoint = L.folders(spark, name, state)
     L.run_to_log(L.file_stream(spark, _pattern(root, table), schema, files_per_batch), reduce, log, checkpoint)
-    return L.read_log(spark, log).drop("batch")
+    deltas = L.read_log(spark, log).drop("batch")
+    return (deltas, log.rsplit("/", 1)[0]) if with_state else deltas
 
 
 def stream_ingest_beats(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -86,8 +87,13 @@ def stream_class_counts(spark: SparkSession, root: str, state: str | None = None
     """Daily on-time counts per dataset and class by recording day. Each batch keeps the first
     delivery of each line; a line counts once, on its first delivery, if that is valid and arrived
     within 48 hours of recording."""
-    deltas = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.earliest_deliveries, "stream-counts", state, files_per_batch)
-    return class_counts_and_late(deltas)[0]
+    deltas, folder = _run(
+        spark, root, "ecg_beats", src.BEAT_SCHEMA, src.earliest_deliveries, "stream-counts", state, files_per_batch, True
+    )
+    counts, late = class_counts_and_late(deltas)
+    # The late and undated beats are kept as a side table beside the stream's log.
+    late.write.mode("overwrite").parquet(folder + "/late")
+    return counts
 
 
 def stream_late_beats(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
