@@ -20,15 +20,14 @@ from beatlab.sources.tables import load
 UPSERT_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
 
 
-def write_ingested(checked: DataFrame, out: str) -> tuple[str, str]:
+def write_ingested(checked: DataFrame, out: str, rejected: DataFrame | None = None) -> tuple[str, str]:
     """Writes accepted lines to ``out/accepted`` (partitioned by dataset) and rejected lines to
-    ``out/quarantine`` (partitioned by reason). The validated frame is persisted so the two writes
-    share one validation pass."""
-    checked = checked.persist()
+    ``out/quarantine`` (partitioned by reason). ``rejected``, when given, is a signal-free
+    validation of the same deliveries used for the quarantine, so the signal-carrying table is
+    neither persisted nor shuffled twice."""
     accepted, quarantine = out.rstrip("/") + "/accepted", out.rstrip("/") + "/quarantine"
     store.write_table(src.accepted(checked), accepted, partition_by=("dataset",))
-    store.write_table(src.quarantined(checked), quarantine, partition_by=("reason",))
-    checked.unpersist()
+    store.write_table(src.quarantined(checked if rejected is None else rejected), quarantine, partition_by=("reason",))
     return accepted, quarantine
 
 
@@ -37,7 +36,8 @@ def ingest_beats(spark: SparkSession, root: str, out: str | None = None) -> Data
     partitioned by dataset and the quarantine beside it, and returns the accepted table as stored.
     ``record_id`` is a hash of (source_file, line_no), so reruns reproduce it."""
     out = out or store.fresh_folder(spark, "ingest")
-    accepted, _ = write_ingested(src.validated(load(spark, root, "ecg_beats")), out)
+    beats = load(spark, root, "ecg_beats")
+    accepted, _ = write_ingested(src.validated(beats), out, src.validated(beats, with_samples=False))
     return spark.read.parquet(accepted).select(*src.SIGNAL_COLUMNS)
 
 

@@ -48,6 +48,12 @@ def prepared_tables(valid: DataFrame, seed: int = 42) -> DataFrame:
     return full.select(*cols).unionByName(reduced.select(*cols)).unionByName(ptbdb.select(*cols))
 
 
+def store_valid(spark: SparkSession, valid: DataFrame, path: str) -> DataFrame:
+    """Writes the valid beats of this attempt and reads them back, cutting the lineage."""
+    store.write_table(valid, path)
+    return spark.read.parquet(path)
+
+
 def summary(prepared: DataFrame) -> DataFrame:
     return prepared.groupBy("dataset", "split", "variant").agg(
         F.count(F.lit(1)).alias("num_records"),
@@ -66,11 +72,14 @@ def run_preparation(spark: SparkSession, root: str, out: str, seed: int = 42) ->
         raise FileNotFoundError(f"input table missing: {source}")
 
     attempt = f"{out.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
-    checked = src.validated(load(spark, root, "ecg_beats")).persist()
-    store.write_table(src.quarantined(checked), attempt + "/quarantine", partition_by=("reason",))
-    valid = src.accepted(checked)
+    beats = load(spark, root, "ecg_beats")
+    # The quarantine comes from the signal-free validation: same rules, same latest delivery.
+    store.write_table(
+        src.quarantined(src.validated(beats, with_samples=False)), attempt + "/quarantine", partition_by=("reason",)
+    )
+    # Valid beats are materialised once: the reduced variant ranks and counts them several times.
+    valid = store_valid(spark, src.accepted(src.validated(beats)), attempt + "/_valid")
     store.write_table(prepared_tables(valid, seed), attempt + "/signals", partition_by=("dataset", "split", "variant"))
-    checked.unpersist()
 
     stored = spark.read.parquet(attempt + "/signals")
     train = stored.where((F.col("split") == "train") & (F.col("variant") == "full"))
