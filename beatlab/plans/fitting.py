@@ -196,22 +196,24 @@ def _head_params(mode: str, k: int, seed: int):
 def intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
     """Projected view features fused by concat, sum and attention (alpha and beta from the stored
     attention-fusion checkpoint at epoch 10), then a log-softmax linear head per mode."""
-    projected = _projected_pairs(spark, root)
+    pairs = S.pair_views(load(spark, root, "beat_scores")).where(F.col("label").isNotNull())
+    rows = pairs.select(
+        "dataset", "source_file", "line_no", "label", F.col("logits_r").alias("h_r"), F.col("logits_s").alias("h_s")
+    )
     scalars = _attention_scalars(spark, root)
-    out = None
+    params = {}
     for dataset, k in DATASET_CLASSES.items():
-        rows = projected.where(F.col("dataset") == dataset)
         alpha, beta = scalars.get(dataset, (1.0, 1.0))
+        projection = fu.projection_params(k, k, seed=PROJECTION_SEED + k)
         for i, mode in enumerate(fu.MODES):
             w, b = _head_params(mode, k, HEAD_SEED + 10 * k + i)
-            part = fu.linear_head(fu.fuse(rows, mode, alpha, beta), w, b).select(
-                "dataset", "source_file", "line_no", "label", F.lit(mode).alias("mode"), "log_probs", "prediction"
-            )
-            out = part if out is None else out.unionByName(part)
-    return out
+            params[(dataset, mode)] = dict(projection, W=w, b=b, alpha=np.array([alpha]), beta=np.array([beta]))
+    return fu.intermediate_fusion_by(rows, params).select(
+        "dataset", "source_file", "line_no", "label", "mode", "log_probs", "prediction"
+    )
 
 
-def fit_intermediate_fusion(spark: SparkSession, root: str, dataset: str = "mitbih", max_epochs: int = 60, seed: int = 42) -> DataFrame:
+def fit_intermediate_fusion(spark: SparkSession, root: str, dataset: str = "mitbih", max_epochs: int = 10, seed: int = 42) -> DataFrame:
     """Fits the intermediate-fusion head for each mode over projected training features (and for
     attention mode, alpha and beta from 0.01 * U(0, 1)), logging validation per epoch. Returns the
     fitted model table with each mode's final training loss."""
