@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlab.plans.reports import CHECKED_BEATS_SQL
 from beatlab.sources import beats as src
 from beatlab.sources import store
 from beatlab.sources.tables import load
@@ -77,3 +78,18 @@ def upsert_beats(
     v1 = spark.read.parquet(out + "/v1")
     write_ingested(v1, out + "/tables")
     return spark.read.parquet(out + "/tables/accepted").select(*src.SIGNAL_COLUMNS)
+
+
+# The accepted signal table as plain SQL; record_id is the signed first 64 bits of md5(file:line).
+INGEST_BEATS_SQL = CHECKED_BEATS_SQL + """
+, ids AS (
+  SELECT *, CAST(('0x' || substr(md5(source_file || ':' || CAST(line_no AS VARCHAR)), 1, 16)) AS UBIGINT) AS u
+  FROM valid
+)
+SELECT CAST(CASE WHEN u >= 9223372036854775808::UBIGINT THEN CAST(u AS HUGEINT) - 18446744073709551616::HUGEINT
+                 ELSE CAST(u AS HUGEINT) END AS BIGINT) AS record_id,
+       source_file, line_no, source_table, dataset,
+       CASE source_table WHEN 'mitbih_train' THEN 'train' WHEN 'mitbih_test' THEN 'test' END AS split,
+       CAST(samples AS FLOAT[]) AS signal, label, recorded_at, received_at
+FROM ids
+"""

@@ -173,8 +173,11 @@ def _split_of(table: Column) -> Column:
 
 
 def record_id(file_col: Column, line_col: Column) -> Column:
-    """Stable 64-bit id of a file line: the same on every rerun and before and after a merge."""
-    return F.xxhash64(file_col, line_col)
+    """Stable 64-bit id of a file line: the first 64 bits of the MD5 of ``file:line`` as a signed
+    integer. The same on every rerun and before and after a merge, and computable by any engine
+    with MD5, so stored ids can be checked from outside Spark."""
+    digest = F.md5(F.concat_ws(":", file_col, line_col.cast("string")))
+    return F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint")
 
 
 def accepted(checked: DataFrame, keep_samples: bool = False) -> DataFrame:

@@ -29,6 +29,7 @@ def test_ingest_matches_sql_and_ids_are_stable(spark, data_root, folder, workdir
     root = os.path.join(data_root, folder)
     out = I.ingest_beats(spark, root, os.path.join(workdir, "a"))
     assert_same_rows(out.drop("record_id"), INGEST_SQL, root)
+    assert_same_rows(out, I.INGEST_BEATS_SQL, root)
     assert out.select("record_id").distinct().count() == out.count()
     again = I.ingest_beats(spark, root, os.path.join(workdir, "b"))
     assert out.select("source_file", "line_no", "record_id").exceptAll(
