@@ -160,3 +160,17 @@ def test_head_fit_agrees_with_mllib_weighted_logistic_regression(spark):
     model = lr.fit(df.withColumn("v", array_to_vector("x")).withColumn("label", df.label.cast("double")))
     theirs = model.summary.objectiveHistory[-1]
     assert ours == pytest.approx(theirs, rel=1e-4)
+
+
+def test_fitting_lowers_loss_and_beats_majority(spark):
+    rng = np.random.default_rng(9)
+    n, d = 2000, 6
+    y = np.where(rng.random(n) < 0.8, 0, 1)
+    x = rng.normal(size=(n, d)) + 1.2 * y[:, None]
+    df = spark.createDataFrame([(x[i].tolist(), int(y[i]), 1.0) for i in range(n)], "x array<double>, label int, weight double")
+    spec = fit.HeadSpec("head", 2, d)
+    theta, loss, history = F.fit_linear_head(spark, df, spec, "check", max_epochs=50)
+    losses = [v for (_, split, _, metric, v) in history if metric == "loss"]
+    assert losses[-1] < losses[0] and loss < math.log(2)
+    accuracy = [v for (_, split, _, metric, v) in history if metric == "accuracy"][-1]
+    assert accuracy > 0.8

@@ -75,3 +75,36 @@ def test_delivery_delay_quantiles_within_rank_bound(spark, sf_small):
             assert ranks, f"{v} is not a delay of {table}"
             target = q * n
             assert min(abs(r - target) for r in ranks) <= 0.01 * n + 1
+
+
+def test_class_weight_laws(spark, sf_small):
+    rows = R.class_weights(spark, sf_small).collect()
+    for ds in {r.dataset for r in rows}:
+        mine = [r for r in rows if r.dataset == ds]
+        assert sum(r.n * r.weight for r in mine) == pytest.approx(sum(r.n for r in mine))
+    from beatlab.operators import tables as ops
+
+    equal = spark.createDataFrame([("d", i % 3) for i in range(30)], "dataset string, label int")
+    assert {r.weight for r in ops.class_weights(equal).collect()} == {1.0}
+    single = spark.createDataFrame([("d", 2)] * 5, "dataset string, label int")
+    assert [r.weight for r in ops.class_weights(single).collect()] == [1.0]
+
+
+def test_reports_do_not_depend_on_partitioning(spark, sf_small):
+    from beatlab.operators import tables as ops
+    from beatlab.sources import beats as src
+    from beatlab.sources.tables import load
+
+    beats = load(spark, sf_small, "ecg_beats")
+    a = ops.imbalance_report(src.ingest(beats.repartition(1), with_signal=False)).collect()
+    b = ops.imbalance_report(src.ingest(beats.repartition(7), with_signal=False)).collect()
+    assert a == b
+
+
+def test_downsample_cap_tie_and_single_class(spark):
+    from beatlab.operators import tables as ops
+
+    rows = [("d", "t", lab) for lab, n in ((0, 80), (1, 7), (2, 7), (3, 4)) for _ in range(n)] + [("d", "u", 0)] * 3
+    caps = {r.source_table: (r.second_count, r.cap) for r in ops.downsample_cap(
+        spark.createDataFrame(rows, "dataset string, source_table string, label int")).collect()}
+    assert caps == {"t": (7, 3), "u": (None, None)}
