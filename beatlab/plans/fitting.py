@@ -18,6 +18,7 @@ from beatlab.operators import fitting as fit
 from beatlab.operators import fusion as fu
 from beatlab.operators import scores as S
 from beatlab.operators import tables as ops
+from beatlab.plans.evaluation import PAIRS_SQL
 from beatlab.sources import beats as src
 from beatlab.sources import store
 from beatlab.sources.tables import load
@@ -151,6 +152,59 @@ def late_fusion_adamax_steps(spark: SparkSession, root: str, dataset: str = "mit
     return spark.createDataFrame(rows, "step int, tensor string, label int, value double, loss double")
 
 
+def _adamax_steps_sql(dataset: str = "mitbih", k: int = 5, steps: int = 10, rate: float = 0.0003) -> str:
+    """Plain SQL for :func:`late_fusion_adamax_steps`: the steps unrolled into one state and one
+    full-table evaluation per step."""
+    ones = ", ".join(["1.0"] * (2 * k))
+    zeros = ", ".join(["0.0"] * (2 * k))
+    sql = [
+        "WITH " + PAIRS_SQL,
+        f""", train AS (
+  SELECT logits_r, logits_s, label FROM pairs
+  WHERE dataset = '{dataset}' AND split_r = 'train' AND split_s = 'train' AND label IS NOT NULL
+), cw AS (
+  SELECT label, CAST(sum(count(*)) OVER () AS DOUBLE) / (count(*) OVER () * count(*)) AS w FROM train GROUP BY label
+), tw AS (SELECT t.*, cw.w FROM train t JOIN cw USING (label))
+, s0 AS (SELECT [{ones}]::DOUBLE[] AS th, [{zeros}]::DOUBLE[] AS m, [{zeros}]::DOUBLE[] AS u)""",
+    ]
+    for t in range(steps + 1):
+        z = f"list_transform(generate_series(1, {k}), lambda i: s.th[i] * tw.logits_r[i] + s.th[i + {k}] * tw.logits_s[i])"
+        grads = [
+            f"sum(w * (exp(z[{j}] - lse) - CASE WHEN label = {j - 1} THEN 1 ELSE 0 END) * logits_{v}[{j}]) / sum(w)"
+            for v in ("r", "s")
+            for j in range(1, k + 1)
+        ]
+        sql.append(
+            f"""
+, z{t} AS (SELECT tw.label, tw.w, tw.logits_r, tw.logits_s, {z} AS z FROM tw, s{t} s)
+, l{t} AS (SELECT *, list_max(z) + ln(list_sum(list_transform(z, lambda v: exp(v - list_max(z))))) AS lse FROM z{t})
+, e{t} AS (SELECT sum(w * (lse - z[label + 1])) / sum(w) AS loss, [{", ".join(grads)}] AS g FROM l{t})"""
+        )
+        if t < steps:
+            n = t + 1
+            sql.append(
+                f"""
+, s{n} AS (
+  SELECT list_transform(generate_series(1, {2 * k}), lambda i: s.th[i] - {rate} * (0.9 * s.m[i] + 0.1 * e.g[i])
+           / ((1 - power(0.9, {n})) * greatest(0.999 * s.u[i], abs(e.g[i]) + 1e-8))) AS th,
+         list_transform(generate_series(1, {2 * k}), lambda i: 0.9 * s.m[i] + 0.1 * e.g[i]) AS m,
+         list_transform(generate_series(1, {2 * k}), lambda i: greatest(0.999 * s.u[i], abs(e.g[i]) + 1e-8)) AS u
+  FROM s{t} s, e{t} e
+)"""
+            )
+    rows = " UNION ALL ".join(
+        f"SELECT {t} AS step, CAST(CASE WHEN i <= {k} THEN 'WR' ELSE 'WS' END AS VARCHAR) AS tensor, "
+        f"CAST((i - 1) % {k} AS INTEGER) AS label, s.th[i] AS value, e.loss AS loss "
+        f"FROM s{t} s, e{t} e, range(1, {2 * k + 1}) AS r(i)"
+        for t in range(steps + 1)
+    )
+    sql.append("\n" + rows)
+    return "".join(sql)
+
+
+LATE_FUSION_ADAMAX_STEPS_SQL = _adamax_steps_sql()
+
+
 # ---------------------------------------------------------------------------------------------
 # Intermediate fusion over projected view features
 

@@ -64,6 +64,12 @@ def test_adamax_steps_match_numpy(spark, sf_small):
         theta, m, u = optim.adamax_step(theta, g, m, u, step + 1, 0.0003)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_adamax_steps_match_sql(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    assert_same_rows(F.late_fusion_adamax_steps(spark, root), F.LATE_FUSION_ADAMAX_STEPS_SQL, root)
+
+
 def test_fit_late_fusion_near_minimum(spark, sf_small):
     lr, ls, y, w = _train_pairs(sf_small)
     got = {(r.tensor, r.label): r.value for r in F.fit_late_fusion(spark, sf_small).collect()}
