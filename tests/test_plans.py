@@ -38,3 +38,15 @@ def test_signal_free_reports_read_no_signal_downstream(spark, sf_small):
 def test_filter_reaches_scan(spark, sf_small):
     plan = _plan(R.filter_class(spark, sf_small))
     assert "PushedFilters" in plan
+
+
+def test_spread_fills_every_task_evenly(spark):
+    from pyspark.sql import functions as F
+
+    from beatlab.operators import scoring as sc
+
+    rows = spark.range(16000).select(F.lit("f.csv").alias("source_file"), F.col("id").alias("line_no"))
+    spread = sc.spread(rows, rows_per_task=1000)
+    sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) == 16
+    assert max(sizes) < 1.5 * min(sizes)
