@@ -180,3 +180,19 @@ def test_fitting_lowers_loss_and_beats_majority(spark):
     assert losses[-1] < losses[0] and loss < math.log(2)
     accuracy = [v for (_, split, _, metric, v) in history if metric == "accuracy"][-1]
     assert accuracy > 0.8
+
+
+def test_partition_sums_agree_on_driver_and_shuffle_paths(spark, monkeypatch):
+    df = spark.range(0, 5000, 1, 7).selectExpr("cast(id as double) as x")
+
+    def kernel(batch):
+        x = batch.column("x").to_numpy()
+        return np.array([len(x), x.sum(), (x * x).sum()])
+
+    direct = fit._sum_partials(df, kernel, 3)
+    monkeypatch.setattr(fit, "DIRECT_SUM_VALUES", 0)
+    shuffled = fit._sum_partials(df, kernel, 3)
+    xs = np.arange(5000.0)
+    expected = np.array([5000.0, xs.sum(), (xs * xs).sum()])
+    np.testing.assert_allclose(direct, expected, rtol=1e-12)
+    np.testing.assert_allclose(shuffled, expected, rtol=1e-12)
