@@ -50,3 +50,15 @@ def test_spread_fills_every_task_evenly(spark):
     sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
     assert len(sizes) == 16
     assert max(sizes) < 1.5 * min(sizes)
+
+
+def test_spread_sized_by_a_row_bound_keeps_every_row(spark):
+    from pyspark.sql import functions as F
+
+    from beatlab.operators import scoring as sc
+
+    rows = spark.range(8000).select(F.lit("f.csv").alias("source_file"), F.col("id").alias("line_no"))
+    spread = sc.spread(rows, rows_per_task=1000, max_rows=16000)
+    sizes = [r["n"] for r in spread.groupBy(F.spark_partition_id().alias("p")).agg(F.count(F.lit(1)).alias("n")).collect()]
+    assert len(sizes) == 16 and sum(sizes) == 8000
+    assert spread.select("line_no").distinct().count() == 8000
