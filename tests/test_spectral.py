@@ -92,3 +92,26 @@ def test_images_shape_and_partition_free(spark, sf_small):
     assert all(len(p) == 3 * 128 * 128 for p in rows.values())
     again = {(r.source_file, r.line_no): r.pixels for r in S.spectrogram_image(spark, sf_small).collect()}
     assert rows == again
+
+
+def test_image_job_stores_each_beats_rendered_image(spark, data_root, workdir):
+    import os
+
+    import numpy as np
+
+    from beatlab.functions import kernels as K
+    from beatlab.operators.spectral import FS, NOVERLAP, NPERSEG
+    from beatlab.plans import spectral as Sp
+
+    root = os.path.join(data_root, "sf0.001")
+    out = os.path.join(workdir, "images")
+    summary = Sp.signal_to_image(spark, root, out=out)
+    valid = {(r.source_file, r.line_no): r.signal for r in Sp._valid(spark, root).select("source_file", "line_no", "signal").collect()}
+    stored = spark.read.parquet(out).select("source_file", "line_no", "channels", "height", "width", "pixels").collect()
+    assert summary.count() == len(stored) == len(valid)
+    keys = [(r.source_file, r.line_no) for r in stored]
+    x = np.array([valid[k] for k in keys], dtype=np.float64)
+    images = K.render_images(K.minmax(K.decibels(K.stft_power(x, FS, NPERSEG, NOVERLAP))), 128, K.ramp_table())
+    for r, img in zip(stored, images):
+        assert (r.channels, r.height, r.width) == (3, 128, 128)
+        assert r.pixels == img.tobytes()
