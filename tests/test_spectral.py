@@ -95,11 +95,6 @@ def test_images_shape_and_partition_free(spark, sf_small):
 
 
 def test_image_job_stores_each_beats_rendered_image(spark, data_root, workdir):
-    import os
-
-    import numpy as np
-
-    from beatlab.functions import kernels as K
     from beatlab.operators.spectral import FS, NOVERLAP, NPERSEG
     from beatlab.plans import spectral as Sp
 
