@@ -196,3 +196,25 @@ def test_partition_sums_agree_on_driver_and_shuffle_paths(spark, monkeypatch):
     expected = np.array([5000.0, xs.sum(), (xs * xs).sum()])
     np.testing.assert_allclose(direct, expected, rtol=1e-12)
     np.testing.assert_allclose(shuffled, expected, rtol=1e-12)
+
+
+def test_projected_features_are_the_seeded_linear_maps_of_each_views_scores(spark, data_root):
+    from pyspark.sql import functions as SF
+
+    from beatlab.functions.columns import DATASET_CLASSES
+    from beatlab.operators import fusion as fu
+    from beatlab.operators import scores as S
+    from beatlab.sources.tables import load
+
+    root = os.path.join(data_root, "sf0.001")
+    projected = F.project_features(spark, root).collect()
+    pairs = S.pair_views(load(spark, root, "beat_scores")).where(SF.col("label").isNotNull()).collect()
+    logits = {(r.dataset, r.source_file, r.line_no): (r.logits_r, r.logits_s) for r in pairs}
+    assert len(projected) == len(logits)
+    for r in projected:
+        k = DATASET_CLASSES[r.dataset]
+        p = fu.projection_params(k, k, seed=F.PROJECTION_SEED + k)
+        lr, ls = logits[(r.dataset, r.source_file, r.line_no)]
+        assert np.allclose(r.h_r, p["P_r"] @ np.array(lr) + p["b_r"], atol=1e-9)
+        assert np.allclose(r.h_s, p["P_s"] @ np.array(ls) + p["b_s"], atol=1e-9)
+        assert len(r.h_r) == len(r.h_s) == fu.PROJECTION_WIDTH
