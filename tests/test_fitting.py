@@ -218,3 +218,28 @@ def test_projected_features_are_the_seeded_linear_maps_of_each_views_scores(spar
         assert np.allclose(r.h_r, p["P_r"] @ np.array(lr) + p["b_r"], atol=1e-9)
         assert np.allclose(r.h_s, p["P_s"] @ np.array(ls) + p["b_s"], atol=1e-9)
         assert len(r.h_r) == len(r.h_s) == fu.PROJECTION_WIDTH
+
+
+def test_intermediate_fusion_reports_the_weighted_loss_of_its_fitted_heads(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    models = F.fit_intermediate_fusion(spark, root, "mitbih", max_epochs=5).collect()
+    train = F._projected_pairs(spark, root, "train").where("dataset = 'mitbih'").collect()
+    hr = np.array([r.h_r for r in train])
+    hs = np.array([r.h_s for r in train])
+    y = np.array([r.label for r in train])
+    k = 5
+    n_c = np.bincount(y, minlength=k)
+    present = n_c > 0
+    w = np.where(present, len(y) / (present.sum() * np.maximum(n_c, 1)), 0.0)[y]
+    for mode in ("concat", "sum", "attention"):
+        tensors = {r.tensor: np.array(r.values) for r in models if r.model == f"{mode}_fusion_mitbih"}
+        loss = {r.loss for r in models if r.model == f"{mode}_fusion_mitbih"}.pop()
+        if mode == "concat":
+            x = np.concatenate([hr, hs], axis=1)
+        elif mode == "sum":
+            x = hr + hs
+        else:
+            x = tensors["alpha"][0] * hs + tensors["beta"][0] * hr
+        z = x @ tensors["W"].reshape(k, -1).T + tensors["b"]
+        assert loss == pytest.approx(_nll(z, y, w), rel=1e-6)
+        assert loss < math.log(k)
