@@ -45,6 +45,10 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     pieces = (
         labelled.where("lang is not null and trim(text) != ''")
         .select("lang", spread.alias("_spread"), F.substring("text", start.cast("int"), F.lit(TEXT_CHARACTERS)).alias("piece"))
+        # First within one of 64 shares of a language, so that no task ranks all of a common one.
+        .withColumn("_share", F.pmod("_spread", F.lit(64)))
+        .withColumn("_rank", F.row_number().over(Window.partitionBy("lang", "_share").orderBy("_spread", "piece")))
+        .where(F.col("_rank") <= TEXTS_PER_LANGUAGE)
         .withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_spread", "piece")))
         .where(F.col("_rank") <= TEXTS_PER_LANGUAGE)
         .select("lang", "_rank", "piece")
