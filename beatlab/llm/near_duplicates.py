@@ -8,9 +8,9 @@ threshold. Texts with equal sets are one node from the start, however many there
 2. Each order is range-partitioned and sorted as a whole, so a region of any size spreads over tasks.
    The sets with the longest common prefixes are then next to each other: in a small region that is all
    of it, in a crowded one only the deeper matches.
-3. Candidates are confirmed on the full sets. The first pass tries each set's closest neighbours. Later
-   passes try only pairs that would join two groups: all neighbours, and each member of a region with
-   the region's best-linked set, which finds the original of many copies that are unlike each other.
+3. Candidates are confirmed on the full sets. Each set tries its closest neighbours in every order. Later
+   passes try only pairs that would join two groups: closest neighbours again, and each member of a region
+   with the region's best-linked set, which finds the original of many copies that are unlike each other.
 4. Passes end when no new link is found. Groups are connected components, by alternating star steps.
 
 Nothing is collected: candidates, links and groups stay in tables.
@@ -33,8 +33,9 @@ SHINGLE, SIMILARITY = 5, 80
 #: Sort orders, and signature values of each. Two sets meet in an order if they agree in its first MEET
 #: values: at a similarity of 0.8 they miss all 24 orders once in 20,000 times.
 ORDERS, VALUES, MEET = 24, 6, 5
-#: Sets after it in an order that a set is compared with, and of those, tried in the first pass.
-NEIGHBOURS, CLOSEST = 24, 2
+#: Sets on either side in an order that a set is compared with, and how many of them, the closest that are
+#: not in its group yet, it tries in each order: in the first pass and in later ones.
+NEIGHBOURS, CLOSEST_FIRST, CLOSEST_LATER = 24, 1, 4
 #: The signature's estimate may fall so far below the threshold: three standard errors and more.
 SLACK = 0.12
 
@@ -114,11 +115,11 @@ def full_sets(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "set_key long, shingles array<long>")
 
 
-def neighbours(members: DataFrame, least: float, closest: int | None) -> DataFrame:
+def neighbours(members: DataFrame, least: float, closest: int) -> DataFrame:
     """Pairs of sets near each other in an order whose signatures agree in a share `least` or more.
 
-    members: region, order (the signature from the order's first value on), set_key and group. closest: keep
-    so many pairs for each set, those that agree most; None keeps all that lie in different groups.
+    members: region, order (the signature from the order's first value on), set_key and group. Each set keeps
+    so many pairs of each order, those that agree most, of those that lie in different groups.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,8 +133,7 @@ def neighbours(members: DataFrame, least: float, closest: int | None) -> DataFra
             for k in range(1, min(NEIGHBOURS, len(region) - 1) + 1):
                 near = np.flatnonzero(region[k:] == region[:-k])
                 near = near[near + k >= len(last[0])]  # the others were compared with the batch before
-                if closest is None:
-                    near = near[group[near] != group[near + k]]
+                near = near[group[near] != group[near + k]]
                 share = (order[near] == order[near + k]).mean(1)
                 near, share = near[share >= least], share[share >= least]
                 firsts.append(near)
@@ -143,7 +143,7 @@ def neighbours(members: DataFrame, least: float, closest: int | None) -> DataFra
             if not firsts:
                 continue
             first, second, share = map(np.concatenate, (firsts, seconds, shares))
-            if closest is not None and len(first):
+            if len(first):
                 one, other, both = np.concatenate([first, second]), np.tile(np.arange(len(first)), 2), np.tile(-share, 2)
                 rank = np.lexsort((both, one))
                 one, other = one[rank], other[rank]
@@ -216,7 +216,7 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     sets = saved(full_sets(texts).join(ids.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]))
 
     least = similarity / 100 - SLACK
-    tried = saved(neighbours(members.withColumn("group", F.col("set_key")), least, CLOSEST))
+    tried = saved(neighbours(members.withColumn("group", F.col("set_key")), least, CLOSEST_FIRST))
     links = saved(confirm(tried, sets, similarity))
     while True:
         groups = components(links)
@@ -225,7 +225,7 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
         placed = grouped.select("region", "set_key", "group")
         hubs = placed.join(degrees, "set_key").groupBy("region").agg(F.max(F.struct("degree", "set_key", "group")).alias("hub"))
         with_hubs = placed.join(hubs, "region").where("group != hub.group").select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b"))
-        untried = saved(neighbours(grouped, least, None).union(with_hubs).distinct().join(tried, ["a", "b"], "left_anti"))
+        untried = saved(neighbours(grouped, least, CLOSEST_LATER).union(with_hubs).distinct().join(tried, ["a", "b"], "left_anti"))
         new = saved(confirm(untried, sets, similarity))
         if new.isEmpty():
             break
