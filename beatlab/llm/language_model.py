@@ -33,7 +33,7 @@ ROOT_DISCOUNT, ROOT_STRENGTH = 0.5, 10.0
 SWEEPS, AVERAGED = 5, 3
 SEED = 3
 #: Words of a block: what a task counts before it sends the counts on.
-BLOCK_WORDS = 6_000_000
+BLOCK_WORDS = 2_500_000
 #: The end of a text as a word.
 END = np.uint64(0x0E2D0E2D0E2D0E2D)
 
@@ -242,7 +242,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
     frequent = frequent_words(docs.where("learn"))
-    buckets = max(24, docs.rdd.getNumPartitions() // 4)
+    buckets = max(48, docs.rdd.getNumPartitions() // 2)
     blocks = saved(count_blocks(docs, frequent, buckets))
     counted = blocks.where("bucket >= 0").select("block", "bucket", "words", "contexts", "counts")
 
