@@ -25,8 +25,8 @@ _KEY = ["run_id", "split", "epoch", "metric"]
 
 
 def normalise_metric(col: str = "metric"):
-    """Metric name trimmed of surrounding spaces and lower-cased."""
-    return F.lower(F.trim(F.col(col)))
+    """Metric name trimmed of surrounding white space and lower-cased."""
+    return F.lower(F.regexp_replace(F.col(col), r"^\s+|\s+$", ""))
 
 
 def dedupe_history(history: DataFrame) -> DataFrame:

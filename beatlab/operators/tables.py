@@ -209,8 +209,8 @@ def union_sources(frames: list[DataFrame]) -> DataFrame:
 
 
 def ptbdb_pool(signals: DataFrame) -> DataFrame:
-    """Valid beats of both ptbdb file groups, pooled."""
-    return signals.where((F.col("dataset") == "ptbdb") & F.col("source_table").isin(*PTBDB_FILE_CLASS))
+    """All valid beats of the ptbdb dataset, whatever file they came in."""
+    return signals.where(F.col("dataset") == "ptbdb")
 
 
 def known_datasets() -> list[str]:

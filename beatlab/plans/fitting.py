@@ -78,14 +78,18 @@ def _weighted(rows: DataFrame, by=("dataset",), train: DataFrame | None = None)
     return ops.attach_class_weights(rows, ops.class_weights(rows if train is None else train, by))
 
 
-def fit_head(spark: SparkSession, root: str, max_epochs: int = 150) -> DataFrame:
+def fit_head(spark: SparkSession, root: str) -> DataFrame:
     """A linear class head over the 187 samples of the mitbih training beats (the identity stands in
-    for a frozen encoder), fitted under class-weighted cross-entropy. One row per (label, feature);
-    feature 187 is the bias."""
+    for a frozen encoder), fitted under class-weighted cross-entropy by damped Newton steps until the
+    loss is within a fraction of a percent of its minimum. One row per (label, feature); feature 187
+    is the bias."""
     beats = src.ingest(load(spark, root, "ecg_beats")).where(F.col("source_table") == "mitbih_train")
     train = _weighted(beats).select(F.col("signal").cast("array<double>").alias("x"), "label", "weight")
     spec = fit.HeadSpec("head", 5, 187)
-    theta, loss, history = fit_linear_head(spark, train, spec, "head_mitbih", max_epochs=max_epochs)
+    table = _cached(train)
+    theta, steps = fit.newton_head(table, spec)
+    table.unpersist()
+    history = [row for i, ev in enumerate(steps, 1) for row in fit.history_rows("head_mitbih", "train", i, ev.loss, ev.confusion)]
     w, b, _ = spec.unpack(theta)
     epoch = max([h[2] for h in history], default=0)
     _write_outputs(spark, "head", fit.model_table(spark, "head_mitbih", epoch, {"W": w, "b": b}), history)
@@ -211,9 +215,9 @@ LATE_FUSION_ADAMAX_STEPS_SQL = _adamax_steps_sql()
 
 def _projected_pairs(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
     """Paired beats with each view's score vector as its feature vector, projected to 64 values."""
-    pairs = S.pair_views(load(spark, root, "beat_scores")).where(F.col("label").isNotNull())
-    if split is not None:
-        pairs = pairs.where((F.col("split_r") == split) & (F.col("split_s") == split))
+    pairs = S.pair_views(load(spark, root, "beat_scores"))
+    if split is not None:  # for fitting, which needs a label
+        pairs = pairs.where(F.col("label").isNotNull() & (F.col("split_r") == split) & (F.col("split_s") == split))
     out = None
     for dataset, k in DATASET_CLASSES.items():
         rows = pairs.where(F.col("dataset") == dataset).select(
@@ -226,7 +230,7 @@ def _projected_pairs(spark: SparkSession, root: str, split: str | None = None) -
 
 
 def project_features(spark: SparkSession, root: str) -> DataFrame:
-    """Each labelled pair's view vectors mapped linearly to 64 values, the first step of
+    """Each pair's view vectors mapped linearly to 64 values, the first step of
     intermediate fusion."""
     return _projected_pairs(spark, root)
 
@@ -250,7 +254,7 @@ def _head_params(mode: str, k: int, seed: int):
 def intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
     """Projected view features fused by concat, sum and attention (alpha and beta from the stored
     attention-fusion checkpoint at epoch 10), then a log-softmax linear head per mode."""
-    pairs = S.pair_views(load(spark, root, "beat_scores")).where(F.col("label").isNotNull())
+    pairs = S.pair_views(load(spark, root, "beat_scores"))
     rows = pairs.select(
         "dataset", "source_file", "line_no", "label", F.col("logits_r").alias("h_r"), F.col("logits_s").alias("h_s")
     )

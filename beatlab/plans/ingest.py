@@ -38,8 +38,9 @@ def ingest_beats(spark: SparkSession, root: str, out: str | None = None) -> Data
     ``record_id`` is a hash of (source_file, line_no), so reruns reproduce it."""
     out = out or store.fresh_folder(spark, "ingest")
     beats = load(spark, root, "ecg_beats")
-    accepted, _ = write_ingested(src.validated(beats), out, src.validated(beats, with_samples=False))
-    return spark.read.parquet(accepted).select(*src.SIGNAL_COLUMNS)
+    checked = src.validated(beats)
+    accepted, _ = write_ingested(checked, out, src.validated(beats, with_samples=False))
+    return spark.read.schema(src.accepted(checked).schema).parquet(accepted).select(*src.SIGNAL_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

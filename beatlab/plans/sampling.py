@@ -42,8 +42,9 @@ def downsample_classes(spark: SparkSession, root: str, seed: int = 42, out: str
     valid = _valid(spark, root, signal=True).where(F.col("source_table").isin("mitbih_train", "mitbih_test"))
     caps = ops.downsample_cap(valid).select("source_table", "cap")
     out = out or store.fresh_folder(spark, "reduced")
-    store.write_table(smp.downsample_classes(valid, caps, seed), out, partition_by=("source_table",))
-    return spark.read.parquet(out).select("source_file", "line_no", "source_table", "label")
+    reduced = smp.downsample_classes(valid, caps, seed)
+    store.write_table(reduced, out, partition_by=("source_table",))
+    return spark.read.schema(reduced.schema).parquet(out).select("source_file", "line_no", "source_table", "label")
 
 
 def assign_batches(spark: SparkSession, root: str, epochs: int = 3, seed: int = 42) -> DataFrame:

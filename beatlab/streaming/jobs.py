@@ -25,7 +25,8 @@ ON_TIME_HOURS = 48
 
 
 def _pattern(root: str, table: str) -> str:
-    return os.path.join(root, f"{table}*.parquet")
+    """Files of the table: its name, alone or followed by - or . and a part."""
+    return os.path.join(root, f"{{{table}.parquet,{table}-*.parquet,{table}.*.parquet}}")
 
 
 def _run(spark, root, table, schema, reduce, name, state, files_per_batch, with_state=False):

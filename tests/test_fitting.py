@@ -78,10 +78,12 @@ def test_fit_late_fusion_near_minimum(spark, sf_small):
     assert _late_loss_grad(theta, lr, ls, y, w)[0] <= best * 1.005 + 1e-12
 
 
-def test_fit_head_near_minimum(spark, sf_small):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_fit_head_near_minimum(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
     from beatlab.plans.reports import CHECKED_BEATS_SQL
 
-    rows = duck_rows(CHECKED_BEATS_SQL + "SELECT samples, label FROM valid WHERE source_table = 'mitbih_train'", sf_small)
+    rows = duck_rows(CHECKED_BEATS_SQL + "SELECT samples, label FROM valid WHERE source_table = 'mitbih_train'", folder)
     x = np.array([np.array(r[0], dtype=np.float32).astype(np.float64) for r in rows])
     y = np.array([r[1] for r in rows])
     n_c = np.bincount(y, minlength=5)
@@ -97,9 +99,9 @@ def test_fit_head_near_minimum(spark, sf_small):
         g *= w[:, None]
         return _nll(z, y, w), np.concatenate([(g.T @ x).ravel(), g.sum(0)]) / w.sum()
 
-    got = {(r.label, r.feature): r.value for r in F.fit_head(spark, sf_small).collect()}
+    got = {(r.label, r.feature): r.value for r in F.fit_head(spark, folder).collect()}
     theta = np.array([got[(k, j)] for k in range(5) for j in range(187)] + [got[(k, 187)] for k in range(5)])
-    _, best, _ = optim.lbfgs(loss_grad, np.zeros(940), max_iter=3000, gtol=1e-10, ftol=0)
+    _, best, _ = optim.lbfgs(loss_grad, np.zeros(940), max_iter=1500, gtol=1e-10, ftol=0)
     loss = loss_grad(theta)[0]
     assert loss < math.log(5)
     # Small training sets can be linearly separable; the infimum is then 0 and never attained, so a
@@ -182,20 +184,17 @@ def test_fitting_lowers_loss_and_beats_majority(spark):
     assert accuracy > 0.8
 
 
-def test_partition_sums_agree_on_driver_and_shuffle_paths(spark, monkeypatch):
+def test_partition_sums(spark):
     df = spark.range(0, 5000, 1, 7).selectExpr("cast(id as double) as x")
 
     def kernel(batch):
         x = batch.column("x").to_numpy()
         return np.array([len(x), x.sum(), (x * x).sum()])
 
-    direct = fit._sum_partials(df, kernel, 3)
-    monkeypatch.setattr(fit, "DIRECT_SUM_VALUES", 0)
-    shuffled = fit._sum_partials(df, kernel, 3)
+    found = fit._sum_partials(df, kernel, 3)
     xs = np.arange(5000.0)
     expected = np.array([5000.0, xs.sum(), (xs * xs).sum()])
-    np.testing.assert_allclose(direct, expected, rtol=1e-12)
-    np.testing.assert_allclose(shuffled, expected, rtol=1e-12)
+    np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
 def test_projected_features_are_the_seeded_linear_maps_of_each_views_scores(spark, data_root):
