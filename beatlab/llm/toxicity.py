@@ -75,8 +75,8 @@ def read_texts(texts: pa.Array, vocabulary: np.ndarray) -> Reading:
     starts, lengths = found.starts[first], found.ends[first] - found.starts[first]
     bounds = np.concatenate([[0], np.cumsum(np.append(lengths, 1))])  # one trigram around each byte; one for padding
     inside = np.arange(bounds[-2]) + np.repeat(starts - bounds[:-2], lengths)
-    folded = np.where((found.data >= 65) & (found.data <= 90), found.data + 32, found.data).astype(np.uint64)
-    middle = folded[inside]
+    middle = found.data[inside].astype(np.uint64)
+    middle[(middle >= 65) & (middle <= 90)] += np.uint64(32)
     before, after = np.zeros_like(middle), np.zeros_like(middle)
     before[1:], after[:-1] = middle[:-1], middle[1:]
     before[bounds[:-2]] = 0
@@ -244,9 +244,11 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
         return None
     column = pa.array(texts, pa.string())
     found = hash_words(column, PUNCTUATION)
-    pairs = np.unique(np.stack([found.hashes, np.repeat(np.arange(len(texts)), found.counts).astype(np.uint64)]), axis=1)
-    words, at, counts = np.unique(pairs[0], return_inverse=True, return_counts=True)
-    toxic = np.bincount(at.reshape(-1), weights=labels[pairs[1].astype(np.int64)], minlength=len(words))
+    text_of = np.repeat(np.arange(len(texts)), found.counts)
+    once = np.unique(mix(found.hashes + text_of.astype(np.uint64)), return_index=True)[1]  # each word of a text once
+    words, at, counts = np.unique(found.hashes[once], return_inverse=True, return_counts=True)
+    toxic = np.bincount(at.reshape(-1), weights=labels[text_of[once]], minlength=len(words))
+    del found, text_of, once, at
     rate = labels.mean()
     part = lambda n, expected: n * np.log(np.maximum(n, 1e-9) / expected)
     ratio = part(toxic, counts * rate) + part(counts - toxic, counts * (1 - rate))
@@ -261,8 +263,10 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel | None:
     odds = np.log((toxic + 0.5) / (counts - toxic + 0.5) * (1 - rate) / rate)
     odds = np.concatenate([[0], np.where(telling, odds, 0)[usable]]).astype(np.float32)
     model.network.p["words"][:, 0] += 0.5 * odds
-    tokens, there = reading.window(np.arange(len(reading.firsts)))
-    scores = np.where(there, np.maximum(odds[reading.words[tokens]], 0), 0).sum(1)
+    scores = np.zeros(len(reading.firsts), np.float32)
+    for i in range(0, len(scores), SCORED):
+        tokens, there = reading.window(np.arange(i, min(i + SCORED, len(scores))))
+        scores[i : i + SCORED] = np.where(there, np.maximum(odds[reading.words[tokens]], 0), 0).sum(1)
 
     rng = np.random.default_rng(SEED)
     mean = {k: np.zeros_like(v) for k, v in model.network.p.items()}

@@ -96,6 +96,21 @@ def hash_words(texts: pa.Array, separators: np.ndarray = SPACES, fold: bool = Tr
     if n == 0:
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(bounds), np.int64), data, bounds)
+    if n > 2 * BLOCK_BYTES and len(bounds) > 2:  # in runs of whole texts, to bound the working arrays
+        runs, first = [], 0
+        while first < len(bounds) - 1:
+            last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1)
+            runs.append((bounds[first], hash_words(texts[first:last], separators, fold)))
+            first = last
+        counts = np.concatenate([run.counts for _, run in runs])
+        return Words(
+            np.concatenate([run.hashes for _, run in runs]),
+            np.concatenate([run.starts + at for at, run in runs]),
+            np.concatenate([run.ends + at for at, run in runs]),
+            np.concatenate([[0], np.cumsum(counts)]),
+            data,
+            bounds,
+        )
     inside = ~separators[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
