@@ -5,13 +5,14 @@ vocabulary has it, and the mean embedding of its character trigrams. Two gated r
 the window in both directions, attention pools their states, and a logistic unit scores the window.
 A text's score is that of its most toxic window, so an insult counts the same in a note and in a book.
 
-The network is trained in NumPy on a bounded sample of labelled texts. Labels are of whole texts, so
+The network is trained in NumPy, in one task, on a bounded sample of labelled texts. Labels are of whole texts, so
 training takes of each toxic text the window that looks most toxic so far, and of each clean text
 that window and another one.
 """
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -305,9 +306,23 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
         .select("doc_id", "toxic")
     )
     pieces = docs.where("text is not null").select("doc_id", F.substring("text", 1, TEXT_CHARACTERS).alias("text"))
-    rows = pieces.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text")).collect()
-    rows.sort(key=lambda r: r.doc_id)
-    return fit([r.text for r in rows], np.array([r.toxic for r in rows], np.int64))
+    sample = pieces.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = list(batches)
+        if parts:
+            rows = pa.Table.from_batches(parts).sort_by("doc_id")
+            model = fit(rows["text"].to_pylist(), rows["toxic"].to_numpy().astype(np.int64))
+            learnt = model and (model.vocabulary, model.network.p)
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learnt)], pa.binary())], names=["learnt"])
+
+    trained = sample.repartition(1).mapInArrow(train, "learnt binary").first()
+    learnt = pickle.loads(trained.learnt) if trained else None
+    if learnt is None:
+        return None
+    model = ToxicityModel(learnt[0], Network(len(learnt[0])))
+    model.network.p = learnt[1]
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
