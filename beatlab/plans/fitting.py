@@ -13,20 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlab.functions import optim
-from beatlab.functions.columns import DATASET_CLASSES
+from beatlab.functions.columns import DATASET_CLASSES, num_classes_of
 from beatlab.operators import fitting as fit
 from beatlab.operators import fusion as fu
+from beatlab.operators import metrics as M
 from beatlab.operators import scores as S
 from beatlab.operators import tables as ops
 from beatlab.plans.evaluation import PAIRS_SQL
 from beatlab.sources import beats as src
 from beatlab.sources import store
+from beatlab.sources.files import load_model, save_model
 from beatlab.sources.tables import load
 
 # Adamax rates of late-fusion fitting per dataset.
 FUSION_RATES = {"mitbih": 0.0003, "ptbdb": 0.001}
-PROJECTION_SEED = 21
-HEAD_SEED = 22
 
 
 def _cached(df: DataFrame) -> DataFrame:
@@ -213,25 +213,33 @@ LATE_FUSION_ADAMAX_STEPS_SQL = _adamax_steps_sql()
 # Intermediate fusion over projected view features
 
 
-def _projected_pairs(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
-    """Paired beats with each view's score vector as its feature vector, projected to 64 values."""
-    pairs = S.pair_views(load(spark, root, "beat_scores"))
-    if split is not None:  # for fitting, which needs a label
-        pairs = pairs.where(F.col("label").isNotNull() & (F.col("split_r") == split) & (F.col("split_s") == split))
-    out = None
-    for dataset, k in DATASET_CLASSES.items():
-        rows = pairs.where(F.col("dataset") == dataset).select(
-            "dataset", "source_file", "line_no", "label",
-            F.col("logits_r").alias("h_r"), F.col("logits_s").alias("h_s"),
-        )
-        part = fu.project_features(rows, fu.projection_params(k, k, seed=PROJECTION_SEED + k))
-        out = part if out is None else out.unionByName(part)
+def _stored_models(spark: SparkSession, root: str, prefix: str, epoch: int = 10) -> dict[str, dict[str, np.ndarray]]:
+    """Tensors of the stored network model ``<prefix>_<dataset>`` of each dataset that has one."""
+    names = {f"{prefix}_{dataset}": dataset for dataset in DATASET_CLASSES}
+    rows = load(spark, root, "network_tensors").where(F.col("model").isin(*names) & (F.col("epoch") == epoch)).collect()
+    out: dict[str, dict[str, np.ndarray]] = {}
+    for r in rows:
+        out.setdefault(names[r.model], {})[r.tensor] = np.array(r["values"]).reshape(r.shape)
     return out
 
 
+def _projected_pairs(spark: SparkSession, root: str, split: str | None = None) -> DataFrame:
+    """Paired beats' hidden features, projected to 64 values by their dataset's stored projection. With
+    ``split``, only its rows whose label is a class of the dataset."""
+    pairs = fu.pair_features(load(spark, root, "beat_features"))
+    if split is not None:
+        known = (F.col("label") >= 0) & (F.col("label") < num_classes_of(F.col("dataset")))
+        pairs = pairs.where(known & (F.col("split") == split))
+    params = {
+        dataset: {"P_r": t["fc_TE.weight"], "b_r": t["fc_TE.bias"], "P_s": t["fc_TFR.weight"], "b_s": t["fc_TFR.bias"]}
+        for dataset, t in _stored_models(spark, root, "fusion_projection").items()
+    }
+    return fu.project_features_by(pairs, params)
+
+
 def project_features(spark: SparkSession, root: str) -> DataFrame:
-    """Each pair's view vectors mapped linearly to 64 values, the first step of
-    intermediate fusion."""
+    """Each beat's hidden features of both views mapped linearly to 64 values, the first step of
+    intermediate fusion. Beats without a label stay; a dataset without a stored projection has no rows."""
     return _projected_pairs(spark, root)
 
 
@@ -245,61 +253,97 @@ def _attention_scalars(spark: SparkSession, root: str, epoch: int = 10) -> dict[
     return {d: (v.get("alpha", 1.0), v.get("beta", 1.0)) for d, v in out.items()}
 
 
-def _head_params(mode: str, k: int, seed: int):
-    d = 2 * fu.PROJECTION_WIDTH if mode == "concat" else fu.PROJECTION_WIDTH
-    rng = np.random.default_rng(seed)
-    return rng.uniform(-1, 1, (k, d)) / np.sqrt(d), rng.uniform(-1, 1, k) / np.sqrt(d)
+def _fusion_heads(spark: SparkSession, root: str, modes) -> dict[tuple[str, str], dict[str, np.ndarray]]:
+    """The stored head of each (dataset, mode), for attention with alpha and beta."""
+    scalars = _attention_scalars(spark, root)
+    heads = {}
+    for mode in modes:
+        if mode not in fu.MODES:
+            raise ValueError(f"unknown fusion mode {mode!r}; expected one of {fu.MODES}")
+        for dataset, t in _stored_models(spark, root, f"{mode}_fusion").items():
+            heads[dataset, mode] = {"W": t["fc_out.weight"], "b": t["fc_out.bias"]}
+            if mode == "attention" and dataset in scalars:
+                heads[dataset, mode] |= dict(zip(("alpha", "beta"), np.array(scalars[dataset]), strict=True))
+            elif mode == "attention":
+                del heads[dataset, mode]
+    return heads
+
+
+def intermediate_fusion(spark: SparkSession, root: str, modes=fu.MODES) -> DataFrame:
+    """Projected hidden features fused in each mode and classified by the stored log-softmax head. A mode
+    without a stored head has no rows for that dataset."""
+    return fu.intermediate_fusion_by(_projected_pairs(spark, root), _fusion_heads(spark, root, modes)).select(
+        "dataset", "source_file", "line_no", "mode", "label", "log_probs", "prediction"
+    )
 
 
-def intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
-    """Projected view features fused by concat, sum and attention (alpha and beta from the stored
-    attention-fusion checkpoint at epoch 10), then a log-softmax linear head per mode."""
-    pairs = S.pair_views(load(spark, root, "beat_scores"))
-    rows = pairs.select(
-        "dataset", "source_file", "line_no", "label", F.col("logits_r").alias("h_r"), F.col("logits_s").alias("h_s")
-    )
-    scalars = _attention_scalars(spark, root)
-    params = {}
-    for dataset, k in DATASET_CLASSES.items():
-        alpha, beta = scalars.get(dataset, (1.0, 1.0))
-        projection = fu.projection_params(k, k, seed=PROJECTION_SEED + k)
-        for i, mode in enumerate(fu.MODES):
-            w, b = _head_params(mode, k, HEAD_SEED + 10 * k + i)
-            params[(dataset, mode)] = dict(projection, W=w, b=b, alpha=np.array([alpha]), beta=np.array([beta]))
-    return fu.intermediate_fusion_by(rows, params).select(
-        "dataset", "source_file", "line_no", "label", "mode", "log_probs", "prediction"
+def test_fusion_checkpoints(spark: SparkSession, root: str, epoch: int = 10) -> DataFrame:
+    """Saves the intermediate-fusion heads as a model table, loads them by name and epoch, and reports
+    accuracy, MCC, weighted F1 and mean loss of each on the labelled test beats."""
+    path = store.fresh_folder(spark, "fusion-models")
+    heads = _fusion_heads(spark, root, fu.MODES)
+    for (dataset, mode), tensors in heads.items():
+        save_model(spark, tensors, f"{mode}_fusion_{dataset}", epoch, path)
+    loaded = {(dataset, mode): load_model(spark, path, f"{mode}_fusion_{dataset}", epoch) for dataset, mode in heads}
+    rows = fu.intermediate_fusion_by(_projected_pairs(spark, root, "test"), loaded)
+    by = ("dataset", "mode")
+    rows = rows.withColumn("loss", -F.element_at("log_probs", F.col("label") + 1))
+    counts = rows.groupBy(*by, "label", "prediction").agg(F.count("*").alias("n"), F.sum("loss").alias("loss"))
+    losses = counts.groupBy(*by).agg((F.sum("loss") / F.sum("n")).alias("loss"))
+    return M.summary_metrics(counts, by).join(losses, list(by)).select(
+        "dataset", "mode", F.concat_ws("_fusion_", "mode", "dataset").alias("model"), F.lit(epoch).alias("epoch"), "n", "accuracy", "mcc", "weighted_f1", "loss"
     )
 
 
-def fit_intermediate_fusion(spark: SparkSession, root: str, dataset: str = "mitbih", max_epochs: int = 10, seed: int = 42) -> DataFrame:
-    """Fits the intermediate-fusion head for each mode over projected training features (and for
-    attention mode, alpha and beta from 0.01 * U(0, 1)), logging validation per epoch. Returns the
-    fitted model table with each mode's final training loss."""
-    k = DATASET_CLASSES[dataset]
-    train_rows = _projected_pairs(spark, root, "train").where(F.col("dataset") == dataset)
-    train = _weighted(train_rows)
-    valid = _weighted(_projected_pairs(spark, root, "valid").where(F.col("dataset") == dataset), train=train_rows)
-    models = None
+def fit_intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
+    """Fits each dataset's fusion head for each mode over projected training features under
+    class-weighted cross-entropy, by Newton steps until the loss is near its minimum or under 1e-4.
+
+    Attention's head starts from the fitted head of sum with alpha = beta = 1, its special case, and goes
+    on from there with all parameters. Models and per-epoch history are stored. One row per tensor element.
+    """
+    out: list[tuple] = []
     history: list[tuple] = []
-    losses = []
-    for mode in fu.MODES:
-        spec = fit.HeadSpec(mode, k, fu.PROJECTION_WIDTH)
-        x0 = np.zeros(spec.n_params)
-        if mode == "attention":
-            x0[-2:] = 0.01 * np.random.default_rng(seed).uniform(0, 1, 2)
-        model = f"{mode}_fusion_{dataset}"
-        theta, loss, hist = fit_linear_head(spark, train, spec, model, valid=valid, max_epochs=max_epochs, theta0=x0)
-        history += hist
-        w, b, ab = spec.unpack(theta)
-        tensors = {"W": w, "b": b}
-        if mode == "attention":
-            tensors.update({"alpha": ab[:1], "beta": ab[1:]})
-        epoch = max([h[2] for h in hist], default=0)
-        table = fit.model_table(spark, model, epoch, tensors).withColumn("loss", F.lit(float(loss)))
-        models = table if models is None else models.unionByName(table)
-        losses.append(loss)
-    _write_outputs(spark, "intermediate-fusion", models.drop("loss"), history)
-    return models
+    models = None
+    train_rows, valid_rows = (fit.frozen(_projected_pairs(spark, root, split)) for split in ("train", "valid"))
+    for dataset, k in DATASET_CLASSES.items():
+        rows = train_rows.where(F.col("dataset") == dataset)
+        if rows.isEmpty():
+            continue
+        train = _weighted(rows).persist()
+        classes = train.select("label").distinct()  # a class that training lacks has no weight
+        valid = _weighted(valid_rows.where(F.col("dataset") == dataset).join(classes, "label", "left_semi"), train=rows).persist()
+        for mode in fu.MODES:
+            model = f"{mode}_fusion_{dataset}"
+            valid_steps: list = []
+            if mode == "attention":
+                spec = fit.HeadSpec(mode, k, fu.PROJECTION_WIDTH)
+                steps: list = []
+
+                def objective(theta):
+                    now = fit.evaluate_head(train, spec, theta)
+                    steps.append(now)
+                    valid_steps.append(fit.evaluate_head(valid, spec, theta))
+                    return now.loss, now.gradient
+
+                theta, _, _ = optim.lbfgs(objective, np.append(theta, [1.0, 1.0]), max_iter=3)
+            else:
+                spec = fit.HeadSpec("head", k, fu.PROJECTION_WIDTH * (2 if mode == "concat" else 1))
+                x, y = (fu.fuse(part, mode, out="x").select("x", "label", "weight") for part in (train, valid))
+                theta, steps = fit.newton_head(x, spec, floor=1e-4, after_step=lambda at: valid_steps.append(fit.evaluate_head(y, spec, at)))
+            for split, evaluations in (("train", steps), ("valid", valid_steps)):
+                for i, now in enumerate(evaluations, 1):
+                    history.extend(fit.history_rows(model, split, i, now.loss, now.confusion))
+            w, b, scalars = spec.unpack(theta)
+            tensors = {"fc_out.weight": w, "fc_out.bias": b} | dict(zip(("alpha", "beta"), scalars))
+            table = fit.model_table(spark, model, len(steps), tensors)
+            models = table if models is None else models.unionByName(table)
+            out += [(dataset, mode, name, i, float(v)) for name, values in tensors.items() for i, v in enumerate(np.ravel(values))]
+        train.unpersist()
+        valid.unpersist()
+    if models is not None:
+        _write_outputs(spark, "intermediate-fusion", models, history)
+    return spark.createDataFrame(out, "dataset string, mode string, tensor string, index int, value double")
 
 
 # ---------------------------------------------------------------------------------------------

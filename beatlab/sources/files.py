@@ -104,19 +104,21 @@ MODEL_SCHEMA = "model string, epoch int, tensor string, shape array<int>, values
 
 
 def save_model(spark: SparkSession, params: dict[str, np.ndarray], model: str, epoch: int, path: str) -> None:
-    """Stores named tensors as rows of a model table partitioned by model."""
+    """Stores named tensors as rows of a model table. Saving a model and epoch again replaces it."""
     rows = [
         (model, int(epoch), name, [int(s) for s in np.shape(v)] or [1], [float(x) for x in np.ravel(v)])
         for name, v in params.items()
     ]
-    store.write_table(spark.createDataFrame(rows, MODEL_SCHEMA), path, partition_by=("model",), mode="append")
+    store.write_table(spark.createDataFrame(rows, MODEL_SCHEMA), path, partition_by=("model", "epoch"))
 
 
 def load_model(spark: SparkSession, path: str, model: str, epoch: int | None = None) -> dict[str, np.ndarray]:
     """Named tensors of one model (the latest epoch unless given), reshaped; ready to broadcast.
     A model table holds one row per tensor, so the collect is bounded by the model's size."""
-    df = spark.read.schema(MODEL_SCHEMA.replace("model string, ", "")).parquet(path + f"/model={model}")
+    df = spark.read.schema(MODEL_SCHEMA).parquet(path).where(F.col("model") == model)
     if epoch is None:
         epoch = df.agg(F.max("epoch")).first()[0]
     rows = df.where(F.col("epoch") == epoch).collect()
+    if not rows:
+        raise ValueError(f"no model {model!r} at epoch {epoch} in {path}")
     return {r.tensor: np.asarray(r["values"], dtype=np.float64).reshape(r.shape) for r in rows}

@@ -27,6 +27,15 @@ SCORE_SCHEMA = T.StructType(
     ]
 )
 
+FEATURE_SCHEMA = T.StructType(
+    [
+        T.StructField("feature_id", T.LongType()),
+        *[f for f in SCORE_SCHEMA if f.name not in ("score_id", "logits", "scored_at")],
+        T.StructField("features", T.ArrayType(T.FloatType())),
+        T.StructField("stored_at", T.TimestampType()),
+    ]
+)
+
 HISTORY_SCHEMA = T.StructType(
     [
         T.StructField("log_id", T.LongType()),
@@ -72,8 +81,10 @@ EMBEDDING_SCHEMA = T.StructType(
 SCHEMAS = {
     "ecg_beats": BEAT_SCHEMA,
     "beat_scores": SCORE_SCHEMA,
+    "beat_features": FEATURE_SCHEMA,
     "training_history": HISTORY_SCHEMA,
     "model_tensors": TENSOR_SCHEMA,
+    "network_tensors": TENSOR_SCHEMA,
     "class_labels": CLASS_SCHEMA,
     "embeddings": EMBEDDING_SCHEMA,
 }

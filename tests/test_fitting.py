@@ -197,48 +197,66 @@ def test_partition_sums(spark):
     np.testing.assert_allclose(found, expected, rtol=1e-12)
 
 
-def test_projected_features_are_the_seeded_linear_maps_of_each_views_scores(spark, data_root):
-    from pyspark.sql import functions as SF
+def _tensors(root, table="network_tensors"):
+    import pyarrow.parquet as pq
 
-    from beatlab.functions.columns import DATASET_CLASSES
-    from beatlab.operators import fusion as fu
-    from beatlab.operators import scores as S
-    from beatlab.sources.tables import load
-
-    root = os.path.join(data_root, "sf0.001")
-    projected = F.project_features(spark, root).collect()
-    pairs = S.pair_views(load(spark, root, "beat_scores")).where(SF.col("label").isNotNull()).collect()
-    logits = {(r.dataset, r.source_file, r.line_no): (r.logits_r, r.logits_s) for r in pairs}
-    assert len(projected) == len(logits)
-    for r in projected:
-        k = DATASET_CLASSES[r.dataset]
-        p = fu.projection_params(k, k, seed=F.PROJECTION_SEED + k)
-        lr, ls = logits[(r.dataset, r.source_file, r.line_no)]
-        assert np.allclose(r.h_r, p["P_r"] @ np.array(lr) + p["b_r"], atol=1e-9)
-        assert np.allclose(r.h_s, p["P_s"] @ np.array(ls) + p["b_s"], atol=1e-9)
-        assert len(r.h_r) == len(r.h_s) == fu.PROJECTION_WIDTH
-
-
-def test_intermediate_fusion_reports_the_weighted_loss_of_its_fitted_heads(spark, data_root):
+    rows = pq.read_table(os.path.join(root, f"{table}.parquet")).to_pylist()
+    return {(r["model"], r["epoch"], r["tensor"]): np.array(r["values"]).reshape(r["shape"]) for r in rows}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_intermediate_fusion_matches_numpy(spark, data_root, folder):
+    import pyarrow.parquet as pq
+
+    root = os.path.join(data_root, folder)
+    tensors, scalars = _tensors(root), _tensors(root, "model_tensors")
+    chosen = {}
+    for r in pq.read_table(os.path.join(root, "beat_features.parquet")).to_pylist():
+        x = r["features"]
+        if x is not None and len(x) == {"raw": 1280, "spec": 2304}[r["view"]] and None not in x and np.isfinite(x).all():
+            key = (r["dataset"], r["source_file"], r["line_no"]), r["view"]
+            order = (r["epoch"], r["stored_at"], r["feature_id"])
+            if key not in chosen or chosen[key][0] < order:
+                chosen[key] = order, r
+    want = {beat: (chosen[beat, "raw"][1], chosen[beat, "spec"][1]) for beat, view in chosen if view == "raw" and (beat, "spec") in chosen}
+    projected = {(r.dataset, r.source_file, r.line_no): r for r in F.project_features(spark, root).collect()}
+    assert projected.keys() == want.keys()
+    for beat, (raw, spec) in want.items():
+        t = lambda name: tensors[f"fusion_projection_{beat[0]}", 10, name]
+        row = projected[beat]
+        assert np.allclose(row.h_r, t("fc_TE.weight") @ np.array(raw["features"]) + t("fc_TE.bias"), rtol=1e-6, atol=1e-6)
+        assert np.allclose(row.h_s, t("fc_TFR.weight") @ np.array(spec["features"]) + t("fc_TFR.bias"), rtol=1e-6, atol=1e-6)
+        assert row.split == raw["split"] and row.label == (spec["label"] if raw["label"] is None else raw["label"])
+    fused = F.intermediate_fusion(spark, root).collect()
+    assert len(fused) == 3 * len(want)
+    for r in fused:
+        h = projected[r.dataset, r.source_file, r.line_no]
+        a, b = (scalars[f"attention_fusion_{r.dataset}", 10, name].item() for name in ("alpha", "beta"))
+        raw, spec = np.array(h.h_r), np.array(h.h_s)
+        x = {"concat": np.concatenate([raw, spec]), "sum": raw + spec, "attention": a * spec + b * raw}[r["mode"]]
+        z = tensors[f"{r['mode']}_fusion_{r.dataset}", 10, "fc_out.weight"] @ x + tensors[f"{r['mode']}_fusion_{r.dataset}", 10, "fc_out.bias"]
+        assert np.allclose(r.log_probs, z - np.logaddexp.reduce(z), atol=1e-8) and r.prediction == int(np.argmax(z))
+    with pytest.raises(ValueError, match="unknown fusion mode"):
+        F.intermediate_fusion(spark, root, ["product"])
+    tested = [r for r in fused if projected[r.dataset, r.source_file, r.line_no].split == "test" and r.label is not None]
+    for r in F.test_fusion_checkpoints(spark, root).collect():
+        rows = [t for t in tested if (t.dataset, t["mode"]) == (r.dataset, r["mode"])]
+        assert r.n == len(rows)
+        assert r.accuracy == pytest.approx(np.mean([t.label == t.prediction for t in rows]))
+        assert r.loss == pytest.approx(np.mean([-t.log_probs[t.label] for t in rows]))
+
+
+def test_fitted_fusion_heads_come_near_the_least_loss(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
-    models = F.fit_intermediate_fusion(spark, root, "mitbih", max_epochs=5).collect()
-    train = F._projected_pairs(spark, root, "train").where("dataset = 'mitbih'").collect()
-    hr = np.array([r.h_r for r in train])
-    hs = np.array([r.h_s for r in train])
-    y = np.array([r.label for r in train])
-    k = 5
-    n_c = np.bincount(y, minlength=k)
-    present = n_c > 0
-    w = np.where(present, len(y) / (present.sum() * np.maximum(n_c, 1)), 0.0)[y]
-    for mode in ("concat", "sum", "attention"):
-        tensors = {r.tensor: np.array(r.values) for r in models if r.model == f"{mode}_fusion_mitbih"}
-        loss = {r.loss for r in models if r.model == f"{mode}_fusion_mitbih"}.pop()
-        if mode == "concat":
-            x = np.concatenate([hr, hs], axis=1)
-        elif mode == "sum":
-            x = hr + hs
-        else:
-            x = tensors["alpha"][0] * hs + tensors["beta"][0] * hr
-        z = x @ tensors["W"].reshape(k, -1).T + tensors["b"]
-        assert loss == pytest.approx(_nll(z, y, w), rel=1e-6)
-        assert loss < math.log(k)
+    fitted: dict = {}
+    for r in F.fit_intermediate_fusion(spark, root).collect():
+        fitted.setdefault((r.dataset, r["mode"]), {}).setdefault(r.tensor, []).append(r.value)
+    assert len(fitted) == 6
+    for (dataset, mode), t in fitted.items():
+        train = F._projected_pairs(spark, root, "train").where(f"dataset = '{dataset}'").collect()
+        raw, spec, y = (np.array([r[c] for r in train]) for c in ("h_r", "h_s", "label"))
+        x = np.hstack([raw, spec]) if mode == "concat" else raw + spec if mode == "sum" else t["alpha"][0] * spec + t["beta"][0] * raw
+        n = np.bincount(y)
+        z = x @ np.reshape(t["fc_out.weight"], (len(t["fc_out.bias"]), -1)).T + t["fc_out.bias"]
+        # The classes can be separated here, so the least loss is 0.
+        assert _nll(z, y, (len(y) / (np.count_nonzero(n) * np.maximum(n, 1)))[y]) < 1e-3
