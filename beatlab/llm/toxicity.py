@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -296,15 +296,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     docs: doc_id and text. labels: doc_id and toxic (0 or 1; null rows are passed over; a document that
     has both counts as toxic). The sample is the ids with the smallest hashes. Returns None if a label is missing.
     """
-    order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        labels.where("doc_id is not null and toxic in (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.max("toxic").alias("toxic"))
-        .withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= F.when(F.col("toxic") == 1, TEXTS_PER_LABEL[1]).otherwise(TEXTS_PER_LABEL[0]))
-        .select("doc_id", "toxic")
-    )
+    labelled = labels.where("doc_id is not null and toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    clean, toxic = (labelled.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most) for label, most in enumerate(TEXTS_PER_LABEL))
+    chosen = clean.union(toxic)
     pieces = docs.where("text is not null").select("doc_id", F.substring("text", 1, TEXT_CHARACTERS).alias("text"))
     sample = pieces.join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.min("text").alias("text"))
 
