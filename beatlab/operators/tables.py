@@ -51,14 +51,16 @@ def class_weights(signals: DataFrame, by: tuple[str, ...] = ("dataset",)) -> Dat
     ).orderBy(*by, "label")
 
 
-def attach_class_weights(signals: DataFrame, weights: DataFrame) -> DataFrame:
-    """Adds each row's class weight; a row whose class has no weight raises an error.
+def attach_class_weights(signals: DataFrame, weights: DataFrame, missing: float | None = None) -> DataFrame:
+    """Adds each row's class weight. A row whose class has none gets ``missing``, or raises an error without it.
 
     ``weights`` holds one row per (dataset, label), at most the sum of the datasets' class counts
     (labels are validated to 0..K-1), so the broadcast is bounded by construction.
     """
     w = F.broadcast(weights.select("dataset", "label", F.col("weight").alias("_w")))
     joined = signals.join(w, on=["dataset", "label"], how="left")
+    if missing is not None:
+        return joined.withColumn("weight", F.coalesce("_w", F.lit(missing))).drop("_w")
     return joined.withColumn(
         "weight",
         F.when(F.col("_w").isNotNull(), F.col("_w")).otherwise(

@@ -74,8 +74,9 @@ def _write_outputs(spark: SparkSession, name: str, models: DataFrame, history: l
 
 
 def _weighted(rows: DataFrame, by=("dataset",), train: DataFrame | None = None) -> DataFrame:
-    """Rows with their class's balanced weight, computed from ``train`` (default: the rows)."""
-    return ops.attach_class_weights(rows, ops.class_weights(rows if train is None else train, by))
+    """Rows with their class's balanced weight, computed from ``train`` (default: the rows). Rows of a class that
+    ``train`` lacks weigh 0: they count in accuracy, not in the loss."""
+    return ops.attach_class_weights(rows, ops.class_weights(rows if train is None else train, by), None if train is None else 0.0)
 
 
 def fit_head(spark: SparkSession, root: str) -> DataFrame:
@@ -311,8 +312,7 @@ def fit_intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
         if rows.isEmpty():
             continue
         train = _weighted(rows).persist()
-        classes = train.select("label").distinct()  # a class that training lacks has no weight
-        valid = _weighted(valid_rows.where(F.col("dataset") == dataset).join(classes, "label", "left_semi"), train=rows).persist()
+        valid = _weighted(valid_rows.where(F.col("dataset") == dataset), train=rows).persist()
         for mode in fu.MODES:
             model = f"{mode}_fusion_{dataset}"
             valid_steps: list = []
