@@ -11,7 +11,9 @@ threshold. Texts with equal sets are one node from the start, however many there
 3. Candidates are confirmed on the full sets. Each set tries its closest neighbours in every order. Later
    passes try only pairs that would join two groups: closest neighbours again, and each member of a region
    with the region's best-linked set, which finds the original of many copies that are unlike each other.
-4. Passes end when no new link is found. Groups are connected components, by alternating star steps.
+4. A pass without a new link is followed by one that tries all neighbours that lie in different groups, not
+   only the closest. Passes end when that one finds nothing either. Groups are connected components, by
+   alternating star steps.
 
 Nothing is collected: candidates, links and groups stay in tables.
 """
@@ -34,7 +36,7 @@ SHINGLE, SIMILARITY = 5, 80
 #: values: at a similarity of 0.8 they miss all 24 orders once in 20,000 times.
 ORDERS, VALUES, MEET = 24, 6, 5
 #: Sets on either side in an order that a set is compared with, and how many of them, the closest that are
-#: not in its group yet, it tries in each order: in the first pass and in later ones.
+#: not in its group yet, it tries in each order: in the first pass and in later ones. A closing pass tries all.
 NEIGHBOURS, CLOSEST_FIRST, CLOSEST_LATER = 24, 1, 4
 #: The signature's estimate may fall so far below the threshold: three standard errors and more.
 SLACK = 0.12
@@ -218,6 +220,7 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     least = similarity / 100 - SLACK
     tried = saved(neighbours(members.withColumn("group", F.col("set_key")), least, CLOSEST_FIRST))
     links = saved(confirm(tried, sets, similarity))
+    closest = CLOSEST_LATER
     while True:
         groups = components(links)
         grouped = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("region", "order", "set_key", F.coalesce("root", "set_key").alias("group"))
@@ -225,10 +228,12 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
         placed = grouped.select("region", "set_key", "group")
         hubs = placed.join(degrees, "set_key").groupBy("region").agg(F.max(F.struct("degree", "set_key", "group")).alias("hub"))
         with_hubs = placed.join(hubs, "region").where("group != hub.group").select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b"))
-        untried = saved(neighbours(grouped, least, CLOSEST_LATER).union(with_hubs).distinct().join(tried, ["a", "b"], "left_anti"))
+        untried = saved(neighbours(grouped, least, closest).union(with_hubs).distinct().join(tried, ["a", "b"], "left_anti"))
         new = saved(confirm(untried, sets, similarity))
-        if new.isEmpty():
+        found = not new.isEmpty()
+        if not found and closest > CLOSEST_LATER:
             break
+        closest = CLOSEST_LATER if found else 2 * NEIGHBOURS
         tried, links = tried.union(untried), links.union(new)
 
     of_set = first.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
