@@ -79,15 +79,19 @@ def _weighted(rows: DataFrame, by=("dataset",), train: DataFrame | None = None)
     return ops.attach_class_weights(rows, ops.class_weights(rows if train is None else train, by), None if train is None else 0.0)
 
 
+def _head_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The mitbih training beats for a head over their 187 samples: x, label and weight."""
+    beats = src.ingest(load(spark, root, "ecg_beats"), keep_samples=True).where(F.col("source_table") == "mitbih_train")
+    return _weighted(beats).select(F.col("samples").alias("x"), "label", "weight")
+
+
 def fit_head(spark: SparkSession, root: str) -> DataFrame:
     """A linear class head over the 187 samples of the mitbih training beats (the identity stands in
     for a frozen encoder), fitted under class-weighted cross-entropy by damped Newton steps until the
     loss is within a fraction of a percent of its minimum. One row per (label, feature); feature 187
     is the bias."""
-    beats = src.ingest(load(spark, root, "ecg_beats")).where(F.col("source_table") == "mitbih_train")
-    train = _weighted(beats).select(F.col("signal").cast("array<double>").alias("x"), "label", "weight")
     spec = fit.HeadSpec("head", 5, 187)
-    table = _cached(train)
+    table = _cached(_head_rows(spark, root))
     theta, steps = fit.newton_head(table, spec)
     table.unpersist()
     history = [row for i, ev in enumerate(steps, 1) for row in fit.history_rows("head_mitbih", "train", i, ev.loss, ev.confusion)]
@@ -99,6 +103,29 @@ def fit_head(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "label int, feature int, value double")
 
 
+def compare_optimizers(spark: SparkSession, root: str, steps: int = 20) -> DataFrame:
+    """The head of :func:`fit_head` after each full-table step of two optimizers, both from zero: Adam
+    with a warm-up rate, and Adamax with a fixed one. Each pass over the table serves both."""
+    spec = fit.HeadSpec("head", 5, 187)
+    table = _cached(_head_rows(spark, root))
+    optimizers = {
+        "adam_noam": (optim.adam_step, lambda step: optim.noam_rate(0.1, step)),
+        "adamax": (optim.adamax_step, lambda step: 0.001),
+    }
+    state = {name: (np.zeros(spec.n_params),) * 3 for name in optimizers}
+    rates: dict[str, float | None] = dict.fromkeys(optimizers)
+    rows = []
+    for step in range(steps + 1):
+        evaluations = fit.evaluate_heads(table, spec, [theta for theta, _, _ in state.values()])
+        for (name, (update, rate)), now in zip(optimizers.items(), evaluations, strict=True):
+            theta, m, v = state[name]
+            rows.append((name, step, rates[name], float(now.loss), float(np.linalg.norm(theta))))
+            rates[name] = rate(step + 1)
+            state[name] = update(theta, now.gradient, m, v, step + 1, rates[name])
+    table.unpersist()
+    return spark.createDataFrame(rows, "optimizer string, step int, rate double, loss double, weight_norm double")
+
+
 def _fusion_pairs(spark: SparkSession, root: str, dataset: str, split: str) -> DataFrame:
     pairs = S.pair_views(load(spark, root, "beat_scores"))
     return pairs.where(

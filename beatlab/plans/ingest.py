@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatlab.plans.reports import CHECKED_BEATS_SQL
 from beatlab.sources import beats as src
 from beatlab.sources import store
+from beatlab.sources.files import read_beat_lines
 from beatlab.sources.tables import load
 
 # Default split point between the base table and the later delivery batch.
@@ -36,11 +37,39 @@ def ingest_beats(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Validates every delivered line's latest delivery, writes the accepted signal table
     partitioned by dataset and the quarantine beside it, and returns the accepted table as stored.
     ``record_id`` is a hash of (source_file, line_no), so reruns reproduce it."""
-    out = out or store.fresh_folder(spark, "ingest")
+    return _ingest(spark, root, out)[0].select(*src.SIGNAL_COLUMNS)
+
+
+def quarantine_beats(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rejected file lines with the first validation rule each breaks, as stored beside the accepted
+    table by the same ingestion."""
+    return _ingest(spark, root, out)[1]
+
+
+def _ingest(spark: SparkSession, root: str, out: str | None) -> tuple[DataFrame, DataFrame]:
     beats = load(spark, root, "ecg_beats")
-    checked = src.validated(beats)
-    accepted, _ = write_ingested(checked, out, src.validated(beats, with_samples=False))
-    return spark.read.schema(src.accepted(checked).schema).parquet(accepted).select(*src.SIGNAL_COLUMNS)
+    checked, narrow = src.validated(beats), src.validated(beats, with_samples=False)
+    accepted, quarantine = write_ingested(checked, out or store.fresh_folder(spark, "ingest"), narrow)
+    return store.stored(src.accepted(checked), accepted), store.stored(src.quarantined(narrow), quarantine)
+
+
+def import_csv_beats(spark: SparkSession, paths, out: str | None = None) -> DataFrame:
+    """Reads headerless CSV beat files into typed signal tables, one per source table.
+
+    A file's name starts with its source table and a dot. A line is valid as in :func:`ingest_beats`;
+    others are set aside whole, with the first rule they break, and never cut, padded or rounded. Equal
+    lines stay separate rows. Writes ``accepted`` and ``quarantine`` under ``out`` and returns the
+    accepted rows as stored.
+    """
+    out = (out or store.fresh_folder(spark, "csv-beats")).rstrip("/")
+    tagged = src.tag_source(read_beat_lines(spark, paths))
+    checked = tagged.withColumn("reason", src.reject_reason(tagged))
+    signals = checked.where("reason is null").select(
+        "source_table", "dataset", F.col("samples").cast("array<float>").alias("signal"), F.col("label").cast("int").alias("label")
+    )
+    store.write_table(signals, out + "/accepted", partition_by=("source_table",))
+    store.write_table(checked.where("reason is not null").select("source_file", "line", "reason"), out + "/quarantine", partition_by=("reason",))
+    return store.stored(signals, out + "/accepted")
 
 
 # ---------------------------------------------------------------------------------------------
@@ -94,3 +123,8 @@ SELECT CAST(CASE WHEN u >= 9223372036854775808::UBIGINT THEN CAST(u AS HUGEINT)
        CAST(samples AS FLOAT[]) AS signal, label, recorded_at, received_at
 FROM ids
 """
+
+QUARANTINE_BEATS_SQL = CHECKED_BEATS_SQL + """
+SELECT source_file, line_no, reason, CAST(len(samples) AS INTEGER) AS n_samples, label, received_at
+FROM checked WHERE reason IS NOT NULL
+"""

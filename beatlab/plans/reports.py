@@ -61,17 +61,6 @@ FROM ecg_beats GROUP BY source_file
 """
 
 
-def quarantine_beats(spark: SparkSession, root: str) -> DataFrame:
-    """Rejected file lines with the first validation rule each breaks."""
-    return src.quarantine(load(spark, root, "ecg_beats"))
-
-
-QUARANTINE_BEATS_SQL = CHECKED_BEATS_SQL + """
-SELECT source_file, line_no, reason, CAST(len(samples) AS INTEGER) AS n_samples, label, received_at
-FROM checked WHERE reason IS NOT NULL
-"""
-
-
 def distinct_labels(spark: SparkSession, root: str) -> DataFrame:
     return ops.distinct_labels(_valid(spark, root))
 

@@ -44,7 +44,7 @@ def downsample_classes(spark: SparkSession, root: str, seed: int = 42, out: str
     out = out or store.fresh_folder(spark, "reduced")
     reduced = smp.downsample_classes(valid, caps, seed)
     store.write_table(reduced, out, partition_by=("source_table",))
-    return spark.read.schema(reduced.schema).parquet(out).select("source_file", "line_no", "source_table", "label")
+    return store.stored(reduced, out).select("source_file", "line_no", "source_table", "label")
 
 
 def assign_batches(spark: SparkSession, root: str, epochs: int = 3, seed: int = 42) -> DataFrame:
@@ -54,6 +54,9 @@ def assign_batches(spark: SparkSession, root: str, epochs: int = 3, seed: int =
 
 
 def sample_batch(spark: SparkSession, root: str, table: str = "mitbih_train", seed: int = 42) -> DataFrame:
-    """One random batch of 16 beats of a source table, for inspection."""
-    beats = _valid(spark, root, signal=True).where(F.col("source_table") == table)
-    return smp.sample_batch(beats, 16, seed).select("source_file", "line_no", "signal", "label")
+    """One random batch of 16 beats of a source table, for inspection. The beats are drawn without their
+    signals; only the deliveries of those drawn are then read whole."""
+    drawn = smp.sample_batch(_valid(spark, root).where(F.col("source_table") == table), 16, seed)
+    keys = F.broadcast(drawn.select("source_file", "line_no"))
+    beats = load(spark, root, "ecg_beats").join(keys, ["source_file", "line_no"], "left_semi")
+    return src.ingest(beats).select("source_file", "line_no", "signal", "label")

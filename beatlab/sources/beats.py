@@ -229,11 +229,6 @@ def quarantine(beats: DataFrame) -> DataFrame:
     return quarantined(validated(beats, with_samples=False))
 
 
-def valid_beats(beats: DataFrame) -> DataFrame:
-    """Alias of :func:`ingest`; the input of every report over valid beats."""
-    return ingest(beats)
-
-
 def training_beats(signals: DataFrame) -> DataFrame:
     """Training beats per dataset: mitbih's ``mitbih_train`` table; all of ptbdb, whose train split is
     drawn at random from the pooled files."""

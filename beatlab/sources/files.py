@@ -8,6 +8,8 @@ them ``feat_c0 .. feat_c{L-1}, label``; the packed form holds one ``signal`` arr
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +37,17 @@ def read_signal_csv(spark: SparkSession, paths, length: int | None = None) -> Da
     return spark.read.schema(schema).option("mode", "FAILFAST").csv(paths)
 
 
-def with_source_file(df: DataFrame) -> DataFrame:
-    """Adds the file each row was read from, as its bare name."""
-    return df.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+def read_beat_lines(spark: SparkSession, paths) -> DataFrame:
+    """Every line of headerless beat files as delivered: source_file, line, samples and label.
+
+    Lines may differ in length, so each is split on its own: all fields but the last are samples. An
+    empty field, or one that is no number, is null.
+    """
+    lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("source_file"), F.col("value").alias("line"))
+    fields = F.transform(F.split("line", ",", -1), lambda field: field.try_cast("double"))
+    split = lines.withColumn("fields", fields)
+    samples = F.slice("fields", F.lit(1), F.size("fields") - 1)
+    return split.select("source_file", "line", samples.alias("samples"), F.element_at("fields", -1).alias("label"))
 
 
 def name_columns(df: DataFrame, prefix: str = "feat", skip: tuple[str, ...] = ("source_file",)) -> DataFrame:
@@ -55,11 +65,14 @@ def _feature_order(df: DataFrame, prefix: str) -> list[str]:
 
 def pack_signal(df: DataFrame, prefix: str = "feat_c", out: str = "signal") -> DataFrame:
     """Feature columns in numeric order (``feat_c10`` after ``feat_c9``) become one float array; the
-    label becomes an integer. A wide row of many columns is packed early so that later stages keep
+    label becomes an integer, and a label that is not integral is an error. A wide row of many columns is packed early so that later stages keep
     whole-stage code generation."""
     cols = _feature_order(df, prefix)
     rest = [c for c in df.columns if c not in cols and c != "label"]
-    return df.select(*rest, F.array(*cols).cast("array<float>").alias(out), F.col("label").cast("int").alias("label"))
+    label = F.col("label")
+    whole = F.when(label.isNull() | (label == F.floor(label)), label.cast("int"))
+    whole = whole.otherwise(F.raise_error(F.concat(F.lit("label is not an integer: "), label.cast("string"))))
+    return df.select(*rest, F.array(*cols).cast("array<float>").alias(out), whole.alias("label"))
 
 
 def unpack_signal(df: DataFrame, length: int, signal: str = "signal", prefix: str = "feat_c") -> DataFrame:
@@ -68,14 +81,8 @@ def unpack_signal(df: DataFrame, length: int, signal: str = "signal", prefix: st
     return df.select(*rest, *[F.col(signal)[i].alias(f"{prefix}{i}") for i in range(length)])
 
 
-def rebalance(df: DataFrame, n: int) -> DataFrame:
-    """Spreads rows evenly over ``n`` partitions (a round-robin shuffle)."""
-    return df.repartition(n)
-
-
 def write_tables(df: DataFrame, root: str, partition_by=PARTITIONS) -> None:
-    """Writes one Parquet table partitioned by dataset, split and variant; a rewrite replaces only
-    the partitions present in ``df``."""
+    """Writes one Parquet table partitioned by dataset, split and variant, to a new path."""
     store.write_table(df, root, partition_by=partition_by)
 
 
@@ -100,16 +107,17 @@ def load_class_weights(spark: SparkSession, path: str, dataset: str | None = Non
     return (df if dataset is None else df.where(F.col("dataset") == dataset)).select("dataset", "label", "n", "weight")
 
 
-MODEL_SCHEMA = "model string, epoch int, tensor string, shape array<int>, values array<double>"
+MODEL_SCHEMA = "model string, epoch int, tensor string, shape array<int>, values array<double>, saved_at long"
 
 
 def save_model(spark: SparkSession, params: dict[str, np.ndarray], model: str, epoch: int, path: str) -> None:
-    """Stores named tensors as rows of a model table. Saving a model and epoch again replaces it."""
+    """Stores named tensors as rows of a model table. Of a model and epoch saved again, the last save counts."""
+    now = time.time_ns()
     rows = [
-        (model, int(epoch), name, [int(s) for s in np.shape(v)] or [1], [float(x) for x in np.ravel(v)])
+        (model, int(epoch), name, [int(s) for s in np.shape(v)] or [1], [float(x) for x in np.ravel(v)], now)
         for name, v in params.items()
     ]
-    store.write_table(spark.createDataFrame(rows, MODEL_SCHEMA), path, partition_by=("model", "epoch"))
+    spark.createDataFrame(rows, MODEL_SCHEMA).write.mode("append").partitionBy("model", "epoch").parquet(path)
 
 
 def load_model(spark: SparkSession, path: str, model: str, epoch: int | None = None) -> dict[str, np.ndarray]:
@@ -118,7 +126,8 @@ def load_model(spark: SparkSession, path: str, model: str, epoch: int | None = N
     df = spark.read.schema(MODEL_SCHEMA).parquet(path).where(F.col("model") == model)
     if epoch is None:
         epoch = df.agg(F.max("epoch")).first()[0]
-    rows = df.where(F.col("epoch") == epoch).collect()
+    saves = df.where(F.col("epoch") == epoch).fillna(0, "saved_at")
+    rows = saves.where(F.col("saved_at") == F.lit(saves.agg(F.max("saved_at")).first()[0])).collect()
     if not rows:
         raise ValueError(f"no model {model!r} at epoch {epoch} in {path}")
     return {r.tensor: np.asarray(r["values"], dtype=np.float64).reshape(r.shape) for r in rows}

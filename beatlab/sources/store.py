@@ -1,26 +1,29 @@
 """Where jobs write their tables: a fresh folder under the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), never a machine-local temporary folder."""
+(``spark.checkpoint.dir``), never a machine-local temporary folder of a cluster. Nothing stored is
+ever overwritten."""
 
 from __future__ import annotations
 
 import os
+import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``).
+    """The session's checkpoint folder (``spark.checkpoint.dir``), which driver and executors share.
 
-    When the session names none, a folder under the SQL warehouse (the cluster's shared table
-    location) is set as the checkpoint folder, so lineage cuts and job outputs stay on shared storage.
+    A session within one process may name none; it then gets a temporary one. On a cluster a missing
+    folder is an error, since executors would write to their own disks.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        spark.sparkContext.setCheckpointDir(warehouse.rstrip("/") + "/_checkpoints")
-        root = spark.sparkContext.getCheckpointDir()
-    return root
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if context.master != "local" and not context.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="beatlab-"))
+    return context.getCheckpointDir()
 
 
 def fresh_folder(spark: SparkSession, name: str) -> str:
@@ -28,10 +31,17 @@ def fresh_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def write_table(df: DataFrame, path: str, partition_by=(), mode: str = "overwrite") -> None:
-    """Writes Parquet, partitioned by ``partition_by``. With ``overwrite``, only the partitions
-    present in ``df`` are replaced, so a rerun of one partition leaves the others alone."""
-    writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def version_folder(path: str) -> str:
+    """A new folder path under ``path`` for the next version of its tables; the last by name is current."""
+    return f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+
+
+def write_table(df: DataFrame, path: str, partition_by=()) -> None:
+    """Writes Parquet, partitioned by ``partition_by``, to a path that does not exist yet. A rerun
+    needs a new path, so it can neither leave rows of the earlier run behind nor destroy them."""
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+
+
+def stored(like: DataFrame, path: str) -> DataFrame:
+    """A written table, read with the columns of the frame it was written from, also when it is empty."""
+    return like.sparkSession.read.schema(like.schema).parquet(path).select(like.columns)

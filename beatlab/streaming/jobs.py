@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from beatlab.operators import history as H
 from beatlab.operators import metrics as M
 from beatlab.operators import scores as S
+from beatlab.plans.ingest import write_ingested
 from beatlab.sources import beats as src
+from beatlab.sources import store
 from beatlab.sources.tables import HISTORY_SCHEMA, SCORE_SCHEMA
 from beatlab.streaming import log as L
 
@@ -29,19 +31,22 @@ def _pattern(root: str, table: str) -> str:
     return os.path.join(root, f"{{{table}.parquet,{table}-*.parquet,{table}.*.parquet}}")
 
 
-def _run(spark, root, table, schema, reduce, name, state, files_per_batch, with_state=False):
+def _run(spark, root, table, schema, reduce, name, state, files_per_batch):
+    """(the stream's log after all files present, the stream's folder)"""
     log, checkpoint = L.folders(spark, name, state)
     L.run_to_log(L.file_stream(spark, _pattern(root, table), schema, files_per_batch), reduce, log, checkpoint)
-    deltas = L.read_log(spark, log).drop("batch")
-    return (deltas, log.rsplit("/", 1)[0]) if with_state else deltas
+    return L.read_log(spark, log).drop("batch"), log.rsplit("/", 1)[0]
 
 
 def stream_ingest_beats(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Ingests beat files as they land. Each batch keeps the latest delivery of each line; the
     result keeps the latest across batches, validates it, and equals batch ingestion over all
-    files. Invalid latest deliveries are in :func:`stream_quarantine`."""
-    deltas = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.latest_deliveries, "stream-ingest", state, files_per_batch)
-    return src.ingest(deltas)
+    files. The merged table and the quarantine of invalid latest deliveries are stored as a new
+    version under ``state``."""
+    deltas, folder = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.latest_deliveries, "stream-ingest", state, files_per_batch)
+    checked = src.validated(deltas)
+    accepted, _ = write_ingested(checked, store.version_folder(folder), src.validated(deltas, with_samples=False))
+    return store.stored(src.accepted(checked), accepted)
 
 
 def stream_quarantine(spark: SparkSession, state: str) -> DataFrame:
@@ -84,29 +89,32 @@ def class_counts_and_late(deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
     return counts, late
 
 
+def _counts_and_late(spark, root, state, files_per_batch) -> tuple[DataFrame, DataFrame]:
+    """Both tables of the daily counts, stored side by side as a new version under the stream's folder."""
+    deltas, folder = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.earliest_deliveries, "stream-counts", state, files_per_batch)
+    version = store.version_folder(folder)
+    tables = dict(zip(("counts", "late"), class_counts_and_late(deltas), strict=True))
+    for name, table in tables.items():
+        store.write_table(table, f"{version}/{name}")
+    return tuple(store.stored(table, f"{version}/{name}") for name, table in tables.items())
+
+
 def stream_class_counts(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Daily on-time counts per dataset and class by recording day. Each batch keeps the first
     delivery of each line; a line counts once, on its first delivery, if that is valid and arrived
     within 48 hours of recording."""
-    deltas, folder = _run(
-        spark, root, "ecg_beats", src.BEAT_SCHEMA, src.earliest_deliveries, "stream-counts", state, files_per_batch, True
-    )
-    counts, late = class_counts_and_late(deltas)
-    # The late and undated beats are kept as a side table beside the stream's log.
-    late.write.mode("overwrite").parquet(folder + "/late")
-    return counts
+    return _counts_and_late(spark, root, state, files_per_batch)[0]
 
 
 def stream_late_beats(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Side table of the daily counts: valid first deliveries that arrived too late or undated."""
-    deltas = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.earliest_deliveries, "stream-late", state, files_per_batch)
-    return class_counts_and_late(deltas)[1]
+    return _counts_and_late(spark, root, state, files_per_batch)[1]
 
 
 def stream_model_accuracy(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Accuracy per checkpoint and split as scoring rows arrive; a later rescoring replaces the
     earlier row of its beat. The result over all rows equals the batch accuracy report."""
-    deltas = _run(spark, root, "beat_scores", SCORE_SCHEMA, S.latest_scores, "stream-accuracy", state, files_per_batch)
+    deltas, _ = _run(spark, root, "beat_scores", SCORE_SCHEMA, S.latest_scores, "stream-accuracy", state, files_per_batch)
     return M.evaluate(S.evaluable(deltas.select(*SCORE_SCHEMA.fieldNames()))).select(
         "model", "epoch", "split", "n", "correct", "accuracy"
     )
@@ -123,7 +131,7 @@ def stream_learning_curves(spark: SparkSession, root: str, state: str | None = N
         live = cleaned.groupBy("run_id", "split", "epoch", "metric").agg(F.max_by(payload, order).alias("r"))
         return live.select("run_id", "split", "epoch", "metric", "r.*")
 
-    deltas = _run(spark, root, "training_history", HISTORY_SCHEMA, reduce, "stream-curves", state, files_per_batch)
+    deltas, _ = _run(spark, root, "training_history", HISTORY_SCHEMA, reduce, "stream-curves", state, files_per_batch)
     return H.learning_curves(H.dedupe_history(deltas.select(*HISTORY_SCHEMA.fieldNames())))
 
 

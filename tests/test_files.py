@@ -78,3 +78,16 @@ def test_noam_rate_golden():
     assert optim.noam_rate(0.1, 1) == pytest.approx(3.493856e-8, rel=1e-6)
     assert optim.noam_rate(0.1, 4000) == pytest.approx(1.397542e-4, rel=1e-6)
     assert optim.noam_rate(0.1, 16000) == pytest.approx(6.987712e-5, rel=1e-6)
+
+
+def test_model_saved_twice_loads_the_last_save(spark, workdir):
+    path = os.path.join(workdir, "m")
+    for value in (1.0, 2.0):
+        files.save_model(spark, {"W": np.full(3, value)}, "head", 1, path)
+    assert files.load_model(spark, path, "head")["W"].tolist() == [2.0] * 3
+
+
+def test_packing_refuses_a_label_that_is_no_integer(spark):
+    wide = spark.createDataFrame([(0.1, 0.2, 1.5)], "feat_c0 double, feat_c1 double, label double")
+    with pytest.raises(Exception, match="label is not an integer"):
+        files.pack_signal(wide).collect()

@@ -260,3 +260,30 @@ def test_fitted_fusion_heads_come_near_the_least_loss(spark, data_root):
         z = x @ np.reshape(t["fc_out.weight"], (len(t["fc_out.bias"]), -1)).T + t["fc_out.bias"]
         # The classes can be separated here, so the least loss is 0.
         assert _nll(z, y, (len(y) / (np.count_nonzero(n) * np.maximum(n, 1)))[y]) < 1e-3
+
+
+def test_optimizer_steps_match_a_plain_recomputation(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    got = {(r.optimizer, r.step): r for r in F.compare_optimizers(spark, root).collect()}
+    assert len(got) == 42
+    rows = F._head_rows(spark, root).collect()
+    x = np.array([[*r.x, 1.0] for r in rows])
+    y, w = np.array([r.label for r in rows]), np.array([r.weight for r in rows])
+    for name in ("adam_noam", "adamax"):
+        theta, m, v = (np.zeros((5, 188)) for _ in range(3))
+        for s in range(21):
+            z = x @ theta.T
+            p = np.exp(z) / np.exp(z).sum(1, keepdims=True)
+            row = got[name, s]
+            assert row.loss == pytest.approx(-(w * np.log(p[np.arange(len(y)), y])).sum() / w.sum(), rel=1e-9)
+            assert row.weight_norm == pytest.approx(np.sqrt((theta**2).sum()), rel=1e-6, abs=1e-12)
+            g = ((p - np.eye(5)[y]) * w[:, None]).T @ x / w.sum()
+            m = 0.9 * m + 0.1 * g
+            if name == "adamax":
+                v, rate = np.maximum(0.999 * v, abs(g) + 1e-8), 0.001
+                theta = theta - rate * m / ((1 - 0.9 ** (s + 1)) * v)
+            else:
+                v, rate = 0.999 * v + 0.001 * g**2, 0.1 * 128**-0.5 * min((s + 1) ** -0.5, (s + 1) * 4000**-1.5)
+                theta = theta - rate * (m / (1 - 0.9 ** (s + 1))) / (np.sqrt(v / (1 - 0.999 ** (s + 1))) + 1e-8)
+            if s < 20:
+                assert got[name, s + 1].rate == pytest.approx(rate, rel=1e-12)

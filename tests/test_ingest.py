@@ -85,3 +85,35 @@ def test_prepare_summary_and_rerun(spark, data_root, workdir):
 def test_prepare_fails_on_missing_input(spark, workdir):
     with pytest.raises(FileNotFoundError):
         P.prepare_datasets(spark, os.path.join(workdir, "nothing-here"), os.path.join(workdir, "p"))
+
+
+def test_second_run_into_the_same_folder_is_refused(spark, data_root, workdir):
+    root, out = os.path.join(data_root, "sf0.001"), os.path.join(workdir, "twice")
+    first = I.quarantine_beats(spark, root, out)
+    assert sorted(os.listdir(out)) == ["accepted", "quarantine"]
+    rejected = first.count()
+    with pytest.raises(Exception, match="ALREADY_EXISTS"):
+        I.ingest_beats(spark, root, out)
+    assert first.count() == rejected
+
+
+def test_csv_lines_become_typed_signals_or_are_set_aside(spark, workdir):
+    # Made-up file lines: two equal valid beats and one of each fault.
+    beat = ["0.25"] * 187
+    lines = [beat + ["3.0"], beat + ["3.0"], beat[1:] + ["3.0"], [""] + beat[1:] + ["3.0"], beat + ["1.5"], beat + [""], ["x"] + beat[1:] + ["0"], [""]]
+    folder = os.path.join(workdir, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "mitbih_train.part-0.csv"), "w") as out:
+        out.write("".join(",".join(line) + "\n" for line in lines))
+    rows = I.import_csv_beats(spark, folder, os.path.join(workdir, "out")).collect()
+    assert [tuple(r) for r in rows] == [("mitbih_train", "mitbih", [0.25] * 187, 3)] * 2
+    aside = spark.read.parquet(os.path.join(workdir, "out", "quarantine")).collect()
+    assert sorted(r.reason for r in aside) == ["bad_label", "bad_sample", "bad_sample", "null_label", "wrong_length", "wrong_length"]
+
+
+def test_import_of_rejected_lines_only_gives_no_rows(spark, workdir):
+    folder = os.path.join(workdir, "csv")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "ptbdb_normal.csv"), "w") as out:
+        out.write("0.5,1\n")
+    assert I.import_csv_beats(spark, folder, os.path.join(workdir, "out")).count() == 0

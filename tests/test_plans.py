@@ -7,13 +7,14 @@ import pytest
 
 from beatlab.plans import evaluation as E
 from beatlab.plans import history as H
+from beatlab.plans import ingest as I
 from beatlab.plans import reports as R
 from beatlab.plans import sampling as S
 from beatlab.plans import spectral as Sp
 
 JOBS = [
     R.imbalance_report, R.class_distribution, R.ingest_quality_by_file, R.duplicate_beats, R.count_distinct_rows,
-    R.quarantine_beats, R.majority_baseline, E.evaluate, E.per_class_metrics, E.pair_views, E.late_fusion,
+    I.quarantine_beats, R.majority_baseline, E.evaluate, E.per_class_metrics, E.pair_views, E.late_fusion,
     E.fused_test_report, E.cross_entropy, H.dedupe_history, H.learning_curves, H.best_epoch, H.run_status,
     S.random_split, Sp.spectrogram_db, Sp.mean_spectrum_by_class,
 ]

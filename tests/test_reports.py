@@ -6,12 +6,13 @@ import os
 
 import pytest
 
+from beatlab.plans import ingest as I
 from beatlab.plans import reports as R
 from tests.oracle import assert_same_rows, duck_rows
 
 CASES = [
     (R.tag_source, R.TAG_SOURCE_SQL),
-    (R.quarantine_beats, R.QUARANTINE_BEATS_SQL),
+    (I.quarantine_beats, I.QUARANTINE_BEATS_SQL),
     (R.distinct_labels, R.DISTINCT_LABELS_SQL),
     (R.class_distribution, R.CLASS_DISTRIBUTION_SQL),
     (R.attach_class_names, R.ATTACH_CLASS_NAMES_SQL),

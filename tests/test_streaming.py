@@ -57,3 +57,15 @@ def test_stream_accuracy_and_curves_match_batch(spark, data_root, workdir):
     assert_same_rows(acc, E.ACCURACY_SQL, root)
     curves = J.stream_learning_curves(spark, landing, os.path.join(workdir, "c"), files_per_batch=1)
     assert_same_rows(curves, Hs.LEARNING_CURVES_SQL, root)
+
+
+def test_counts_and_late_beats_survive_a_restart(spark, data_root, workdir):
+    root = os.path.join(data_root, "odd")
+    landing, state = os.path.join(workdir, "landing"), os.path.join(workdir, "state")
+    os.makedirs(landing)
+    _land(os.path.join(root, "ecg_beats.parquet"), landing, "ecg_beats", 4, 0, 2)
+    J.stream_class_counts(spark, landing, state)
+    _land(os.path.join(root, "ecg_beats.parquet"), landing, "ecg_beats", 4, 2, None)
+    assert_same_rows(J.stream_late_beats(spark, landing, state), J.STREAM_LATE_BEATS_SQL, root)
+    newest = max(name for name in os.listdir(state) if name.startswith("version-"))
+    assert_same_rows(spark.read.parquet(os.path.join(state, newest, "counts")), J.STREAM_CLASS_COUNTS_SQL, root)
