@@ -220,9 +220,8 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     least = similarity / 100 - SLACK
     tried = saved(neighbours(members.withColumn("group", F.col("set_key")), least, CLOSEST_FIRST))
     links = saved(confirm(tried, sets, similarity))
-    closest = CLOSEST_LATER
+    groups, closest = components(links), CLOSEST_LATER
     while True:
-        groups = components(links)
         grouped = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("region", "order", "set_key", F.coalesce("root", "set_key").alias("group"))
         degrees = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("degree"))
         placed = grouped.select("region", "set_key", "group")
@@ -230,11 +229,14 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
         with_hubs = placed.join(hubs, "region").where("group != hub.group").select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b"))
         untried = saved(neighbours(grouped, least, closest).union(with_hubs).distinct().join(tried, ["a", "b"], "left_anti"))
         new = saved(confirm(untried, sets, similarity))
-        found = not new.isEmpty()
-        if not found and closest > CLOSEST_LATER:
+        tried = tried.union(untried)
+        if not new.isEmpty():
+            links = links.union(new)
+            groups = components(links)
+        elif closest == CLOSEST_LATER:
+            closest = 2 * NEIGHBOURS
+        else:
             break
-        closest = CLOSEST_LATER if found else 2 * NEIGHBOURS
-        tried, links = tried.union(untried), links.union(new)
 
     of_set = first.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     smallest = of_set.groupBy("root").agg(F.min("first_id").alias("component_id"))
