@@ -38,13 +38,16 @@ def language_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """One raw-content dictionary for each language, from a bounded sample of its texts.
 
     labelled: columns text and lang; rows with a null or a text without content are passed over. The
-    sample is the rows with the smallest hashes, so it is the same however the table is stored.
+    sample is the pieces with the smallest hashes, so it is the same however the table is stored. A
+    piece counts once for its language, however many texts it comes from.
     """
     spread = F.xxhash64("text")
     start = 1 + F.pmod(spread, F.greatest(F.length("text") - TEXT_CHARACTERS, F.lit(1)))
     pieces = (
         labelled.where("lang is not null and trim(text) != ''")
         .select("lang", spread.alias("_spread"), F.substring("text", start.cast("int"), F.lit(TEXT_CHARACTERS)).alias("piece"))
+        .groupBy("lang", "piece")
+        .agg(F.min("_spread").alias("_spread"))
         # First within one of 64 shares of a language, so that no task ranks all of a common one.
         .withColumn("_share", F.pmod("_spread", F.lit(64)))
         .withColumn("_rank", F.row_number().over(Window.partitionBy("lang", "_share").orderBy("_spread", "piece")))

@@ -28,3 +28,10 @@ def test_odd_texts(spark):
     assert out == {1: ("und", True), 2: ("und", True), 3: ("und", True), 4: ("en", False)}
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
     assert language.identify_languages(docs.limit(0), dictionaries).count() == 0
+
+
+def test_copies_do_not_fill_a_dictionary(spark):
+    # Texts made up for the test, each with more copies than a dictionary takes texts.
+    texts = ["the cat and the dog", "a bird on the roof", "rain in the morning", "bread and butter"]
+    labelled = spark.createDataFrame([(text, "en") for text in texts], "text string, lang string").crossJoin(spark.range(language.TEXTS_PER_LANGUAGE + 1))
+    assert sorted(language.language_dictionaries(labelled)["en"].decode().split("\n")) == sorted(texts)
