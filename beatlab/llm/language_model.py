@@ -1,14 +1,15 @@
 """Scores texts with a hierarchical Pitman-Yor language model of the corpus itself.
 
-Every word is a customer in the restaurant of its context: the word before it, where that is one of the
-most frequent words, or one restaurant for all other words. The customers' tables are in turn customers
-of a root restaurant that all contexts share. Gibbs sweeps seat all customers anew, given the tables that
-the sweep before left; predictive probabilities are averaged over the last sweeps.
+Every word is a customer in the restaurant of its context, which is the word before it. The customers'
+tables are in turn customers of a root restaurant that all contexts share. Gibbs sweeps seat all customers
+anew, given the tables that the sweep before left; predictive probabilities are averaged over the last sweeps.
 
 Words are counted once for each block of text, and the counts travel as arrays to buckets by word. So no
 word is a burden to one task however frequent it is, and all restaurants' customers of one word meet in
-one bucket. Between buckets only the tables in each restaurant are summed. Random draws depend on bucket
-and sweep alone, so a lost task is repeated exactly.
+one bucket. The restaurants' totals lie in a table of parts by context: after a sweep each bucket sends its
+tables to the parts, which add them up and send back the totals of the contexts that the bucket has. Only
+the number of all tables is collected. Random draws depend on bucket and sweep alone, so a lost task is
+repeated exactly.
 """
 
 from __future__ import annotations
@@ -24,8 +25,6 @@ from pyspark.sql import functions as F
 from beatlab.llm.saving import saved
 from beatlab.llm.words import hash_words, slices
 
-#: Restaurants: 0 follows the end of a text, 1 to 254 the most frequent words, 255 all others.
-CONTEXTS = 256
 #: Discount and strength of the context restaurants and of the root.
 DISCOUNT, STRENGTH = 0.8, 1.0
 ROOT_DISCOUNT, ROOT_STRENGTH = 0.5, 10.0
@@ -34,7 +33,7 @@ SWEEPS, AVERAGED = 5, 3
 SEED = 3
 #: Words of a block: what a task counts before it sends the counts on.
 BLOCK_WORDS = 2_500_000
-#: The end of a text as a word.
+#: The end of a text as a word; also the context of the next text's first word.
 END = np.uint64(0x0E2D0E2D0E2D0E2D)
 
 
@@ -51,38 +50,34 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).reshape(-1)
 
 
-def _table(schema: str, rows: list[tuple]) -> pa.Table:
-    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "array<double>": pa.list_(pa.float64())}
-    fields = [part.split(" ", 1) for part in schema.split(", ")]
-    return pa.table({name: pa.array([row[i] for row in rows], kinds[kind]) for i, (name, kind) in enumerate(fields)})
+def _pack_words(words: np.ndarray) -> bytes:
+    """Word hashes as the distinct ones and each one's place among them."""
+    distinct, place = np.unique(words, return_inverse=True)
+    first = _pack(distinct)
+    return len(first).to_bytes(4, "little") + first + _pack(place.reshape(-1).astype(np.uint32))
 
 
-def frequent_words(docs: DataFrame) -> np.ndarray:
-    """Hashes of the words that have a restaurant of their own, most frequent first."""
+def _unpack_words(data: bytes) -> np.ndarray:
+    end = 4 + int.from_bytes(data[:4], "little")
+    return _unpack(data[4:end], np.uint64)[_unpack(data[end:], np.uint32)]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                words, counts = np.unique(hash_words(part["text"]).hashes, return_counts=True)
-                top = np.argsort(-counts, kind="stable")[: 4 * CONTEXTS]
-                yield pa.RecordBatch.from_arrays([pa.array(words[top].view(np.int64)), pa.array(counts[top])], names=["word", "n"])
 
-    top = docs.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(CONTEXTS - 2)
-    return np.array([r.word for r in top.collect()], np.int64).view(np.uint64)
+def _table(schema: str, rows: list[tuple]) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary())}
+    fields = [part.split(" ", 1) for part in schema.split(", ")]
+    return pa.table({name: pa.array([row[i] for row in rows], kinds[kind]) for i, (name, kind) in enumerate(fields)})
 
 
 BLOCKS = "block long, bucket int, words binary, contexts binary, counts binary, docs binary, learns binary, lengths binary, places binary, buckets binary"
 
 
-def count_blocks(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFrame:
+def count_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """Counts each block's pairs of context and word.
 
     docs: doc_id, text, and learn (whether the model may learn from the text). A block gives one row for each
     bucket (words, contexts, and counts in texts to learn from) and one with bucket -1 that describes its
     texts: for each word its pair's place, and for each pair its bucket.
     """
-    order = np.argsort(frequent)
-    known = frequent[order]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 24
@@ -90,20 +85,20 @@ def count_blocks(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFra
 
         def counted() -> pa.RecordBatch:
             ids, empty_id, learn, lengths, words, contexts = (np.concatenate(column) for column in zip(*held, strict=True))
-            key = words * np.uint64(CONTEXTS) ^ (words >> np.uint64(56)) ^ contexts
+            key = words * np.uint64(0x9E3779B97F4A7C15) + contexts
             _, first, place, total = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
             often = np.argsort(-total, kind="stable")  # frequent pairs get small numbers, which pack well
             number = np.empty(len(often), np.uint32)
             number[often] = np.arange(len(often), dtype=np.uint32)
             place, first = number[place.reshape(-1)], first[often]
             counts = np.bincount(place, weights=np.repeat(learn, lengths), minlength=len(first)).astype(np.uint32)
-            words, contexts = words[first], contexts[first].astype(np.uint8)
+            words, contexts = words[first], contexts[first]
             of = (words % np.uint64(buckets)).astype(np.uint32)
             rows = [(block, -1, None, None, None, _pack(ids), _pack(learn.astype(np.uint8) + 2 * empty_id.astype(np.uint8)), _pack(lengths), _pack(place), _pack(of))]
             for bucket in range(buckets):
                 own = np.flatnonzero(of == bucket)
                 if len(own):
-                    rows.append((block, bucket, _pack(words[own]), _pack(contexts[own]), _pack(counts[own]), *[None] * 5))
+                    rows.append((block, bucket, _pack_words(words[own]), _pack_words(contexts[own]), _pack(counts[own]), *[None] * 5))
             return _table(BLOCKS, rows).combine_chunks().to_batches()[0]
 
         size = 0
@@ -116,10 +111,7 @@ def count_blocks(docs: DataFrame, frequent: np.ndarray, buckets: int) -> DataFra
                 inner = np.ones(len(words), bool)
                 inner[ends] = False
                 words[inner], words[ends] = found.hashes, END
-                at = np.minimum(np.searchsorted(known, words), max(len(known) - 1, 0))
-                own = np.where(known[at] == words, order[at] + 1, CONTEXTS - 1) if len(known) else np.full(len(words), CONTEXTS - 1)
-                own[ends] = 0
-                contexts = np.concatenate([[0], own[:-1]]).astype(np.uint64)
+                contexts = np.append(END, words[:-1])
                 ids = part["doc_id"]
                 held.append((ids.fill_null(0).to_numpy(), np.asarray(ids.is_null()), np.asarray(part["learn"]).astype(bool), lengths, words, contexts))
                 size += len(words)
@@ -165,70 +157,112 @@ def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.ra
 
 
 class Bucket:
-    """All customers of the bucket's words, seated anew sweep by sweep.
+    """The tables of the bucket's words, seated anew sweep by sweep; at the start one for each pair and each word.
 
-    totals: for each sweep so far, tables in each context restaurant, then in the root; the first entry is
-    the start, with one table for each pair and each word.
+    A pair with one customer has one table for good, so of those only the number for each word is held.
+    singles, sizes: for each word its pairs with one customer and with more. counts: customers of the latter.
     """
 
-    def __init__(self, bucket: int, pairs: tuple[np.ndarray, np.ndarray, np.ndarray], types: int):
-        self.bucket, self.types = bucket, types
-        self.words, self.contexts, self.counts = pairs
-        new = np.ones(len(self.words), bool)
-        new[1:] = self.words[1:] != self.words[:-1]
-        self.first = np.flatnonzero(new)
-        self.word_of = np.cumsum(new) - 1
-        self.distinct = self.words[self.first]
-        self.tables = np.ones(len(self.words), np.int64)
-        self.root_tables = np.ones(len(self.first), np.int64)
-
-    def _by_word(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.first) if len(self.first) else values
-
-    def root(self, totals: np.ndarray) -> np.ndarray:
-        """Root probability of each distinct word."""
-        return (self._by_word(self.tables) - ROOT_DISCOUNT * self.root_tables) / (ROOT_STRENGTH + totals[:-1].sum()) + unseen(totals, self.types)
-
-    def sweep(self, number: int, totals: np.ndarray) -> None:
-        rng = np.random.default_rng([SEED, self.bucket, number])
-        opening = (STRENGTH + DISCOUNT * totals[self.contexts]) * self.root(totals)[self.word_of]
-        self.tables = seat(self.counts, opening, DISCOUNT, rng)
-        root_opening = np.full(len(self.first), (ROOT_STRENGTH + ROOT_DISCOUNT * totals[-1]) / (self.types + 1))
-        self.root_tables = seat(self._by_word(self.tables), root_opening, ROOT_DISCOUNT, rng)
+    def __init__(self, bucket: int, singles: np.ndarray, sizes: np.ndarray, counts: np.ndarray):
+        self.bucket, self.singles, self.counts = bucket, singles.astype(np.int64), counts.astype(np.int64)
+        self.word_of = np.repeat(np.arange(len(sizes)), sizes)
+        self.tables = np.ones(len(counts), np.int64)
+        self.root_tables = np.ones(len(sizes), np.int64)
+
+    def customers(self) -> np.ndarray:
+        """Each word's customers in the root: its tables in all contexts."""
+        return self.singles + np.bincount(self.word_of, self.tables, len(self.singles)).astype(np.int64)
 
     def sums(self) -> np.ndarray:
-        return np.append(np.bincount(self.contexts, weights=self.tables, minlength=CONTEXTS), self.root_tables.sum())
+        """Tables in all contexts, and in the root."""
+        return np.array([self.customers().sum(), self.root_tables.sum()], float)
+
+    def root(self, sums: np.ndarray, types: int) -> np.ndarray:
+        """Root probability of each word; sums: those of all buckets."""
+        return (self.customers() - ROOT_DISCOUNT * self.root_tables) / (ROOT_STRENGTH + sums[0]) + unseen(sums, types)
+
+    def sweep(self, number: int, totals: np.ndarray, sums: np.ndarray, types: int) -> None:
+        """totals: for each pair the tables in its context's restaurant."""
+        rng = np.random.default_rng([SEED, self.bucket, number])
+        opening = (STRENGTH + DISCOUNT * totals) * self.root(sums, types)[self.word_of]
+        self.tables = seat(self.counts, opening, DISCOUNT, rng)
+        root_opening = np.full(len(self.singles), (ROOT_STRENGTH + ROOT_DISCOUNT * sums[1]) / (types + 1))
+        self.root_tables = seat(self.customers(), root_opening, ROOT_DISCOUNT, rng)
 
 
-def unseen(totals: np.ndarray, types: int) -> float:
+def unseen(sums: np.ndarray, types: int) -> float:
     """Root probability of a word that no text to learn from has."""
-    return (ROOT_STRENGTH + ROOT_DISCOUNT * totals[-1]) / (ROOT_STRENGTH + totals[:-1].sum()) / (types + 1)
-
-
-def probabilities(model: Bucket, totals: list[np.ndarray], customers: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Averaged predictive probability of each word in its context, and the word's count. Replays all sweeps."""
-    if len(model.words):
-        at = np.minimum(np.searchsorted(model.distinct, words), len(model.distinct) - 1)
-        known = model.distinct[at] == words
-        counts = np.where(known, model._by_word(model.counts)[at], 0)
-        keys = model.word_of * CONTEXTS + model.contexts
-        pair = np.minimum(np.searchsorted(keys, at * CONTEXTS + contexts), len(keys) - 1)
-        paired = known & (keys[pair] == at * CONTEXTS + contexts)
-    else:
-        counts = np.zeros(len(words), np.int64)
+    return (ROOT_STRENGTH + ROOT_DISCOUNT * sums[1]) / (ROOT_STRENGTH + sums[0]) / (types + 1)
+
+
+def word_pairs(words: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What a Bucket holds of pairs sorted by word: singles, sizes and counts."""
+    _, word_of = np.unique(words, return_inverse=True)
+    n = int(word_of.max()) + 1 if len(words) else 0
+    return np.bincount(word_of[counts == 1], minlength=n), np.bincount(word_of[counts > 1], minlength=n), counts[counts > 1]
+
+
+def probabilities(pairs: tuple[np.ndarray, np.ndarray, np.ndarray], sweeps: list[tuple[Bucket, np.ndarray, np.ndarray]], types: int, customers: np.ndarray, words: np.ndarray, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Predictive probability of each word in its context, averaged over the sweeps, and the word's count.
+
+    pairs: words, contexts and counts learnt, sorted. sweeps: for each the bucket, the sums of all buckets, and
+    the tables in the restaurant of each asked context; customers: those in it.
+    """
+    learnt, before, counts = pairs
+    found, own = np.zeros(len(words), np.int64), np.zeros(len(words), bool)
+    if len(learnt):
+        distinct, first, word_of = np.unique(learnt, return_index=True, return_inverse=True)
+        places, place_of = np.unique(before, return_inverse=True)
+        at = np.minimum(np.searchsorted(distinct, words), len(distinct) - 1)
+        place = np.minimum(np.searchsorted(places, contexts), len(places) - 1)
+        known = distinct[at] == words
+        found = np.where(known, np.add.reduceat(counts, first)[at], 0)
+        keys, key = word_of * len(places) + place_of, at * len(places) + place
+        pair = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+        own = known & (places[place] == contexts) & (keys[pair] == key)
     out = np.zeros(len(words))
-    for number in range(1, len(totals)):
-        model.sweep(number, totals[number - 1])
-        if number < len(totals) - AVERAGED:
-            continue
-        now = totals[number]
-        root = np.full(len(words), unseen(now, model.types))
-        own = np.zeros(len(words))
-        if len(model.words):
-            root = np.where(known, model.root(now)[at], root)
-            own = np.where(paired, model.counts[pair] - DISCOUNT * model.tables[pair], 0)
-        out += (own + (STRENGTH + DISCOUNT * now[contexts]) * root) / (STRENGTH + customers[contexts])
-    return out / min(AVERAGED, len(totals) - 1), counts
+    for model, sums, totals in sweeps:
+        root, seated = np.full(len(words), unseen(sums, types)), np.zeros(len(words))
+        if len(learnt):
+            root = np.where(known, model.root(sums, types)[at], root)
+            tables = np.ones(len(learnt))
+            tables[counts > 1] = model.tables
+            seated = np.where(own, counts[pair] - DISCOUNT * tables[pair], 0)
+        out += (seated + (STRENGTH + DISCOUNT * totals) * root) / (STRENGTH + customers)
+    return out / len(sweeps), found
+
+
+#: Arrays on their way between buckets and the parts of the context table. Rows of a bucket alone have a part below
+#: 0, those of a part alone a bucket below 0: -1 for what stays, -2 - n for what sweep n left.
+PARCELS = "bucket int, part int, data array<binary>"
+
+
+def by_part(contexts: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
+    """Each part of the context table that has any of the contexts, and their places."""
+    of = (contexts % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(of, kind="stable")
+    edges = np.searchsorted(of[order], np.arange(parts + 1))
+    return [(part, order[a:b]) for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
+
+
+def _small(values: np.ndarray) -> bytes:
+    return _pack(values.astype(np.uint32))
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return _unpack(data, np.uint32).astype(np.int64)
+
+
+def _parcels(table: pa.Table) -> dict[tuple[int, int], list[bytes]]:
+    return {(r["bucket"], r["part"]): r["data"] for r in table.to_pylist()}
+
+
+def _received(parcels: dict[tuple[int, int], list[bytes]], bucket: int, contexts: np.ndarray, parts: int, column: int = 0) -> np.ndarray:
+    """What the parts sent back for the bucket's contexts, in the contexts' order."""
+    out = np.zeros(len(contexts), np.int64)
+    for part, places in by_part(contexts, parts):
+        out[places] = _numbers(parcels[bucket, part][column])
+    return out
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -241,56 +275,132 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learn from, all words are equally unlikely. Rows that repeat are scored and learnt from each.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    frequent = frequent_words(docs.where("learn"))
-    buckets = max(48, docs.rdd.getNumPartitions() // 2)
-    blocks = saved(count_blocks(docs, frequent, buckets))
+    buckets = max(96, docs.rdd.getNumPartitions())
+    blocks = saved(count_blocks(docs, buckets))
     counted = blocks.where("bucket >= 0").select("block", "bucket", "words", "contexts", "counts")
 
     def columns(table: pa.Table) -> list[list[np.ndarray]]:
-        return [[_unpack(x, kind) for x in table[name].to_pylist()] for name, kind in (("words", np.uint64), ("contexts", np.uint8), ("counts", np.uint32))]
+        return [[unpack(x) for x in table[name].to_pylist()] for name, unpack in (("words", _unpack_words), ("contexts", _unpack_words), ("counts", _numbers))]
 
-    merged_schema = "bucket int, words binary, contexts binary, counts binary, customers array<double>, types double"
+    def seated(model: Bucket, number: int, contexts: np.ndarray, at: np.ndarray) -> list[tuple]:
+        """The tables that a sweep left, for the bucket itself and for the parts."""
+        tables = np.bincount(at, model.tables, len(contexts))
+        own = (model.bucket, -2 - number, [_small(model.tables), _small(model.root_tables), model.sums().tobytes()])
+        return [own, *((model.bucket, part, [_pack(contexts[places]), _small(tables[places])]) for part, places in by_part(contexts, buckets))]
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        w, u, c = merge_counts(*columns(table))
-        return _table(merged_schema, [(key[0].as_py(), _pack(w), _pack(u), _pack(c.astype(np.uint32)), np.bincount(u, weights=c, minlength=CONTEXTS), float(len(np.unique(w))))])
-
-    merged = saved(counted.groupBy("bucket").applyInArrow(merge, merged_schema))
+        """One row of the bucket's pairs with several customers, and for each part all contexts with their customers and single tables."""
+        bucket = key[0].as_py()
+        words, contexts, counts = columns(table)
+        w, u, c = merge_counts(words, contexts, counts)
+        every = np.unique(np.concatenate(contexts))
+        at = np.searchsorted(every, u)
+        customers, singles = np.bincount(at, c, len(every)), np.bincount(at[c == 1], minlength=len(every))
+        own = (bucket, -1, [*map(_small, word_pairs(w, c)), _pack_words(u[c > 1]), np.array([c.sum(), len(np.unique(w))], float).tobytes()])
+        return _table(PARCELS, [own, *((bucket, part, [_pack(every[places]), _small(customers[places]), _small(singles[places])]) for part, places in by_part(every, buckets))])
 
-    def summed(table: DataFrame, column: str, size: int) -> np.ndarray:
-        out = np.zeros(size)
-        for r in table.select(F.posexplode(column)).groupBy("pos").agg(F.sum("col").alias("total")).collect():
-            out[r.pos] = r.total
-        return out
+    merged = saved(counted.groupBy("bucket").applyInArrow(merge, PARCELS))
+    pairs, asked = merged.where("part = -1"), merged.where("part >= 0")
 
-    customers = summed(merged, "customers", CONTEXTS)
-    types = int(merged.agg(F.coalesce(F.sum("types"), F.lit(0.0))).first()[0])
-    tokens = int(customers.sum())
+    def collected(table: DataFrame) -> np.ndarray:
+        """The sum of the two numbers that end each bucket's row."""
 
-    def swept(totals: list[np.ndarray]) -> DataFrame:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(2)
             for batch in batches:
-                for bucket, *data in zip(*(batch[name].to_pylist() for name in ("bucket", "words", "contexts", "counts")), strict=True):
-                    model = Bucket(bucket, tuple(_unpack(x, kind) for x, kind in zip(data, (np.uint64, np.uint8, np.uint32), strict=True)), types)
-                    model.counts = model.counts.astype(np.int64)
-                    for number, before in enumerate(totals, 1):
-                        model.sweep(number, before)
-                    yield from _table("tables array<double>", [(model.sums(),)]).to_batches()
-
-        return merged.select("bucket", "words", "contexts", "counts").mapInArrow(run, "tables array<double>")
-
-    totals = [summed(swept([]), "tables", CONTEXTS + 1)]
-    for _ in range(SWEEPS):
-        totals.append(summed(swept(totals), "tables", CONTEXTS + 1))
+                for data in batch["data"].to_pylist():
+                    total += np.frombuffer(data[-1])
+            yield pa.RecordBatch.from_arrays([pa.array(total[:1]), pa.array(total[1:])], names=["a", "b"])
+
+        return np.array(table.select("data").mapInArrow(add, "a double, b double").agg(F.coalesce(F.sum("a"), F.lit(0.0)), F.coalesce(F.sum("b"), F.lit(0.0))).first())
+
+    tokens, types = map(int, collected(pairs))
+
+    def gather(key: tuple, table: pa.Table) -> pa.Table:
+        """A part of the context table: contexts, customers, single tables."""
+        contexts, customers, singles = (np.concatenate([unpack(data[i]) for data in table["data"].to_pylist()]) for i, unpack in enumerate((lambda x: _unpack(x, np.uint64), _numbers, _numbers)))
+        every, at = np.unique(contexts, return_inverse=True)
+        return _table(PARCELS, [(-1, key[0].as_py(), [_pack(every), *(_pack(np.bincount(at, x, len(every)).astype(np.int64)) for x in (customers, singles))])])
+
+    restaurants = saved(asked.groupBy("part").applyInArrow(gather, PARCELS))
+
+    def totals_of(number: int):
+        def run(part: pa.Table, sent: pa.Table) -> pa.Table:
+            """Adds up a part's tables; answers each bucket, and keeps all."""
+            contexts, _, totals = part["data"].to_pylist()[0]
+            contexts, totals = _unpack(contexts, np.uint64), _unpack(totals, np.int64).copy()
+            asked_for = []
+            for (bucket, key), data in _parcels(sent).items():
+                at = np.searchsorted(contexts, _unpack(data[0], np.uint64))
+                totals[at] += _numbers(data[1])
+                asked_for.append((bucket, key, at))
+            return _table(PARCELS, [(-2 - number, part["part"][0].as_py(), [_pack(totals)]), *((bucket, key, [_small(totals[at])]) for bucket, key, at in asked_for)])
+
+        return run
+
+    def model_of(own: list[bytes], bucket: int, left: list[bytes] | None) -> Bucket:
+        model = Bucket(bucket, *map(_numbers, own[:3]))
+        if left:
+            model.tables, model.root_tables = map(_numbers, left[:2])
+        return model
+
+    def swept(number: int, sums: np.ndarray | None):
+        def run(own: pa.Table, sent: pa.Table) -> pa.Table:
+            parcels = _parcels(own)
+            bucket = own["bucket"][0].as_py()
+            data = parcels[bucket, -1]
+            model = model_of(data, bucket, parcels[bucket, -1 - number] if number else None)
+            contexts, at = np.unique(_unpack_words(data[3]), return_inverse=True)
+            if number:
+                model.sweep(number, _received(_parcels(sent), bucket, contexts, buckets)[at], sums, types)
+            return _table(PARCELS, seated(model, number, contexts, at))
+
+        return run
+
+    left, sent, sums, kept, totals = pairs.limit(0), pairs.limit(0), [], [], []
+    for number in range(SWEEPS + 1):
+        run = swept(number, sums[-1] if sums else None)
+        out = saved(pairs.union(left).groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(run, PARCELS))
+        left = out.where("part < 0")
+        sums.append(collected(left))
+        answered = saved(restaurants.groupBy("part").cogroup(out.where("part >= 0").groupBy("part")).applyInArrow(totals_of(number), PARCELS))
+        sent = answered.where("bucket >= 0")
+        if number > SWEEPS - AVERAGED:
+            kept.append(left)
+            totals.append(answered.where("bucket < 0"))
+    last = range(SWEEPS - AVERAGED + 1, SWEEPS + 1)
+
+    def look_up(part: pa.Table, sent: pa.Table) -> pa.Table:
+        """For all contexts of each bucket the customers, and the tables after each of the last sweeps."""
+        parcels, key = _parcels(part), part["part"][0].as_py()
+        contexts, customers, _ = parcels[-1, key]
+        contexts, columns = _unpack(contexts, np.uint64), [_unpack(x, np.int64) for x in (customers, *(parcels[-2 - n, key][0] for n in last))]
+        rows = []
+        for (bucket, _), data in _parcels(sent).items():
+            at = np.searchsorted(contexts, _unpack(data[0], np.uint64))
+            rows.append((bucket, key, [_small(column[at]) for column in columns]))
+        return _table(PARCELS, rows)
+
+    everything = restaurants
+    for table in totals:
+        everything = everything.union(table)
+    known = everything.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(look_up, PARCELS).union(pairs)
+    for table in kept:
+        known = known.union(table)
 
     answer_schema = "block long, bucket int, chances binary, known binary"
 
-    def answer(key: tuple, table: pa.Table) -> pa.Table:
+    def answer(table: pa.Table, known: pa.Table) -> pa.Table:
+        bucket, parcels = table["bucket"][0].as_py(), _parcels(known)
         words, contexts, counts = columns(table)
-        model = Bucket(key[0].as_py(), merge_counts(words, contexts, counts), types)
-        chances, found = probabilities(model, totals, customers, np.concatenate(words), np.concatenate(contexts).astype(np.int64))
         edges = np.cumsum([0, *map(len, words)])
-        return _table(answer_schema, [(block, key[0].as_py(), _pack(chances[a:b].astype(np.float32)), _pack(found[a:b].astype(np.uint32))) for block, a, b in zip(table["block"].to_pylist(), edges, edges[1:], strict=False)])
+        learnt = merge_counts(words, contexts, counts)
+        words, contexts = np.concatenate(words), np.concatenate(contexts)
+        every, at = np.unique(contexts, return_inverse=True)
+        customers, *tables = (_received(parcels, bucket, every, buckets, i)[at] for i in range(AVERAGED + 1))
+        sweeps = [(model_of(parcels[bucket, -1], bucket, parcels[bucket, -2 - n]), sums[n], total) for n, total in zip(last, tables, strict=True)]
+        chances, found = probabilities(learnt, sweeps, types, customers, words, contexts)
+        return _table(answer_schema, [(block, bucket, _pack(chances[a:b].astype(np.float32)), _small(found[a:b])) for block, a, b in zip(table["block"].to_pylist(), edges, edges[1:], strict=False)])
 
     result_schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, learn boolean"
 
@@ -309,7 +419,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
         return pa.table(found, names=[part.split()[0] for part in result_schema.split(", ")])
 
     texts = blocks.where("bucket = -1").select("block", "docs", "learns", "lengths", "places", "buckets")
-    answers = counted.groupBy("bucket").applyInArrow(answer, answer_schema)
+    answers = counted.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(answer, answer_schema)
     return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, result_schema)
 
 

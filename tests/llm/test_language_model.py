@@ -31,20 +31,40 @@ def test_counts_and_base_scores(spark):
 def test_probabilities_sum_to_one():
     rng = np.random.default_rng(0)
     words = np.repeat(np.arange(1, 41, dtype=np.uint64), 2)
-    contexts = np.tile(np.array([0, 255], np.uint8), 40)
-    pairs = (words, contexts, rng.integers(1, 300, 80))
-    customers = np.bincount(contexts, weights=pairs[2], minlength=lm.CONTEXTS)
-    model = lm.Bucket(0, pairs, 40)
-    totals = [model.sums()]
+    contexts = np.tile(np.array([0, 255], np.uint64), 40)
+    counts = rng.integers(1, 300, 80)
+    counts[::7] = 1
+    model = lm.Bucket(0, *lm.word_pairs(words, counts))
+
+    def tables(context: int) -> int:
+        every = np.ones(80, np.int64)
+        every[counts > 1] = model.tables
+        return every[contexts == context].sum()
+
     for number in range(1, lm.SWEEPS + 1):
-        model.sweep(number, totals[-1])
-        totals.append(model.sums())
+        totals = np.where(contexts == 0, tables(0), tables(255))[counts > 1]
+        model.sweep(number, totals, model.sums(), 40)
     for context in (0, 7, 255):
         asked = np.arange(1, 42, dtype=np.uint64)  # all known words and an unknown one
-        chances, _ = lm.probabilities(lm.Bucket(0, pairs, 40), totals, customers, asked, np.full(41, context))
+        customers = np.full(41, counts[contexts == context].sum())
+        sweeps = [(model, model.sums(), np.full(41, tables(context)))]
+        chances, _ = lm.probabilities((words, contexts, counts), sweeps, 40, customers, asked, np.full(41, context, np.uint64))
         assert chances.sum() == pytest.approx(1, abs=1e-9)
 
 
+def test_rare_words_are_contexts_too(spark):
+    """Each of 600 equally frequent words is always followed by the same word, which the model learns for all of them."""
+    # Texts made up for the test.
+    rows = [(i, f"a{i % 600} b{i % 600}", True) for i in range(6000)]
+    asked = [(10_000 + i, f"a{i} b{(i + shift) % 600}", False) for i in range(600) for shift in (0, 1)]
+    out = lm.score_texts(spark.createDataFrame(rows + asked, "doc_id long, text string, learn boolean")).where("not learn").collect()
+    scores: dict[int, list[float]] = {}
+    for r in out:
+        scores.setdefault(r.doc_id, []).append(r.score)
+    assert len(scores) == 600
+    assert all(max(pair) - min(pair) > 1 for pair in scores.values())
+
+
 def test_better_than_the_base(spark, data_root):
     scores = lm.document_scores(spark, os.path.join(data_root, "sf0.01"))
     held_out = lm.perplexity(scores).where("held_out").first()
