@@ -14,8 +14,11 @@ threshold. Texts with equal sets are one node from the start, however many there
 4. A pass without a new link is followed by one that tries all neighbours that lie in different groups, not
    only the closest. Passes end when that one finds nothing either. Groups are connected components, by
    alternating star steps.
+5. In regions with more sets than a set has neighbours, links may still lie farther apart. An exact search
+   over all sets of such regions finds every link left between groups: two sets that are similar enough share
+   one of their rarest shingles.
 
-Nothing is collected: candidates, links and groups stay in tables.
+Candidates, links and groups stay in tables; only counts of shingles, in a fixed number of shares, are collected.
 """
 
 from __future__ import annotations
@@ -40,6 +43,10 @@ ORDERS, VALUES, MEET = 24, 6, 5
 NEIGHBOURS, CLOSEST_FIRST, CLOSEST_LATER = 24, 1, 4
 #: The signature's estimate may fall so far below the threshold: three standard errors and more.
 SLACK = 0.12
+#: Shares of the shingles, by hash, whose counts say how rare a shingle is.
+SHARES = 1 << 18
+#: Holders of one shingle that a task compares with others.
+HOLDERS = 2048
 
 _rng = np.random.default_rng(5)
 _FACTORS = _rng.integers(1, 1 << 31, ORDERS * VALUES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -159,6 +166,59 @@ def neighbours(members: DataFrame, least: float, closest: int) -> DataFrame:
     return placed.mapInArrow(run, "a long, b long").distinct()
 
 
+def rarest(sets: DataFrame, similarity: int) -> DataFrame:
+    """The rarest shingles of each set, so many that similar sets must have one in common.
+
+    sets: set_key, shingles and group; these come back with one shingle a row, size (all shingles of the set),
+    left (those that are no rarer than this one, with it) and short. Of two similar sets the smaller has a common
+    shingle among the short ones. Any one order of the shingles is exact; rare ones first gives few candidates.
+    """
+    counted = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.pmod("shingle", F.lit(SHARES)).alias("share")).agg(F.count("*").alias("n")).toArrow()
+    counts = np.zeros(SHARES, np.int64)
+    counts[counted["share"].to_numpy()] = counted["n"].to_numpy()
+    common = sets.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for key, group, shingles in zip(batch["set_key"], batch["group"], batch["shingles"], strict=True):
+                values = shingles.values.to_numpy()
+                n = len(values)
+                first = n + similarity * n // -100 + 1
+                short = n + 2 * similarity * n // -(100 + similarity) + 1
+                chosen = values[np.lexsort((values, common.value[values % SHARES]))[:first]]
+                place = np.arange(first)
+                rows.append([np.full(first, key.as_py()), np.full(first, group.as_py()), chosen, np.full(first, n), n - place, place < short])
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows, strict=True)], names=["set_key", "group", "shingle", "size", "left", "short"])
+
+    return sets.select("set_key", "group", "shingles").mapInArrow(run, "set_key long, group long, shingle long, size long, left long, short boolean")
+
+
+def pairs_between_groups(sets: DataFrame, similarity: int) -> DataFrame:
+    """Pairs of sets in different groups, among them all that reach the similarity.
+
+    Of each shingle's holders, those in its largest group are compared only with the others. The others are
+    repeated for each run of HOLDERS holders, so a common shingle is spread over tasks.
+    """
+    held = saved(rarest(sets, similarity))
+    by_group = held.groupBy("shingle", "group").agg(F.count("*").alias("n"), F.max("short").alias("short"))
+    shared = by_group.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("most"), F.sum("n").alias("n"), F.count("*").alias("groups"), F.max("short").alias("any_short"))
+    shared = shared.where("groups > 1 and any_short").select("shingle", F.col("most.group").alias("largest"), F.ceil(F.col("n") / HOLDERS).alias("runs"))
+    held = saved(held.join(shared, "shingle").withColumn("other", F.expr("group != largest")))
+    repeated = held.where("other").withColumn("run", F.explode(F.expr("sequence(0L, runs - 1)")))
+    dealt = held.withColumn("run", F.expr("pmod(xxhash64(set_key), runs)"))
+
+    def meet(small: DataFrame, large: DataFrame) -> DataFrame:
+        one = small.where("short").select("shingle", "run", *(F.col(c).alias(f"a_{c}") for c in ("set_key", "group", "size", "left")))
+        other = large.select("shingle", "run", *(F.col(c).alias(f"b_{c}") for c in ("set_key", "group", "size", "left")))
+        possible = f"a_group != b_group and a_size <= b_size and 100 * a_size >= {similarity} * b_size"
+        enough = f"{100 + similarity} * least(a_left, b_left) >= {similarity} * (a_size + b_size)"
+        return one.join(other, ["shingle", "run"]).where(possible).where(enough).select(F.least("a_set_key", "b_set_key").alias("a"), F.greatest("a_set_key", "b_set_key").alias("b"))
+
+    return meet(repeated, dealt).union(meet(dealt.where("not other"), repeated)).distinct()
+
+
 def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose full sets reach the similarity."""
     one = sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("a_set"))
@@ -207,7 +267,7 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     # One row for each distinct set and order, narrow, to find the regions with company.
     distinct = usable.join(first.withColumnRenamed("first_id", "doc_id"), ["set_key", "doc_id"]).dropDuplicates(["set_key"])
     places = distinct.select("set_key", F.posexplode("regions").alias("place", "region"))
-    company = places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1").select("region")
+    company = places.groupBy("region").agg(F.count("*").alias("n")).where("n > 1")
     met = saved(places.join(company, "region"))
     ids = saved(met.select("set_key").distinct().join(first, "set_key"))
 
@@ -238,6 +298,13 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
         else:
             break
 
+    crowded = met.where(F.col("n") > NEIGHBOURS + 1).select("set_key").distinct()
+    grouped = sets.join(crowded, "set_key").join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").withColumn("group", F.coalesce("root", "set_key"))
+    untried = pairs_between_groups(saved(grouped.select("set_key", "group", "shingles")), similarity).join(tried, ["a", "b"], "left_anti")
+    new = saved(confirm(untried, sets, similarity))
+    if not new.isEmpty():
+        groups = components(links.union(new))
+
     of_set = first.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     smallest = of_set.groupBy("root").agg(F.min("first_id").alias("component_id"))
     of_set = of_set.join(smallest, "root").select("set_key", "component_id")

@@ -66,6 +66,22 @@ def test_crowded_regions(spark, monkeypatch):
     assert out == plain_groups(rows, 85)
 
 
+def test_links_far_apart_in_a_crowded_region(spark, monkeypatch):
+    """Pages of one template are almost similar enough; each page and its only partner are."""
+    monkeypatch.setattr(near, "NEIGHBOURS", 1)
+    # Pages made up for the test.
+    rows = []
+    for page in range(400):
+        words = [f"t{i}" for i in range(200)]
+        for slot in range(5):
+            words[20 + 40 * slot] = f"pair{page // 2}-{slot}" if slot < 2 else f"page{page}-{slot}"
+        rows.append((page, " ".join(words)))
+    random.Random(1).shuffle(rows)
+    out = {r.doc_id: (r.n_shingles, r.component_id) for r in near.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()}
+    assert out == plain_groups(rows, 85)
+    assert len({component for _, component in out.values()}) == 200
+
+
 def test_repeated_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "d e f"), (2, "a b c"), (None, "a b c"), (None, None)], "doc_id long, text string")
     out = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near.group_near_duplicates(docs).collect())
