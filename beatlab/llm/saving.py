@@ -5,21 +5,25 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def saved(table: DataFrame) -> DataFrame:
-    """The table written to the shared checkpoint folder and read back, so later steps start from the files.
+def new_path(spark: SparkSession) -> str:
+    """An unused path in the shared checkpoint folder.
 
     The folder is the session's (spark.checkpoint.dir). A session within one process may have none; it
     then gets a temporary one. On a cluster a missing folder is an error.
     """
-    spark = table.sparkSession
     context = spark.sparkContext
     if not context.getCheckpointDir():
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="checkpoint-"))
-    path = f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+    return f"{context.getCheckpointDir()}/{uuid.uuid4().hex}"
+
+
+def saved(table: DataFrame) -> DataFrame:
+    """The table written to the shared checkpoint folder and read back, so later steps start from the files."""
+    path = new_path(table.sparkSession)
     table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)

@@ -289,8 +289,8 @@ def align_tokenizers(
 ) -> DataFrame:
     """Aligns the tokens of both sides in every ``text`` and counts their links over all documents.
 
-    ``docs`` has a column ``text``; its other columns are passed on, but must not have the names of
-    those added. Added: ``n_a``, ``n_b``, ``n_groups``, ``n_links`` (tokens of both sides, groups,
+    ``docs`` has a column ``text``; its other columns are passed on, but those with the name of an added
+    one are replaced. Added: ``n_a``, ``n_b``, ``n_groups``, ``n_links`` (tokens of both sides, groups,
     links), ``groups`` (``a1,a2|b1;a3|b2``: ids of A, then B, of each group), ``n_best`` (links whose
     corpus-wide count is the highest of their B token, ties included) and ``count_sum`` (corpus-wide
     counts, added over the links). ``derived`` columns, computed from these, replace ``groups``, so that
@@ -300,6 +300,9 @@ def align_tokenizers(
     B takes for a space), have no tokens: zeros and empty ``groups``. Repeated rows count each time. An
     empty table gives an empty one. A very long text is aligned whole.
     """
+    added = {"n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", *(derived or ["groups"])}
+    kept = [c for c in docs.columns if c.lower() not in added | {"text"}]
+    docs = docs.select("text", *[F.col(f"`{c}`").alias(f"kept_{i}") for i, c in enumerate(kept)])
     blocks = _aligned_blocks(docs, a_tokenizer, b_model, block_links)
     if derived is not None:
         blocks = blocks.withColumns({name: F.when(F.col("place").isNotNull(), column) for name, column in derived.items()}).drop("groups")
@@ -307,10 +310,10 @@ def align_tokenizers(
     runs = blocks.where("radix is not null").select("radix", "block", "pairs", "counts")
     totals = _totals(runs, runs.select("block").distinct().count(), fan_in)
     rows = blocks.drop("pairs", "counts")
-    kept = T.StructType([f for f in rows.schema if f.name not in ("block", "place", "radix", "documents", "times", "lengths")])
-    return rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
-        _sum_block, T.StructType([*kept, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
-    )
+    fields = [f for f in rows.schema if f.name not in ("block", "place", "radix", "documents", "times", "lengths")]
+    schema = T.StructType([*fields, T.StructField("n_best", T.LongType()), T.StructField("count_sum", T.LongType())])
+    summed = rows.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(_sum_block, schema)
+    return summed.withColumnsRenamed({f"kept_{i}": c for i, c in enumerate(kept)})
 
 
 def document_alignments(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -89,7 +89,7 @@ def test_texts_align_as_by_pairs(files, by_pairs):
 
 @pytest.mark.parametrize("fan_in, block_links", [(256, 1 << 21), (2, 500)])
 def test_counts_equal_those_over_all_pairs(spark, files, by_pairs, fan_in, block_links):
-    docs = spark.createDataFrame([(i if i != 3 else None, t, "kept") for i, t in enumerate(TEXTS)], "doc_id long, text string, extra string")
+    docs = spark.createDataFrame([(i if i != 3 else None, t, "kept", 1.5) for i, t in enumerate(TEXTS)], "doc_id long, text string, block string, n_a double")
     rows = ta.align_tokenizers(docs.repartition(5), *files, fan_in=fan_in, block_links=block_links).collect()
     expected = {i if i != 3 else None: by_pairs(t) for i, t in enumerate(TEXTS)}
     counts = Counter(pair for _, links in expected.values() for pair in links)
@@ -99,7 +99,7 @@ def test_counts_equal_those_over_all_pairs(spark, files, by_pairs, fan_in, block
     assert len(rows) == len(TEXTS)
     for r in rows:
         groups, links = expected[r.doc_id]
-        assert r.groups == groups and r.n_links == len(links) and r.extra == "kept"
+        assert r.groups == groups and r.n_links == len(links) and r.block == "kept" and isinstance(r.n_a, int)
         assert r.count_sum == sum(counts[pair] for pair in links)
         assert r.n_best == sum(counts[pair] == highest[pair[1]] for pair in links)
 
