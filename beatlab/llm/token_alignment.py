@@ -46,6 +46,9 @@ RADIXES = 32
 #: Runs that one merge takes.
 FAN_IN = 256
 
+#: Bytes of text aligned at a time; a longer text is taken alone.
+_BYTES = 1 << 20
+
 #: The split pattern of the byte-level BPE vocabulary.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Cuts a text before each single space between words. No token of either side spans such a place.
@@ -60,34 +63,39 @@ def _unpack(data: bytes, dtype: str) -> np.ndarray:
     return np.frombuffer(zstandard.decompress(data), dtype)
 
 
-def align_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def align_ends(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Linked tokens of two cuts of the same bytes, from the byte offsets where their tokens end.
 
-    Returns the A index and the B index of each link, and whether a group ends with it. Between two
-    neighbouring ends of either side lies exactly one link.
+    Returns the A index and the B index of each link, whether a group ends with it, and the byte offset of
+    its end. Between two neighbouring ends of either side lies exactly one link.
     """
-    ends = np.union1d(a_ends, b_ends)
-    a, b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-    return a, b, (a_ends[a] == ends) & (b_ends[b] == ends)
+    ends = np.sort(np.concatenate([a_ends, b_ends]), kind="stable")
+    both = np.append(ends[1:] == ends[:-1], False)
+    ends, last = ends[~both], both[np.flatnonzero(~both) - 1]
+    return np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends), last, ends
 
 
-class Aligner(dict):
-    """Alignment of text parts, each beginning with its space: number of A tokens, B tokens, groups,
-    the groups as text, and the links as unsigned 64-bit numbers, B id above A id. None where the two
-    sides do not give back the part's bytes. Short parts are kept, up to a bound."""
+class Aligner:
+    """Aligns texts part by part; a part begins with its space. What a part gives is kept for the next time
+    it comes, up to a bound: its A and B tokens (as one number, see ``_COUNTS``), its groups as text, and its
+    links as unsigned 64-bit numbers, B id above A id."""
 
-    KEPT, LONGEST = 200_000, 48
+    KEPT, LONGEST = 300_000, 48
+    #: Characters of new parts that are encoded in one go.
+    CHUNK = 1 << 16
+    _COUNTS = 1 << 40
 
     def __init__(self, a_tokenizer: str, b_model: bytes):
         import sentencepiece
         import tiktoken
 
-        super().__init__()
         spec, back = json.loads(a_tokenizer), _byte_of_character()
         special = {t["content"] for t in spec["added_tokens"]}
         ranks = {bytes(back[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
         self.a_bpe = tiktoken.Encoding("file", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-        self.a_bytes = {i: token for token, i in ranks.items()}
+        self.a_bytes = [b""] * (max(ranks.values()) + 1)
+        for token, i in ranks.items():
+            self.a_bytes[i] = token
         self.b_model = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         pieces = [self.b_model.id_to_piece(i) for i in range(len(self.b_model))]
         self.b_bytes = [
@@ -95,35 +103,73 @@ class Aligner(dict):
         ]
         # A piece with a space after another character could span two parts; texts are then taken whole.
         self.whole = any("▁" in p.lstrip("▁") for p in pieces)
-
-    def __missing__(self, part: str):
-        a_ids, b_ids = self.a_bpe.encode_ordinary(part), self.b_model.encode(part[1:])
-        a_tokens, b_tokens = [self.a_bytes[i] for i in a_ids], [self.b_bytes[i] for i in b_ids]
-        found = None
-        if b"".join(a_tokens) == b"".join(b_tokens) == part.encode():
-            a, b, last = align_ends(np.cumsum([len(t) for t in a_tokens]), np.cumsum([len(t) for t in b_tokens]))
-            stops = np.flatnonzero(last)
-            groups, a_from, b_from = [], 0, 0
-            for a_to, b_to in zip((a[stops] + 1).tolist(), (b[stops] + 1).tolist(), strict=True):
-                groups.append(f"{','.join(map(str, a_ids[a_from:a_to]))}|{','.join(map(str, b_ids[b_from:b_to]))}")
-                a_from, b_from = a_to, b_to
-            links = (np.array(b_ids, np.uint64)[b] << np.uint64(32)) | np.array(a_ids, np.uint64)[a]
-            found = len(a_ids), len(b_ids), len(stops), ";".join(groups), links.tobytes()
-        if len(part) <= self.LONGEST:
-            if len(self) >= self.KEPT:
-                self.clear()
-            self[part] = found
+        self.a_lengths, self.b_lengths = (np.array([len(t) for t in side]) for side in (self.a_bytes, self.b_bytes))
+        # An id as text with what follows it: within its group, and at the end of its side of the group.
+        n_a, n_b = range(len(self.a_bytes)), range(len(self.b_bytes))
+        self.written = np.array([*(f"{i}," for i in n_a), *(f"{i}|" for i in n_a), *(f"{i}," for i in n_b), *(f"{i};" for i in n_b)], object)
+        self.known: dict[str, tuple[int, str, bytes] | None] = {}
+
+    def _learn(self, parts: list[str]) -> dict[str, tuple[int, str, bytes] | None]:
+        """Alignments of the parts, encoded as one text; None for a part whose bytes a side does not give back."""
+        text = "".join(parts)
+        a_ids, b_ids = np.array(self.a_bpe.encode_ordinary(text)), np.array(self.b_model.encode(text[1:]))
+        data = text.encode()
+        if not b"".join(map(self.a_bytes.__getitem__, a_ids)) == b"".join(map(self.b_bytes.__getitem__, b_ids)) == data:
+            if len(parts) == 1:
+                return {text: None}
+            half = len(parts) // 2
+            return self._learn(parts[:half]) | self._learn(parts[half:])
+        part_ends = np.cumsum([len(p) if p.isascii() else len(p.encode()) for p in parts])
+        a_ends, b_ends = np.cumsum(self.a_lengths[a_ids]), np.cumsum(self.b_lengths[b_ids])
+        a, b, last, ends = align_ends(a_ends, b_ends)
+        links = (b_ids[b].astype(np.uint64) << np.uint64(32)) | a_ids[a].astype(np.uint64)
+        # All tokens by group, side A first, each written with what follows it.
+        stops_a, stops_b = a[last], b[last]
+        ends_a, ends_b = np.zeros(len(a_ids), np.int64), np.zeros(len(b_ids), np.int64)
+        ends_a[stops_a] = ends_b[stops_b] = 1
+        group = np.concatenate([2 * (np.cumsum(ends_a) - ends_a), 2 * (np.cumsum(ends_b) - ends_b) + 1])
+        n_a, n_b = len(self.a_bytes), len(self.b_bytes)
+        written = self.written[np.concatenate([a_ids + n_a * ends_a, 2 * n_a + b_ids + n_b * ends_b])[np.argsort(group, kind="stable")]].tolist()
+        to_a, to_b = np.searchsorted(a_ends, part_ends) + 1, np.searchsorted(b_ends, part_ends) + 1
+        to_link = np.searchsorted(ends, part_ends) + 1
+        found, data, from_a, from_b, from_link = {}, links.tobytes(), 0, 0, 0
+        for part, end_a, end_b, end_link in zip(parts, to_a.tolist(), to_b.tolist(), to_link.tolist(), strict=True):
+            counts = (end_a - from_a) * self._COUNTS + end_b - from_b
+            found[part] = counts, "".join(written[from_a + from_b : end_a + end_b]), data[8 * from_link : 8 * end_link]
+            from_a, from_b, from_link = end_a, end_b, end_link
         return found
 
-    def align(self, text: str | None):
-        """Number of A tokens, B tokens and groups, the groups as text, and the links of a whole text."""
-        if text:
-            parts = [" " + text] if self.whole else _PARTS.findall(" " + text)
-            found = [self[part] for part in parts]
-            if None not in found:
-                n_a, n_b, n_groups, groups, links = zip(*found, strict=True)
-                return sum(n_a), sum(n_b), sum(n_groups), ";".join(groups), np.frombuffer(b"".join(links), np.uint64)
-        return 0, 0, 0, "", np.empty(0, np.uint64)
+    def align(self, texts: list[str | None]) -> list[tuple[int, int, int, str, np.ndarray]]:
+        """Number of A tokens, B tokens and groups, the groups as text, and the links of each whole text."""
+        cut = [([" " + t] if self.whole else _PARTS.findall(" " + t)) if t else [] for t in texts]
+        if len(self.known) > self.KEPT:
+            self.known = {}
+        # A part with white space at its end closes its text; each is encoded alone, as a space follows in no other.
+        new, chunk, size = dict.fromkeys(p for parts in cut for p in parts if p not in self.known), [], 0
+        long = {}
+        for part in new:
+            into = self.known if len(part) <= self.LONGEST else long
+            if part[-1].isspace() or len(part) > self.LONGEST:
+                into.update(self._learn([part]))
+                continue
+            chunk.append(part)
+            size += len(part)
+            if size >= self.CHUNK:
+                self.known.update(self._learn(chunk))
+                chunk, size = [], 0
+        if chunk:
+            self.known.update(self._learn(chunk))
+        out = []
+        for parts in cut:
+            found = [long[p] if p in long else self.known[p] for p in parts] if long else [self.known[p] for p in parts]
+            if not found or None in found:
+                out.append((0, 0, 0, "", np.empty(0, np.uint64)))
+                continue
+            counts, groups, links = zip(*found, strict=True)
+            groups = "".join(groups)
+            n_a, n_b = divmod(sum(counts), self._COUNTS)
+            out.append((n_a, n_b, groups.count(";"), groups[:-1], np.frombuffer(b"".join(links), np.uint64)))
+        return out
 
 
 _RUNS = "radix int, pairs binary, counts binary, documents binary, times binary, lengths binary"
@@ -167,19 +213,20 @@ def _aligned_blocks(docs: DataFrame, a_tokenizer: str, b_model: bytes, block_lin
                 yield rows(1, dict(zip(_RUNS.replace(",", "").split()[::2], [pa.array([radix]), *(pa.array([p]) for p in packed)], strict=True)))
 
         for batch in batches:
-            start, found = 0, []
-            for i, text in enumerate(batch.column("text")):
-                found.append(aligner.align(text.as_py()))
-                links.append(found[-1][-1])
-                held += len(links[-1])
-                if held >= block_links or i == batch.num_rows - 1:
-                    part = batch.slice(start, len(found))
-                    columns = dict(zip(keys.names, (part.column(k) for k in keys.names), strict=True))
-                    for name, values in zip(("n_a", "n_b", "n_groups", "groups", "n_links"), zip(*found, strict=True), strict=True):
-                        columns[name] = pa.array([len(v) for v in values] if name == "n_links" else values)
-                    columns["place"] = pa.array(range(len(links) - len(found), len(links)), pa.int32())
-                    yield rows(len(found), columns)
-                    start, found = i + 1, []
+            sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy())
+            start = 0
+            while start < batch.num_rows:
+                before = sizes[start - 1] if start else 0
+                part = batch.slice(start, max(1, int(np.searchsorted(sizes, before + _BYTES, "right")) - start))
+                start += part.num_rows
+                found = aligner.align(part.column("text").to_pylist())
+                columns = dict(zip(keys.names, (part.column(k) for k in keys.names), strict=True))
+                for name, values in zip(("n_a", "n_b", "n_groups", "groups", "n_links"), zip(*found, strict=True), strict=True):
+                    columns[name] = pa.array([len(v) for v in values] if name == "n_links" else values)
+                columns["place"] = pa.array(range(len(links), len(links) + len(found)), pa.int32())
+                yield rows(len(found), columns)
+                links += [f[-1] for f in found]
+                held += sum(len(f[-1]) for f in found)
                 if held >= block_links:
                     yield from runs()
                     block, links, held = block + 1, [], 0

@@ -78,7 +78,7 @@ def test_texts_align_as_by_pairs(files, by_pairs):
     @settings(max_examples=300, deadline=None)
     @given(st.text(alphabet=st.sampled_from("ab'st1. \t\n\r  \x1dé!<|>中"), max_size=40))
     def same(text):
-        n_a, n_b, n_groups, groups, links = aligner.align(text)
+        n_a, n_b, n_groups, groups, links = aligner.align(["first words " + text, text])[1]
         expected, pairs = by_pairs(text)
         assert groups == expected
         assert Counter((int(x) & 0xFFFFFFFF, int(x) >> 32) for x in links) == Counter(pairs)
