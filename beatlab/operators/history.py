@@ -9,6 +9,7 @@ rows, so no group is large.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 # Epochs each architecture is trained for, by model-name prefix.
@@ -75,6 +76,33 @@ def best_epoch(clean: DataFrame) -> DataFrame:
     )
 
 
+def training_cost(history: DataFrame, best: DataFrame) -> DataFrame:
+    """Seconds that each run trained, lost to restarts, and spent after its best epoch.
+
+    An epoch of an attempt ends with its last log row and starts with the end of the attempt's epoch before
+    it; the first one counts 0 seconds. It is lost if a later attempt logged the same epoch again. ``best``
+    has the ``best_epoch`` of each run.
+    """
+    ends = history.groupBy("run_id", "attempt", "epoch").agg(
+        F.max("model").alias("model"), (F.unix_micros(F.max("logged_at")) / 1e6).alias("end")
+    )
+    before = F.lag("end").over(Window.partitionBy("run_id", "attempt").orderBy("epoch"))
+    again = F.max("attempt").over(Window.partitionBy("run_id", "epoch"))
+    epochs = ends.withColumn("seconds", F.coalesce(F.col("end") - before, F.lit(0.0))).withColumn("lost", again > F.col("attempt"))
+    late = ~F.col("lost") & (F.col("epoch") > F.col("best_epoch"))
+
+    def seconds(when):
+        return F.sum(F.when(when, F.col("seconds")).otherwise(0.0))
+
+    return epochs.join(best.select("run_id", "best_epoch"), "run_id").groupBy("run_id").agg(
+        F.max("model").alias("model"),
+        F.count("*").alias("epochs_trained"),
+        F.sum("seconds").alias("train_seconds"),
+        seconds(F.col("lost")).alias("lost_seconds"),
+        seconds(late).alias("late_seconds"),
+    )
+
+
 def planned_epochs(model_col: str = "model"):
     expr = None
     for prefix, n in PLANNED_EPOCHS.items():

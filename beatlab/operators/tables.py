@@ -215,10 +215,6 @@ def ptbdb_pool(signals: DataFrame) -> DataFrame:
     return signals.where(F.col("dataset") == "ptbdb")
 
 
-def known_datasets() -> list[str]:
-    return list(DATASET_CLASSES)
-
-
 def delivery_delay_quantiles(first: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of ``received_at - recorded_at`` in seconds per
     source table, over dated first deliveries. The sketch's rank error is ``1 / accuracy`` of n."""

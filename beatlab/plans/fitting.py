@@ -2,27 +2,29 @@
 fusion operators on stand-in feature vectors.
 
 Each fit freezes its training table (a reliable checkpoint), then runs full-table optimizer steps,
-each one Spark aggregate. Fitted parameters are written as a model table keyed by model and epoch,
-and per-epoch loss, accuracy, MCC and F1 as a history table, both under the shared folder.
+each one Spark aggregate. Fitted parameters go to the model registry by name and epoch, with the
+loss, accuracy, MCC and F1 of each epoch; ``models`` names another registry than the session's.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatlab.functions import optim
-from beatlab.functions.columns import DATASET_CLASSES, num_classes_of
+from beatlab.functions.columns import DATASET_CLASSES, SIGNAL_LENGTH, num_classes_of
 from beatlab.operators import fitting as fit
 from beatlab.operators import fusion as fu
 from beatlab.operators import metrics as M
+from beatlab.operators import sampling as smp
 from beatlab.operators import scores as S
 from beatlab.operators import tables as ops
 from beatlab.plans.evaluation import PAIRS_SQL
 from beatlab.sources import beats as src
-from beatlab.sources import store
-from beatlab.sources.files import load_model, save_model
+from beatlab.sources import registry, store
 from beatlab.sources.tables import load
 
 # Adamax rates of late-fusion fitting per dataset.
@@ -67,12 +69,6 @@ def fit_linear_head(
     return theta, loss, history
 
 
-def _write_outputs(spark: SparkSession, name: str, models: DataFrame, history: list[tuple]) -> None:
-    root = store.fresh_folder(spark, name)
-    store.write_table(models, root + "/model", partition_by=("model",))
-    store.write_table(spark.createDataFrame(history, fit.HISTORY_DDL), root + "/history", partition_by=("model",))
-
-
 def _weighted(rows: DataFrame, by=("dataset",), train: DataFrame | None = None) -> DataFrame:
     """Rows with their class's balanced weight, computed from ``train`` (default: the rows). Rows of a class that
     ``train`` lacks weigh 0: they count in accuracy, not in the loss."""
@@ -85,7 +81,7 @@ def _head_rows(spark: SparkSession, root: str) -> DataFrame:
     return _weighted(beats).select(F.col("samples").alias("x"), "label", "weight")
 
 
-def fit_head(spark: SparkSession, root: str) -> DataFrame:
+def fit_head(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """A linear class head over the 187 samples of the mitbih training beats (the identity stands in
     for a frozen encoder), fitted under class-weighted cross-entropy by damped Newton steps until the
     loss is within a fraction of a percent of its minimum. One row per (label, feature); feature 187
@@ -97,12 +93,63 @@ def fit_head(spark: SparkSession, root: str) -> DataFrame:
     history = [row for i, ev in enumerate(steps, 1) for row in fit.history_rows("head_mitbih", "train", i, ev.loss, ev.confusion)]
     w, b, _ = spec.unpack(theta)
     epoch = max([h[2] for h in history], default=0)
-    _write_outputs(spark, "head", fit.model_table(spark, "head_mitbih", epoch, {"W": w, "b": b}), history)
+    registry.save_fit(registry.tensor_rows(spark, "head_mitbih", epoch, {"W": w, "b": b}), history, models)
     rows = [(int(k), int(j), float(w[k, j])) for k in range(5) for j in range(187)]
     rows += [(int(k), 187, float(b[k])) for k in range(5)]
     return spark.createDataFrame(rows, "label int, feature int, value double")
 
 
+def compare_balancing(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Which way of balancing classes serves each class better: a head fitted on all mitbih training beats
+    with balanced weights, or one on the reduced table with equal weights. Both are tested on the same
+    test beats; one row per variant and class among them."""
+    valid = fit.frozen(src.ingest(load(spark, root, "ecg_beats"), keep_samples=True).where("dataset = 'mitbih'"))
+    train, test = (valid.where(F.col("source_table") == f"mitbih_{split}") for split in ("train", "test"))
+    caps = ops.downsample_cap(train).select("source_table", "cap")
+    equal = F.lit(1.0).alias("weight")
+    variants = {"full": _weighted(train), "reduced": smp.downsample_classes(train, caps, seed).withColumn("weight", equal)}
+    x = F.col("samples").alias("x")
+    held_out = _cached(test.select(x, "label", equal))
+    spec = fit.HeadSpec("head", DATASET_CLASSES["mitbih"], SIGNAL_LENGTH)
+    rows = []
+    for variant, beats in variants.items():
+        table = _cached(beats.select(x, "label", "weight"))
+        theta, _ = fit.newton_head(table, spec, floor=1e-3)
+        fitted_on = {r["label"]: r["count"] for r in table.groupBy("label").count().collect()}
+        confusion = fit.evaluate_head(held_out, spec, theta).confusion
+        for label, (row, column) in enumerate(zip(confusion, confusion.T, strict=True)):
+            if n := int(row.sum()):
+                precision = float(column[label] / column.sum()) if column.sum() else None
+                rows.append((variant, label, fitted_on.get(label, 0), n, float(row[label] / n), precision))
+        table.unpersist()
+    held_out.unpersist()
+    return spark.createDataFrame(rows, "variant string, label int, n_train bigint, n_test bigint, recall double, precision double")
+
+
+def model_registry(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
+    """Stores all delivered models, view networks and fusions, in one registry and lists what can be loaded.
+    A model's tensors may lie in both delivered tables; of a tensor in both, the network table's counts."""
+    models = models or store.fresh_folder(spark, "models")
+    networks = load(spark, root, "network_tensors")
+    others = load(spark, root, "model_tensors").join(networks.select("model", "epoch", "tensor"), ["model", "epoch", "tensor"], "left_anti")
+    registry.save_models(networks.unionByName(others), models)
+    return registry.list_models(spark, models)
+
+
+MODEL_REGISTRY_SQL = """
+WITH tensors AS (
+  SELECT * FROM network_tensors
+  UNION ALL SELECT * FROM model_tensors m
+  WHERE NOT EXISTS (SELECT 1 FROM network_tensors n WHERE (n.model, n.epoch, n.tensor) = (m.model, m.epoch, m.tensor))
+), models AS (
+  SELECT model, epoch, CAST(count(*) AS INTEGER) AS n_tensors, sum(len("values")) AS n_parameters
+  FROM tensors GROUP BY model, epoch
+  HAVING bool_and(len("values") = list_product(shape) AND len(list_filter("values", lambda v: v IS NULL OR NOT isfinite(v))) = 0)
+)
+SELECT *, epoch = max(epoch) OVER (PARTITION BY model) AS latest FROM models
+"""
+
+
 def compare_optimizers(spark: SparkSession, root: str, steps: int = 20) -> DataFrame:
     """The head of :func:`fit_head` after each full-table step of two optimizers, both from zero: Adam
     with a warm-up rate, and Adamax with a fixed one. Each pass over the table serves both."""
@@ -136,7 +183,9 @@ def _fusion_pairs(spark: SparkSession, root: str, dataset: str, split: str) -> D
     )
 
 
-def fit_late_fusion(spark: SparkSession, root: str, dataset: str = "mitbih", seed: int = 42, max_epochs: int = 100) -> DataFrame:
+def fit_late_fusion(
+    spark: SparkSession, root: str, dataset: str = "mitbih", seed: int = 42, max_epochs: int = 100, models: str | None = None
+) -> DataFrame:
     """Per-class late-fusion weights WR and WS fitted on training pairs from a small random start,
     by full-table L-BFGS steps (the loss is convex in the weights). One row per (tensor, label)."""
     k = DATASET_CLASSES[dataset]
@@ -158,7 +207,7 @@ def fit_late_fusion(spark: SparkSession, root: str, dataset: str = "mitbih", see
 
     x0 = 0.01 * np.random.default_rng(seed).standard_normal(2 * k)
     theta, _, epochs = optim.lbfgs(objective, x0, max_iter=max_epochs, callback=callback)
-    _write_outputs(spark, "late-fusion", fit.model_table(spark, model, epochs, {"WR": theta[:k], "WS": theta[k:]}), history)
+    registry.save_fit(registry.tensor_rows(spark, model, epochs, {"WR": theta[:k], "WS": theta[k:]}), history, models)
     table.unpersist()
     rows = [("WR", j, float(theta[j])) for j in range(k)] + [("WS", j, float(theta[k + j])) for j in range(k)]
     return spark.createDataFrame(rows, "tensor string, label int, value double")
@@ -310,9 +359,9 @@ def test_fusion_checkpoints(spark: SparkSession, root: str, epoch: int = 10) ->
     accuracy, MCC, weighted F1 and mean loss of each on the labelled test beats."""
     path = store.fresh_folder(spark, "fusion-models")
     heads = _fusion_heads(spark, root, fu.MODES)
-    for (dataset, mode), tensors in heads.items():
-        save_model(spark, tensors, f"{mode}_fusion_{dataset}", epoch, path)
-    loaded = {(dataset, mode): load_model(spark, path, f"{mode}_fusion_{dataset}", epoch) for dataset, mode in heads}
+    tables = [registry.tensor_rows(spark, f"{mode}_fusion_{dataset}", epoch, tensors) for (dataset, mode), tensors in heads.items()]
+    registry.save_models(reduce(DataFrame.unionByName, tables), path)
+    loaded = {(dataset, mode): registry.load_model(spark, path, f"{mode}_fusion_{dataset}", epoch) for dataset, mode in heads}
     rows = fu.intermediate_fusion_by(_projected_pairs(spark, root, "test"), loaded)
     by = ("dataset", "mode")
     rows = rows.withColumn("loss", -F.element_at("log_probs", F.col("label") + 1))
@@ -323,7 +372,7 @@ def test_fusion_checkpoints(spark: SparkSession, root: str, epoch: int = 10) ->
     )
 
 
-def fit_intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
+def fit_intermediate_fusion(spark: SparkSession, root: str, models: str | None = None) -> DataFrame:
     """Fits each dataset's fusion head for each mode over projected training features under
     class-weighted cross-entropy, by Newton steps until the loss is near its minimum or under 1e-4.
 
@@ -332,7 +381,7 @@ def fit_intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
     """
     out: list[tuple] = []
     history: list[tuple] = []
-    models = None
+    fitted = None
     train_rows, valid_rows = (fit.frozen(_projected_pairs(spark, root, split)) for split in ("train", "valid"))
     for dataset, k in DATASET_CLASSES.items():
         rows = train_rows.where(F.col("dataset") == dataset)
@@ -346,14 +395,15 @@ def fit_intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
             if mode == "attention":
                 spec = fit.HeadSpec(mode, k, fu.PROJECTION_WIDTH)
                 steps: list = []
+                both = fit.with_parts(train, valid)
 
                 def objective(theta):
-                    now = fit.evaluate_head(train, spec, theta)
+                    now, held_out = fit.evaluate_head_parts(both, spec, theta, 2)
                     steps.append(now)
-                    valid_steps.append(fit.evaluate_head(valid, spec, theta))
+                    valid_steps.append(held_out)
                     return now.loss, now.gradient
 
-                theta, _, _ = optim.lbfgs(objective, np.append(theta, [1.0, 1.0]), max_iter=3)
+                theta, _, _ = optim.lbfgs(objective, np.append(theta, [1.0, 1.0]), max_iter=100)
             else:
                 spec = fit.HeadSpec("head", k, fu.PROJECTION_WIDTH * (2 if mode == "concat" else 1))
                 x, y = (fu.fuse(part, mode, out="x").select("x", "label", "weight") for part in (train, valid))
@@ -363,13 +413,13 @@ def fit_intermediate_fusion(spark: SparkSession, root: str) -> DataFrame:
                     history.extend(fit.history_rows(model, split, i, now.loss, now.confusion))
             w, b, scalars = spec.unpack(theta)
             tensors = {"fc_out.weight": w, "fc_out.bias": b} | dict(zip(("alpha", "beta"), scalars))
-            table = fit.model_table(spark, model, len(steps), tensors)
-            models = table if models is None else models.unionByName(table)
+            table = registry.tensor_rows(spark, model, len(steps), tensors)
+            fitted = table if fitted is None else fitted.unionByName(table)
             out += [(dataset, mode, name, i, float(v)) for name, values in tensors.items() for i, v in enumerate(np.ravel(values))]
         train.unpersist()
         valid.unpersist()
-    if models is not None:
-        _write_outputs(spark, "intermediate-fusion", models, history)
+    if fitted is not None:
+        registry.save_fit(fitted, history, models)
     return spark.createDataFrame(out, "dataset string, mode string, tensor string, index int, value double")
 
 

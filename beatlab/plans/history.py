@@ -54,6 +54,25 @@ FROM runs r LEFT JOIN good g USING (run_id)
 """
 
 
+def training_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Time that each run trained, lost to restarts and spent after its best epoch, to plan epochs by."""
+    return H.training_cost(load(spark, root, "training_history"), best_epoch(spark, root))
+
+
+TRAINING_COST_SQL = "WITH best AS (" + BEST_EPOCH_SQL + """), ends AS (
+  SELECT run_id, attempt, epoch, max(model) AS model, epoch_us(max(logged_at)) / 1e6 AS t
+  FROM training_history GROUP BY run_id, attempt, epoch
+), epochs AS (
+  SELECT *, coalesce(t - lag(t) OVER (PARTITION BY run_id, attempt ORDER BY epoch), 0) AS s,
+         attempt < max(attempt) OVER (PARTITION BY run_id, epoch) AS lost
+  FROM ends
+)
+SELECT run_id, max(e.model), count(*), sum(s), coalesce(sum(s) FILTER (WHERE lost), 0),
+       coalesce(sum(s) FILTER (WHERE NOT lost AND epoch > best_epoch), 0)
+FROM epochs e JOIN best USING (run_id) GROUP BY run_id
+"""
+
+
 def run_status(spark: SparkSession, root: str) -> DataFrame:
     """Restarts, progress and completion of every training run."""
     return H.run_status(load(spark, root, "training_history"))

@@ -16,14 +16,16 @@ no partial or duplicate rows are ever visible through the manifest.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlab.functions.columns import SIGNAL_LENGTH
 from beatlab.operators import sampling as smp
 from beatlab.operators import tables as ops
 from beatlab.sources import beats as src
-from beatlab.sources import store
+from beatlab.sources import files, store
 from beatlab.sources.tables import load, table_path
 
 SUMMARY_DDL = "dataset string, split string, variant string, num_records bigint, num_classes int"
@@ -92,3 +94,16 @@ def run_preparation(spark: SparkSession, root: str, out: str, seed: int = 42) ->
 def prepare_datasets(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Whole preparation job into a fresh folder of the shared root (or ``out``)."""
     return run_preparation(spark, root, out or store.fresh_folder(spark, "prepared"), seed)
+
+
+def load_prepared_tables(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Writes the prepared tables with one column a sample, as training reads them, and loads each back by
+    dataset, split and variant, its samples packed into one signal. Returns the rows as loaded."""
+    out = out or store.fresh_folder(spark, "prepared-wide")
+    valid = store_valid(spark, src.ingest(load(spark, root, "ecg_beats")), store.fresh_folder(spark, "valid-beats"))
+    rows = prepared_tables(valid, seed).select(*files.PARTITIONS, "signal", "label")
+    files.write_tables(files.unpack_signal(rows, SIGNAL_LENGTH), out)
+    names = spark.read.parquet(out).select(*files.PARTITIONS).distinct().collect()
+    tables = [files.pack_signal(files.read_tables(spark, out, *name)) for name in names]
+    empty = spark.createDataFrame([], "dataset string, split string, variant string, signal array<float>, label int")
+    return reduce(DataFrame.unionByName, tables, empty)

@@ -1,6 +1,5 @@
 """Headerless beat CSV files and the stored tables a preparation run produces: scanning with an
-explicit schema, naming and packing columns, partitioned table writes and reads, class weights and
-model tables.
+explicit schema, naming and packing columns, partitioned table writes and reads, and class weights.
 
 A beat CSV line is its samples followed by its label, all numbers, no header. The wide form names
 them ``feat_c0 .. feat_c{L-1}, label``; the packed form holds one ``signal`` array.
@@ -8,9 +7,6 @@ them ``feat_c0 .. feat_c{L-1}, label``; the packed form holds one ``signal`` arr
 
 from __future__ import annotations
 
-import time
-
-import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -89,11 +85,14 @@ def write_tables(df: DataFrame, root: str, partition_by=PARTITIONS) -> None:
 def read_tables(
     spark: SparkSession, root: str, dataset: str | None = None, split: str | None = None, variant: str | None = None
 ) -> DataFrame:
-    """Reads prepared rows, pruned to the requested partitions before any file is opened."""
+    """Reads prepared rows, pruned to the requested partitions before any file is opened. Asking for a
+    table that was not stored is an error."""
     df = spark.read.parquet(root)
-    for name, value in (("dataset", dataset), ("split", split), ("variant", variant)):
-        if value is not None:
-            df = df.where(F.col(name) == value)
+    asked = {name: value for name, value in (("dataset", dataset), ("split", split), ("variant", variant)) if value is not None}
+    for name, value in asked.items():
+        df = df.where(F.col(name) == value)
+    if asked and df.isEmpty():
+        raise KeyError(f"no prepared table {asked} in {root}")
     return df
 
 
@@ -105,29 +104,3 @@ def save_class_weights(weights: DataFrame, path: str) -> None:
 def load_class_weights(spark: SparkSession, path: str, dataset: str | None = None) -> DataFrame:
     df = spark.read.parquet(path)
     return (df if dataset is None else df.where(F.col("dataset") == dataset)).select("dataset", "label", "n", "weight")
-
-
-MODEL_SCHEMA = "model string, epoch int, tensor string, shape array<int>, values array<double>, saved_at long"
-
-
-def save_model(spark: SparkSession, params: dict[str, np.ndarray], model: str, epoch: int, path: str) -> None:
-    """Stores named tensors as rows of a model table. Of a model and epoch saved again, the last save counts."""
-    now = time.time_ns()
-    rows = [
-        (model, int(epoch), name, [int(s) for s in np.shape(v)] or [1], [float(x) for x in np.ravel(v)], now)
-        for name, v in params.items()
-    ]
-    spark.createDataFrame(rows, MODEL_SCHEMA).write.mode("append").partitionBy("model", "epoch").parquet(path)
-
-
-def load_model(spark: SparkSession, path: str, model: str, epoch: int | None = None) -> dict[str, np.ndarray]:
-    """Named tensors of one model (the latest epoch unless given), reshaped; ready to broadcast.
-    A model table holds one row per tensor, so the collect is bounded by the model's size."""
-    df = spark.read.schema(MODEL_SCHEMA).parquet(path).where(F.col("model") == model)
-    if epoch is None:
-        epoch = df.agg(F.max("epoch")).first()[0]
-    saves = df.where(F.col("epoch") == epoch).fillna(0, "saved_at")
-    rows = saves.where(F.col("saved_at") == F.lit(saves.agg(F.max("saved_at")).first()[0])).collect()
-    if not rows:
-        raise ValueError(f"no model {model!r} at epoch {epoch} in {path}")
-    return {r.tensor: np.asarray(r["values"], dtype=np.float64).reshape(r.shape) for r in rows}

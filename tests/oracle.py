@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["ecg_beats", "beat_scores", "training_history", "model_tensors", "class_labels", "embeddings"]
+TABLES = ["ecg_beats", "beat_scores", "training_history", "model_tensors", "network_tensors", "class_labels", "embeddings"]
 
 
 def duck_rows(sql: str, root: str) -> list[tuple]:

@@ -9,7 +9,7 @@ import pytest
 
 from beatlab.functions import optim
 from beatlab.operators import fusion as fu
-from beatlab.sources import files
+from beatlab.sources import files, registry, store
 
 
 def _wide(spark, n_rows=30, length=12):
@@ -57,8 +57,8 @@ def test_weights_and_model_round_trip(spark, workdir):
     files.save_class_weights(w, os.path.join(workdir, "w"))
     assert sorted(map(tuple, files.load_class_weights(spark, os.path.join(workdir, "w")).collect())) == sorted(map(tuple, w.collect()))
     params = {"W": np.arange(6.0).reshape(2, 3), "b": np.array([0.5, -0.5]), "alpha": np.array([0.3])}
-    files.save_model(spark, params, "late_fusion_mitbih", 3, os.path.join(workdir, "m"))
-    got = files.load_model(spark, os.path.join(workdir, "m"), "late_fusion_mitbih")
+    registry.save_model(spark, params, "late_fusion_mitbih", 3, os.path.join(workdir, "m"))
+    got = registry.load_model(spark, os.path.join(workdir, "m"), "late_fusion_mitbih")
     assert set(got) == set(params) and all(np.allclose(got[k], v) for k, v in params.items())
 
 
@@ -83,8 +83,34 @@ def test_noam_rate_golden():
 def test_model_saved_twice_loads_the_last_save(spark, workdir):
     path = os.path.join(workdir, "m")
     for value in (1.0, 2.0):
-        files.save_model(spark, {"W": np.full(3, value)}, "head", 1, path)
-    assert files.load_model(spark, path, "head")["W"].tolist() == [2.0] * 3
+        registry.save_model(spark, {"W": np.full(3, value)}, "head", 1, path)
+    assert registry.load_model(spark, path, "head")["W"].tolist() == [2.0] * 3
+    assert store.current_table(spark, f"{path}/models", registry.MODEL_SCHEMA).count() == 1
+
+
+def test_registry_keeps_other_models_and_sets_broken_ones_aside(spark, workdir):
+    registry.save_model(spark, {"W": np.ones((2, 3)), "b": np.zeros(2)}, "head", 1, workdir)
+    registry.save_model(spark, {"W": np.full(3, 7.0)}, "head", 2, workdir)
+    registry.save_model(spark, {"W": np.array([1.0, np.nan])}, "head", 2, workdir)
+    listed = {(r.model, r.epoch): (r.n_tensors, r.n_parameters, r.latest) for r in registry.list_models(spark, workdir).collect()}
+    assert listed == {("head", 1): (2, 8, False), ("head", 2): (1, 3, True)}
+    assert registry.load_model(spark, workdir, "head", 1)["W"].shape == (2, 3)
+    assert registry.load_model(spark, workdir, "head")["W"].tolist() == [7.0] * 3
+    for asked in (("head", 3), ("other", None)):
+        with pytest.raises(KeyError, match="no model"):
+            registry.load_model(spark, workdir, *asked)
+
+
+def test_readers_see_the_last_complete_version(spark, workdir):
+    path = f"{workdir}/table"
+    assert store.current_table(spark, path, "x int").collect() == []
+    store.replace_table(spark.range(3).selectExpr("int(id) x"), path)
+    # A version that a stopped run left behind has files but no mark that it is complete.
+    unmarked = spark.range(9).selectExpr("int(id) x").write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(store.version_folder(path))
+    assert store.current_table(spark, path, "x int").count() == 3
+    store.replace_table(store.current_table(spark, path, "x int").where("x > 0"), path)
+    assert sorted(r.x for r in store.current_table(spark, path, "x int").collect()) == [1, 2]
 
 
 def test_packing_refuses_a_label_that_is_no_integer(spark):

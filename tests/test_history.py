@@ -14,6 +14,7 @@ CASES = [
     (H.learning_curves, H.LEARNING_CURVES_SQL),
     (H.best_epoch, H.BEST_EPOCH_SQL),
     (H.run_status, H.RUN_STATUS_SQL),
+    (H.training_cost, H.TRAINING_COST_SQL),
 ]
 
 
