@@ -29,7 +29,8 @@ BYTE_WEIGHT = 0.35
 LEAST_SCORE = 0.55
 UNDETERMINED = "und"
 
-_LETTER = re.compile(r"[^\W\d_]")
+#: Letters, and numerals such as fractions, which are told apart one by one.
+_MAYBE_LETTER = re.compile(r"[^\W\d_]")
 
 PREDICTIONS = "lang_pred string, score double, rejected boolean"
 
@@ -85,7 +86,7 @@ class Identifier:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """Language, score from 0 to 1, and whether the text is rejected."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(found[0].isalpha() for found in _MAYBE_LETTER.finditer(text)):
             return UNDETERMINED, 0.0, True
         sizes = self.sizes(text)
         best = min(sizes)

@@ -8,9 +8,10 @@ threshold. Texts with equal sets are one node from the start, however many there
 2. Each order is range-partitioned and sorted as a whole, so a region of any size spreads over tasks.
    The sets with the longest common prefixes are then next to each other: in a small region that is all
    of it, in a crowded one only the deeper matches.
-3. Candidates are confirmed on the full sets. Each set tries its closest neighbours in every order. Later
-   passes try only pairs that would join two groups: closest neighbours again, and each member of a region
-   with the region's best-linked set, which finds the original of many copies that are unlike each other.
+3. Candidates are confirmed on the full sets, a few orders at a time. A pass tries only pairs that would join
+   two groups, so many near copies cost little more than one candidate each: closest neighbours, and each
+   member of a region with the region's best-linked set, which finds the original of many copies that are
+   unlike each other.
 4. A pass without a new link is followed by one that tries all neighbours that lie in different groups, not
    only the closest. Passes end when that one finds nothing either. Groups are connected components, by
    alternating star steps.
@@ -24,6 +25,7 @@ Candidates, links and groups stay in tables; only counts of shingles, in a fixed
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +41,10 @@ SHINGLE, SIMILARITY = 5, 80
 #: values: at a similarity of 0.8 they miss all 24 orders once in 20,000 times.
 ORDERS, VALUES, MEET = 24, 6, 5
 #: Sets on either side in an order that a set is compared with, and how many of them, the closest that are
-#: not in its group yet, it tries in each order: in the first pass and in later ones. A closing pass tries all.
+#: not in its group yet, it tries in each order: in the first passes and in later ones. A closing pass tries all.
 NEIGHBOURS, CLOSEST_FIRST, CLOSEST_LATER = 24, 1, 4
+#: Orders that the first passes look at, and whether for closest neighbours or for each region's best-linked set.
+FIRST_PASSES = ((2, True), (2, False), (8, True), (8, False))
 #: The signature's estimate may fall so far below the threshold: three standard errors and more.
 SLACK = 0.12
 #: Shares of the shingles, by hash, whose counts say how rare a shingle is.
@@ -273,29 +277,40 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
 
     start = F.col("place") * (2 * VALUES)
     order = F.concat(F.expr(f"substring(signature, place * {2 * VALUES} + 1)"), F.substring("signature", F.lit(1), start))
-    members = saved(met.join(distinct.select("set_key", "signature"), "set_key").select("region", order.alias("order"), "set_key"))
+    members = saved(met.join(distinct.select("set_key", "signature"), "set_key").select("place", "region", order.alias("order"), "set_key"))
     texts = docs.join(ids.select(F.col("first_id").alias("doc_id")).distinct().hint("shuffle_hash"), "doc_id", "left_semi")
     sets = saved(full_sets(texts).join(ids.select("set_key"), "set_key", "left_semi").dropDuplicates(["set_key"]))
 
     least = similarity / 100 - SLACK
-    tried = saved(neighbours(members.withColumn("group", F.col("set_key")), least, CLOSEST_FIRST))
-    links = saved(confirm(tried, sets, similarity))
-    groups, closest = components(links), CLOSEST_LATER
+    spark = docs.sparkSession
+    tried = links = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, root long")
+    passes, closest = list(FIRST_PASSES), CLOSEST_FIRST
     while True:
-        grouped = members.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("region", "order", "set_key", F.coalesce("root", "set_key").alias("group"))
-        degrees = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("degree"))
-        placed = grouped.select("region", "set_key", "group")
-        hubs = placed.join(degrees, "set_key").groupBy("region").agg(F.max(F.struct("degree", "set_key", "group")).alias("hub"))
-        with_hubs = placed.join(hubs, "region").where("group != hub.group").select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b"))
-        untried = saved(neighbours(grouped, least, closest).union(with_hubs).distinct().join(tried, ["a", "b"], "left_anti"))
+        orders, near = passes.pop(0) if passes else (ORDERS, None)
+        grouped = members.where(F.col("place") < orders).join(groups.withColumnRenamed("node", "set_key"), "set_key", "left")
+        grouped = grouped.select("region", "order", "set_key", F.coalesce("root", "set_key").alias("group"))
+        candidates = []
+        if near is not False:
+            candidates.append(neighbours(grouped, least, closest))
+        if not near:
+            degrees = links.select(F.explode(F.array("a", "b")).alias("set_key")).groupBy("set_key").agg(F.count("*").alias("degree"))
+            placed = grouped.select("region", "set_key", "group")
+            hubs = placed.join(degrees, "set_key").groupBy("region").agg(F.max(F.struct("degree", "set_key", "group")).alias("hub"))
+            with_hubs = placed.join(hubs, "region").where("group != hub.group")
+            candidates.append(with_hubs.select(F.least("set_key", "hub.set_key").alias("a"), F.greatest("set_key", "hub.set_key").alias("b")))
+        untried = saved(reduce(DataFrame.union, candidates).distinct().join(tried, ["a", "b"], "left_anti"))
         new = saved(confirm(untried, sets, similarity))
         tried = tried.union(untried)
-        if not new.isEmpty():
+        found = not new.isEmpty()
+        if found:
             links = links.union(new)
             groups = components(links)
-        elif closest == CLOSEST_LATER:
+        if near is not None:
+            closest = closest if passes else CLOSEST_LATER
+        elif not found and closest == CLOSEST_LATER:
             closest = 2 * NEIGHBOURS
-        else:
+        elif not found:
             break
 
     crowded = met.where(F.col("n") > NEIGHBOURS + 1).select("set_key").distinct()

@@ -19,12 +19,13 @@ from beatlab.llm.saving import saved
 RULES = (
     ("org", "/", "allow"),
     ("example.org", "/es/", "block"),
-    ("example.org", "/en/1", "allow"),
+    ("example.org", "/en/1", "block"),
     ("com", "/fr/", "allow"),
     ("com", "/de/", "block"),
 )
-#: Parts of a host name that put it on the block list.
-LISTED_NAMES = ("adult", "ads", "bets", "casino", "pills", "spam")
+#: Words of unwanted pages, and the share of a host's pages with one of them that puts it on the block list.
+UNWANTED_WORDS = ("adult", "bets", "casino", "jackpot", "pills", "viagra")
+UNWANTED_SHARE = 0.5
 #: Listed hosts of one cascade. Longer lists are split by a hash into blocks, each judged by its own.
 BLOCK_KEYS = 4_000_000
 #: Bits of one aggregated bitmap, and how many of each byte are used, so that a byte is a plain character.
@@ -46,9 +47,11 @@ def longest_rule(host: Column, path: Column, rules: tuple[tuple[str, str, str],
     return out
 
 
-def listed_by_name(host: Column, names: tuple[str, ...] = LISTED_NAMES) -> Column:
-    """Whether a part of the host name, between dots and hyphens, is one of the names."""
-    return host.rlike(rf"(^|[.-])({'|'.join(names)})([.-]|$)")
+def hosts_with_unwanted_pages(pages: DataFrame, words: tuple[str, ...] = UNWANTED_WORDS, share: float = UNWANTED_SHARE) -> DataFrame:
+    """Hosts to block: those of whose pages at least the share has one of the words in its html."""
+    found = F.coalesce(F.col("html").rlike(rf"(?i)\b({'|'.join(words)})\b"), F.lit(False))
+    counted = pages.groupBy(host_and_path(F.col("url"))[0].alias("host")).agg(F.avg(found.cast("int")).alias("unwanted"))
+    return counted.where((F.col("host") != "") & (F.col("unwanted") >= share)).select("host")
 
 
 def _places(key: Column, level: int, bits: int, hashes: int) -> list[Column]:
@@ -110,15 +113,17 @@ def _levels(keys: DataFrame) -> Column:
     return out
 
 
-def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES, names: tuple[str, ...] = LISTED_NAMES) -> DataFrame:
+def judge_urls(pages: DataFrame, blocked: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
     """page_id, host, path, rule and verdict of every row.
 
-    pages: page_id and url; others are ignored. The longest rule that fits decides; a url that none fits is
+    pages: page_id and url; others are ignored. blocked: the block list, a column host. The longest rule that fits decides; a url that none fits is
     blocked if its host is listed. A url without a host fits no rule and is allowed. Rows that repeat are judged each.
     """
     host, path = host_and_path(F.col("url"))
     split = pages.select("page_id", host.alias("host"), path.alias("path"))
-    keys = saved(split.select(F.col("host").alias("key")).distinct().withColumn("listed", listed_by_name(F.col("key"), names)))
+    asked = split.select(F.col("host").alias("key"), F.lit(False).alias("listed")).distinct()
+    known = blocked.where("host is not null").select(F.col("host").alias("key"), F.lit(True).alias("listed"))
+    keys = saved(asked.union(known).groupBy("key").agg(F.max("listed").alias("listed")))
     listed = cascade(keys)
     found = split.withColumn("found", longest_rule(F.col("host"), F.col("path"), rules)).withColumn("key", F.col("host"))
     verdict = F.coalesce("found.verdict", F.when(listed, "block").otherwise("allow"))
@@ -126,5 +131,6 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """The verdict on every page of the folder."""
-    return judge_urls(spark.read.parquet(f"{folder}/pages.parquet"))
+    """The verdict on every page of the folder; hosts with mostly unwanted pages are blocked where no rule fits."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return judge_urls(pages, hosts_with_unwanted_pages(pages))

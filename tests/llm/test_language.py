@@ -22,10 +22,10 @@ def test_held_out_accuracy(spark, data_root):
 def test_odd_texts(spark):
     # Texts made up for the test.
     labelled = spark.createDataFrame([("the cat and the dog", "en"), ("die Katze und der Hund", "de"), (None, "en"), ("x", None)], "text string, lang string")
-    docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "12 -- 3", 5), (4, "the dog and the cat " * 3, 5)], "doc_id long, text string, score int")
+    docs = spark.createDataFrame([(1, None, 5), (2, "", 5), (3, "12 -- 3", 5), (5, "½ ²", 5), (6, "①②", 5), (4, "the dog and the cat " * 3, 5)], "doc_id long, text string, score int")
     dictionaries = language.language_dictionaries(labelled)
     out = {r.doc_id: (r.lang_pred, r.rejected) for r in language.identify_languages(docs, dictionaries).collect()}
-    assert out == {1: ("und", True), 2: ("und", True), 3: ("und", True), 4: ("en", False)}
+    assert out == {1: ("und", True), 2: ("und", True), 3: ("und", True), 5: ("und", True), 6: ("und", True), 4: ("en", False)}
     assert {r.lang_pred for r in language.identify_languages(docs, {}).collect()} == {"und"}
     assert language.identify_languages(docs.limit(0), dictionaries).count() == 0
 
