@@ -6,22 +6,31 @@ of `documents`; the last returns one row for each piece of a packed sequence.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from beatlab.llm import language, near_duplicates, packing, toxicity
 from beatlab.llm.saving import saved
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame], DataFrame], condition: str) -> DataFrame:
+    """The documents whose verdict, in columns that ``judge`` adds, meets the condition. Columns of the
+    documents travel under other names, so the verdict replaces none of them."""
+    own = ["text" if c == "text" else f"own_{i}" for i, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*own)).where(condition).select(own).toDF(*docs.columns)
+
+
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents that the toxicity network, trained on the folder's labels, takes for toxic."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
+    return _kept(docs, lambda rows: toxicity.score_toxicity(rows, model), "predicted = 0")
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters and those whose language is too close a call."""
     dictionaries = language.language_dictionaries(docs.select("text", "lang"))
-    return language.identify_languages(docs, dictionaries).where("not rejected").select(docs.columns)
+    return _kept(docs, lambda rows: language.identify_languages(rows, dictionaries), "not rejected")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
