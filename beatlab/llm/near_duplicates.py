@@ -44,7 +44,7 @@ ORDERS, VALUES, MEET = 24, 6, 5
 #: not in its group yet, it tries in each order: in the first passes and in later ones. A closing pass tries all.
 NEIGHBOURS, CLOSEST_FIRST, CLOSEST_LATER = 24, 1, 4
 #: Orders that the first passes look at, and whether for closest neighbours or for each region's best-linked set.
-FIRST_PASSES = ((2, True), (2, False), (8, True), (8, False))
+FIRST_PASSES = ((2, True), (4, False))
 #: The signature's estimate may fall so far below the threshold: three standard errors and more.
 SLACK = 0.12
 #: Shares of the shingles, by hash, whose counts say how rare a shingle is.
