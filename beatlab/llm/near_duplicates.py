@@ -44,7 +44,7 @@ ORDERS, VALUES, MEET = 24, 6, 5
 #: not in its group yet, it tries in each order: in the first passes and in later ones. A closing pass tries all.
 NEIGHBOURS, CLOSEST_FIRST, CLOSEST_LATER = 24, 1, 4
 #: Orders that the first passes look at, and whether for closest neighbours or for each region's best-linked set.
-FIRST_PASSES = ((2, True), (4, False))
+FIRST_PASSES = ((2, True), (8, False))
 #: The signature's estimate may fall so far below the threshold: three standard errors and more.
 SLACK = 0.12
 #: Shares of the shingles, by hash, whose counts say how rare a shingle is.
@@ -132,7 +132,8 @@ def neighbours(members: DataFrame, least: float, closest: int) -> DataFrame:
     """Pairs of sets near each other in an order whose signatures agree in a share `least` or more.
 
     members: region, order (the signature from the order's first value on), set_key and group. Each set keeps
-    so many pairs of each order, those that agree most, of those that lie in different groups.
+    so many pairs of each order, those that agree most, of those that lie in different groups; but a set in a
+    group (of another root than itself) leaves pairs with sets outside all groups to these.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,6 +159,10 @@ def neighbours(members: DataFrame, least: float, closest: int) -> DataFrame:
             first, second, share = map(np.concatenate, (firsts, seconds, shares))
             if len(first):
                 one, other, both = np.concatenate([first, second]), np.tile(np.arange(len(first)), 2), np.tile(-share, 2)
+                # Of a set without a group and one of a group, only the first chooses: it may be near very many.
+                alone = group == key
+                chooses = np.concatenate([alone[first] | ~alone[second], alone[second] | ~alone[first]])
+                one, other, both = one[chooses], other[chooses], both[chooses]
                 rank = np.lexsort((both, one))
                 one, other = one[rank], other[rank]
                 begins = np.searchsorted(one, one)
