@@ -6,15 +6,17 @@ anew, given the tables that the sweep before left; predictive probabilities are
 
 Words are counted once for each block of text, and the counts travel as arrays to buckets by word. So no
 word is a burden to one task however frequent it is, and all restaurants' customers of one word meet in
-one bucket. The restaurants' totals lie in a table of parts by context: after a sweep each bucket sends its
-tables to the parts, which add them up and send back the totals of the contexts that the bucket has. Only
-the number of all tables is collected. Random draws depend on bucket and sweep alone, so a lost task is
-repeated exactly.
+one bucket. The restaurants' totals lie in a table of parts by context. Buckets and parts agree once on the
+order of their contexts; after a sweep each bucket sends only its numbers of tables to the parts, which add
+them up and send back the totals. Only the number of all tables is collected. Random draws depend on bucket
+and sweep alone, so a lost task is repeated exactly. Tables that no later step reads are dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatlab.llm.saving import saved
+from beatlab.llm.saving import Stored
 from beatlab.llm.words import hash_words, slices
 
 #: Discount and strength of the context restaurants and of the root.
@@ -33,6 +35,8 @@ SWEEPS, AVERAGED = 5, 3
 SEED = 3
 #: Words of a block: what a task counts before it sends the counts on.
 BLOCK_WORDS = 2_500_000
+#: Counts are merged one share of the buckets after another, so that only a share is on its way at a time.
+SHARES = 4
 #: The end of a text as a word; also the context of the next text's first word.
 END = np.uint64(0x0E2D0E2D0E2D0E2D)
 
@@ -62,21 +66,45 @@ def _unpack_words(data: bytes) -> np.ndarray:
     return _unpack(data[4:end], np.uint64)[_unpack(data[end:], np.uint32)]
 
 
+def _small(values: np.ndarray) -> bytes:
+    return _pack(values.astype(np.uint32))
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    return _unpack(data, np.uint32).astype(np.int64)
+
+
+def _rising(values: np.ndarray) -> bytes:
+    """Numbers in rising order, as steps."""
+    return _small(np.diff(values, prepend=0))
+
+
+def _risen(data: bytes) -> np.ndarray:
+    return np.cumsum(_numbers(data))
+
+
+def cuts(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Where sorted hashes are cut into n ranges of equal width: the buckets of words, or the parts of contexts."""
+    return np.searchsorted(((hashes >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32), np.arange(n + 1, dtype=np.uint64))
+
+
 def _table(schema: str, rows: list[tuple]) -> pa.Table:
     kinds = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(), "array<binary>": pa.list_(pa.binary())}
     fields = [part.split(" ", 1) for part in schema.split(", ")]
     return pa.table({name: pa.array([row[i] for row in rows], kinds[kind]) for i, (name, kind) in enumerate(fields)})
 
 
-BLOCKS = "block long, bucket int, words binary, contexts binary, counts binary, docs binary, learns binary, lengths binary, places binary, buckets binary"
+#: The share of a row that describes texts.
+TEXTS = -1
+BLOCKS = "share int, block long, bucket int, words binary, contexts binary, counts binary, docs binary, learns binary, lengths binary, places binary"
 
 
 def count_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     """Counts each block's pairs of context and word.
 
-    docs: doc_id, text, and learn (whether the model may learn from the text). A block gives one row for each
-    bucket (words, contexts, and counts in texts to learn from) and one with bucket -1 that describes its
-    texts: for each word its pair's place, and for each pair its bucket.
+    docs: doc_id, text, and learn (whether the model may learn from the text). A block's pairs are sorted by word
+    and context. It gives one row for each bucket (words, contexts, and counts in texts to learn from) and one of
+    share TEXTS that describes its texts, with each word's pair.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,20 +113,17 @@ def count_blocks(docs: DataFrame, buckets: int) -> DataFrame:
 
         def counted() -> pa.RecordBatch:
             ids, empty_id, learn, lengths, words, contexts = (np.concatenate(column) for column in zip(*held, strict=True))
-            key = words * np.uint64(0x9E3779B97F4A7C15) + contexts
-            _, first, place, total = np.unique(key, return_index=True, return_inverse=True, return_counts=True)
-            often = np.argsort(-total, kind="stable")  # frequent pairs get small numbers, which pack well
-            number = np.empty(len(often), np.uint32)
-            number[often] = np.arange(len(often), dtype=np.uint32)
-            place, first = number[place.reshape(-1)], first[often]
-            counts = np.bincount(place, weights=np.repeat(learn, lengths), minlength=len(first)).astype(np.uint32)
+            _, first, place = np.unique(words * np.uint64(0x9E3779B97F4A7C15) + contexts, return_index=True, return_inverse=True)
             words, contexts = words[first], contexts[first]
-            of = (words % np.uint64(buckets)).astype(np.uint32)
-            rows = [(block, -1, None, None, None, _pack(ids), _pack(learn.astype(np.uint8) + 2 * empty_id.astype(np.uint8)), _pack(lengths), _pack(place), _pack(of))]
-            for bucket in range(buckets):
-                own = np.flatnonzero(of == bucket)
-                if len(own):
-                    rows.append((block, bucket, _pack_words(words[own]), _pack_words(contexts[own]), _pack(counts[own]), *[None] * 5))
+            order = np.lexsort((contexts, words))
+            number = np.empty(len(order), np.uint32)
+            number[order] = np.arange(len(order), dtype=np.uint32)
+            place, words, contexts = number[place.reshape(-1)], words[order], contexts[order]
+            counts = np.bincount(place, weights=np.repeat(learn, lengths), minlength=len(words)).astype(np.uint32)
+            rows = [(TEXTS, block, None, None, None, None, _pack(ids), _pack(learn.astype(np.uint8) + 2 * empty_id.astype(np.uint8)), _pack(lengths), _pack(place))]
+            for bucket, (a, b) in enumerate(pairwise(cuts(words, buckets))):
+                if b > a:
+                    rows.append((bucket % SHARES, block, bucket, _pack_words(words[a:b]), _pack_words(contexts[a:b]), _pack(counts[a:b]), *[None] * 4))
             return _table(BLOCKS, rows).combine_chunks().to_batches()[0]
 
         size = 0
@@ -125,16 +150,15 @@ def count_blocks(docs: DataFrame, buckets: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text", "learn").mapInArrow(run, BLOCKS)
 
 
-def merge_counts(words: list[np.ndarray], contexts: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Pairs with their summed counts, sorted by word and context; pairs that no text to learn from has are left out."""
-    w, u, c = np.concatenate(words), np.concatenate(contexts), np.concatenate(counts).astype(np.int64)
-    w, u, c = w[c > 0], u[c > 0], c[c > 0]
-    order = np.lexsort((u, w))
-    w, u, c = w[order], u[order], c[order]
+def merge_counts(words: np.ndarray, contexts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs, sorted by word and context, with their summed counts; and the place of each given pair among them."""
+    order = np.lexsort((contexts, words))
+    w, u = words[order], contexts[order]
     new = np.ones(len(w), bool)
     new[1:] = (w[1:] != w[:-1]) | (u[1:] != u[:-1])
-    first = np.flatnonzero(new)
-    return w[first], u[first], np.add.reduceat(c, first) if len(first) else c
+    place = np.empty(len(w), np.int64)
+    place[order] = np.cumsum(new) - 1
+    return w[new], u[new], np.bincount(place, counts).astype(np.int64), place
 
 
 def seat(customers: np.ndarray, opening: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
@@ -232,37 +256,29 @@ def probabilities(pairs: tuple[np.ndarray, np.ndarray, np.ndarray], sweeps: list
     return out / len(sweeps), found
 
 
-#: Arrays on their way between buckets and the parts of the context table. Rows of a bucket alone have a part below
-#: 0, those of a part alone a bucket below 0: -1 for what stays, -2 - n for what sweep n left.
-PARCELS = "bucket int, part int, data array<binary>"
+#: Arrays of a bucket, of a part of the context table, or on their way from one to the other.
+PARCELS = "kind int, bucket int, part int, data array<binary>"
+#: What a bucket seats; what it needs to answer for its pairs; contexts on their way to the parts.
+MODEL, PAIRS, ASKED = 0, 1, 2
+#: A part's restaurants; where each bucket's contexts lie in them.
+RESTAURANTS, PLACES = 3, 4
+#: What a sweep left in the buckets, or in the parts; numbers on their way between them.
+LEFT, SENT = 5, 6
 
 
-def by_part(contexts: np.ndarray, parts: int) -> list[tuple[int, np.ndarray]]:
-    """Each part of the context table that has any of the contexts, and their places."""
-    of = (contexts % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(of, kind="stable")
-    edges = np.searchsorted(of[order], np.arange(parts + 1))
-    return [(part, order[a:b]) for part, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
+def _of_kind(table: pa.Table, kind: int) -> list[dict]:
+    """The rows of a kind, by part and bucket."""
+    return sorted((r for r in table.to_pylist() if r["kind"] == kind), key=lambda r: (r["part"], r["bucket"]))
 
 
-def _small(values: np.ndarray) -> bytes:
-    return _pack(values.astype(np.uint32))
+def with_kind(table: Stored, kind: int) -> DataFrame:
+    """The rows of a kind, with the column that says so."""
+    return table.read(kind).select(F.lit(kind).alias("kind"), "bucket", "part", "data")
 
 
-def _numbers(data: bytes) -> np.ndarray:
-    return _unpack(data, np.uint32).astype(np.int64)
-
-
-def _parcels(table: pa.Table) -> dict[tuple[int, int], list[bytes]]:
-    return {(r["bucket"], r["part"]): r["data"] for r in table.to_pylist()}
-
-
-def _received(parcels: dict[tuple[int, int], list[bytes]], bucket: int, contexts: np.ndarray, parts: int, column: int = 0) -> np.ndarray:
-    """What the parts sent back for the bucket's contexts, in the contexts' order."""
-    out = np.zeros(len(contexts), np.int64)
-    for part, places in by_part(contexts, parts):
-        out[places] = _numbers(parcels[bucket, part][column])
-    return out
+def _joined(rows: list[dict], column: int = 0) -> np.ndarray:
+    """What the parts sent to a bucket, in the order of its contexts."""
+    return np.concatenate([np.zeros(0, np.int64), *(_numbers(r["data"][column]) for r in rows)])
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -275,32 +291,31 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learn from, all words are equally unlikely. Rows that repeat are scored and learnt from each.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    buckets = max(96, docs.rdd.getNumPartitions())
-    blocks = saved(count_blocks(docs, buckets))
-    counted = blocks.where("bucket >= 0").select("block", "bucket", "words", "contexts", "counts")
-
-    def columns(table: pa.Table) -> list[list[np.ndarray]]:
-        return [[unpack(x) for x in table[name].to_pylist()] for name, unpack in (("words", _unpack_words), ("contexts", _unpack_words), ("counts", _numbers))]
-
-    def seated(model: Bucket, number: int, contexts: np.ndarray, at: np.ndarray) -> list[tuple]:
-        """The tables that a sweep left, for the bucket itself and for the parts."""
-        tables = np.bincount(at, model.tables, len(contexts))
-        own = (model.bucket, -2 - number, [_small(model.tables), _small(model.root_tables), model.sums().tobytes()])
-        return [own, *((model.bucket, part, [_pack(contexts[places]), _small(tables[places])]) for part, places in by_part(contexts, buckets))]
+    buckets = parts = max(96, docs.rdd.getNumPartitions())
+    blocks = Stored(count_blocks(docs, buckets), "share")
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
-        """One row of the bucket's pairs with several customers, and for each part all contexts with their customers and single tables."""
         bucket = key[0].as_py()
-        words, contexts, counts = columns(table)
-        w, u, c = merge_counts(words, contexts, counts)
-        every = np.unique(np.concatenate(contexts))
-        at = np.searchsorted(every, u)
+        words, contexts, counts = ([unpack(x) for x in table[name].to_pylist()] for name, unpack in (("words", _unpack_words), ("contexts", _unpack_words), ("counts", _numbers)))
+        edges = np.cumsum([0, *map(len, words)])
+        w, u, c, place = merge_counts(*map(np.concatenate, (words, contexts, counts)))
+        every, at = np.unique(u, return_inverse=True)
+        several, seat_at = np.unique(at[c > 1], return_inverse=True)  # contexts whose tables can change
+        sums = np.array([c.sum(), len(np.unique(w[c > 0]))], float)
+        model = [*map(_small, word_pairs(w[c > 0], c[c > 0])), _small(seat_at), _rising(cuts(every[several], parts)), sums.tobytes()]
+        pairs = [_rising(np.unique(w, return_inverse=True)[1]), _small(at), _small(c), _pack(table["block"].to_numpy()), *(_rising(place[a:b]) for a, b in pairwise(edges))]
         customers, singles = np.bincount(at, c, len(every)), np.bincount(at[c == 1], minlength=len(every))
-        own = (bucket, -1, [*map(_small, word_pairs(w, c)), _pack_words(u[c > 1]), np.array([c.sum(), len(np.unique(w))], float).tobytes()])
-        return _table(PARCELS, [own, *((bucket, part, [_pack(every[places]), _small(customers[places]), _small(singles[places])]) for part, places in by_part(every, buckets))])
+        changes = np.isin(np.arange(len(every)), several)
+        asked = [(ASKED, bucket, part, [_pack(every[a:b]), _small(customers[a:b]), _small(singles[a:b]), _small(changes[a:b])]) for part, (a, b) in enumerate(pairwise(cuts(every, parts))) if b > a]
+        return _table(PARCELS, [(MODEL, bucket, -1, model), (PAIRS, bucket, -1, pairs), *asked])
+
+    merged = []
+    for share in range(SHARES):
+        merged.append(Stored(blocks.read(share).groupBy("bucket").applyInArrow(merge, PARCELS), "kind"))
+        blocks.drop(share)
 
-    merged = saved(counted.groupBy("bucket").applyInArrow(merge, PARCELS))
-    pairs, asked = merged.where("part = -1"), merged.where("part >= 0")
+    def of(kind: int) -> DataFrame:
+        return reduce(DataFrame.union, (with_kind(table, kind) for table in merged))
 
     def collected(table: DataFrame) -> np.ndarray:
         """The sum of the two numbers that end each bucket's row."""
@@ -314,29 +329,33 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
         return np.array(table.select("data").mapInArrow(add, "a double, b double").agg(F.coalesce(F.sum("a"), F.lit(0.0)), F.coalesce(F.sum("b"), F.lit(0.0))).first())
 
-    tokens, types = map(int, collected(pairs))
+    models = of(MODEL)
+    tokens, types = map(int, collected(models))
 
     def gather(key: tuple, table: pa.Table) -> pa.Table:
-        """A part of the context table: contexts, customers, single tables."""
-        contexts, customers, singles = (np.concatenate([unpack(data[i]) for data in table["data"].to_pylist()]) for i, unpack in enumerate((lambda x: _unpack(x, np.uint64), _numbers, _numbers)))
-        every, at = np.unique(contexts, return_inverse=True)
-        return _table(PARCELS, [(-1, key[0].as_py(), [_pack(every), *(_pack(np.bincount(at, x, len(every)).astype(np.int64)) for x in (customers, singles))])])
-
-    restaurants = saved(asked.groupBy("part").applyInArrow(gather, PARCELS))
-
-    def totals_of(number: int):
-        def run(part: pa.Table, sent: pa.Table) -> pa.Table:
-            """Adds up a part's tables; answers each bucket, and keeps all."""
-            contexts, _, totals = part["data"].to_pylist()[0]
-            contexts, totals = _unpack(contexts, np.uint64), _unpack(totals, np.int64).copy()
-            asked_for = []
-            for (bucket, key), data in _parcels(sent).items():
-                at = np.searchsorted(contexts, _unpack(data[0], np.uint64))
-                totals[at] += _numbers(data[1])
-                asked_for.append((bucket, key, at))
-            return _table(PARCELS, [(-2 - number, part["part"][0].as_py(), [_pack(totals)]), *((bucket, key, [_small(totals[at])]) for bucket, key, at in asked_for)])
-
-        return run
+        """A part's restaurants (customers, single tables, and for each bucket those whose tables it can change), and where all of a bucket's contexts lie."""
+        part, rows = key[0].as_py(), _of_kind(table, ASKED)
+        contexts, customers, singles, changes = ([unpack(r["data"][i]) for r in rows] for i, unpack in enumerate((lambda x: _unpack(x, np.uint64), _numbers, _numbers, _numbers)))
+        every, at = np.unique(np.concatenate(contexts), return_inverse=True)
+        totals = [_small(np.bincount(at, np.concatenate(x), len(every))) for x in (customers, singles)]
+        places = np.split(at, np.cumsum([len(x) for x in contexts])[:-1])
+        senders = _small(np.array([r["bucket"] for r in rows]))
+        return _table(PARCELS, [(RESTAURANTS, -1, part, [*totals, senders, *(_rising(x[y > 0]) for x, y in zip(places, changes, strict=True))]), (PLACES, -1, part, [senders, *map(_rising, places)])])
+
+    parted = Stored(of(ASKED).groupBy("part").applyInArrow(gather, PARCELS), "kind")
+    for table in merged:
+        table.drop(ASKED)
+    restaurants, places = (with_kind(parted, kind) for kind in (RESTAURANTS, PLACES))
+
+    def add_tables(part: pa.Table, sent: pa.Table) -> pa.Table:
+        """Adds up a part's tables; answers each bucket, and keeps all."""
+        key = part["part"][0].as_py()
+        _, totals, senders, *changes = part["data"].to_pylist()[0]
+        totals, at = _numbers(totals), dict(zip(_numbers(senders).tolist(), map(_risen, changes), strict=True))
+        rows = _of_kind(sent, SENT)
+        for r in rows:
+            totals[at[r["bucket"]]] += _numbers(r["data"][0])
+        return _table(PARCELS, [(LEFT, -1, key, [_small(totals)]), *((SENT, r["bucket"], key, [_small(totals[at[r["bucket"]]])]) for r in rows)])
 
     def model_of(own: list[bytes], bucket: int, left: list[bytes] | None) -> Bucket:
         model = Bucket(bucket, *map(_numbers, own[:3]))
@@ -346,81 +365,74 @@ def score_texts(docs: DataFrame) -> DataFrame:
 
     def swept(number: int, sums: np.ndarray | None):
         def run(own: pa.Table, sent: pa.Table) -> pa.Table:
-            parcels = _parcels(own)
-            bucket = own["bucket"][0].as_py()
-            data = parcels[bucket, -1]
-            model = model_of(data, bucket, parcels[bucket, -1 - number] if number else None)
-            contexts, at = np.unique(_unpack_words(data[3]), return_inverse=True)
+            """Seats the bucket's customers, at first one table for each pair; keeps the tables, and sends their numbers by context."""
+            bucket, data = own["bucket"][0].as_py(), _of_kind(own, MODEL)[0]["data"]
+            at, edges = _numbers(data[3]), _risen(data[4])
+            model = model_of(data, bucket, next((r["data"] for r in _of_kind(own, LEFT)), None))
             if number:
-                model.sweep(number, _received(_parcels(sent), bucket, contexts, buckets)[at], sums, types)
-            return _table(PARCELS, seated(model, number, contexts, at))
+                model.sweep(number, _joined(_of_kind(sent, SENT))[at], sums, types)
+            tables = np.bincount(at, model.tables, edges[-1])
+            left = (LEFT, bucket, -1, [_small(model.tables), _small(model.root_tables), model.sums().tobytes()])
+            return _table(PARCELS, [left, *((SENT, bucket, part, [_small(tables[a:b])]) for part, (a, b) in enumerate(pairwise(edges)) if b > a)])
 
         return run
 
-    left, sent, sums, kept, totals = pairs.limit(0), pairs.limit(0), [], [], []
+    seated, answered, sums = [], [], []
     for number in range(SWEEPS + 1):
+        own, sent = models, models.limit(0)
+        if number:
+            own, sent = models.union(with_kind(seated[-1], LEFT)), with_kind(answered[-1], SENT)
         run = swept(number, sums[-1] if sums else None)
-        out = saved(pairs.union(left).groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(run, PARCELS))
-        left = out.where("part < 0")
-        sums.append(collected(left))
-        answered = saved(restaurants.groupBy("part").cogroup(out.where("part >= 0").groupBy("part")).applyInArrow(totals_of(number), PARCELS))
-        sent = answered.where("bucket >= 0")
-        if number > SWEEPS - AVERAGED:
-            kept.append(left)
-            totals.append(answered.where("bucket < 0"))
+        seated.append(Stored(own.groupBy("bucket").cogroup(sent.groupBy("bucket")).applyInArrow(run, PARCELS), "kind"))
+        sums.append(collected(seated[-1].read(LEFT)))
+        answered.append(Stored(restaurants.groupBy("part").cogroup(with_kind(seated[-1], SENT).groupBy("part")).applyInArrow(add_tables, PARCELS), "kind"))
     last = range(SWEEPS - AVERAGED + 1, SWEEPS + 1)
 
-    def look_up(part: pa.Table, sent: pa.Table) -> pa.Table:
+    def numbered(tables: list[Stored]) -> list[DataFrame]:
+        """What each of the last sweeps left, as kinds from -1 down."""
+        return [tables[n].read(LEFT).select(F.lit(-n).alias("kind"), "bucket", "part", "data") for n in last]
+
+    def look_up(key: tuple, table: pa.Table) -> pa.Table:
         """For all contexts of each bucket the customers, and the tables after each of the last sweeps."""
-        parcels, key = _parcels(part), part["part"][0].as_py()
-        contexts, customers, _ = parcels[-1, key]
-        contexts, columns = _unpack(contexts, np.uint64), [_unpack(x, np.int64) for x in (customers, *(parcels[-2 - n, key][0] for n in last))]
-        rows = []
-        for (bucket, _), data in _parcels(sent).items():
-            at = np.searchsorted(contexts, _unpack(data[0], np.uint64))
-            rows.append((bucket, key, [_small(column[at]) for column in columns]))
-        return _table(PARCELS, rows)
-
-    everything = restaurants
-    for table in totals:
-        everything = everything.union(table)
-    known = everything.groupBy("part").cogroup(asked.groupBy("part")).applyInArrow(look_up, PARCELS).union(pairs)
-    for table in kept:
-        known = known.union(table)
+        customers = _of_kind(table, RESTAURANTS)[0]["data"][0]
+        columns = [_numbers(x) for x in (customers, *(_of_kind(table, -n)[0]["data"][0] for n in last))]
+        senders, *places = _of_kind(table, PLACES)[0]["data"]
+        return _table(PARCELS, [(SENT, bucket, key[0].as_py(), [_small(column[at]) for column in columns]) for bucket, at in zip(_numbers(senders).tolist(), map(_risen, places), strict=True)])
 
+    known = reduce(DataFrame.union, [restaurants, places, *numbered(answered)]).groupBy("part").applyInArrow(look_up, PARCELS)
     answer_schema = "block long, bucket int, chances binary, known binary"
 
-    def answer(table: pa.Table, known: pa.Table) -> pa.Table:
-        bucket, parcels = table["bucket"][0].as_py(), _parcels(known)
-        words, contexts, counts = columns(table)
-        edges = np.cumsum([0, *map(len, words)])
-        learnt = merge_counts(words, contexts, counts)
-        words, contexts = np.concatenate(words), np.concatenate(contexts)
-        every, at = np.unique(contexts, return_inverse=True)
-        customers, *tables = (_received(parcels, bucket, every, buckets, i)[at] for i in range(AVERAGED + 1))
-        sweeps = [(model_of(parcels[bucket, -1], bucket, parcels[bucket, -2 - n]), sums[n], total) for n, total in zip(last, tables, strict=True)]
+    def answer(key: tuple, table: pa.Table) -> pa.Table:
+        """Chance and count of each block's pairs."""
+        bucket, own, looked_up = key[0].as_py(), _of_kind(table, MODEL)[0]["data"], _of_kind(table, SENT)
+        words, contexts, counts, blocks, *places = _of_kind(table, PAIRS)[0]["data"]
+        words, contexts, counts = _risen(words), _numbers(contexts), _numbers(counts)
+        customers, *tables = (_joined(looked_up, i)[contexts] for i in range(AVERAGED + 1))
+        sweeps = [(model_of(own, bucket, _of_kind(table, -n)[0]["data"]), sums[n], total) for n, total in zip(last, tables, strict=True)]
+        learnt = tuple(x[counts > 0] for x in (words, contexts, counts))
         chances, found = probabilities(learnt, sweeps, types, customers, words, contexts)
-        return _table(answer_schema, [(block, bucket, _pack(chances[a:b].astype(np.float32)), _small(found[a:b])) for block, a, b in zip(table["block"].to_pylist(), edges, edges[1:], strict=False)])
+        return _table(answer_schema, [(block, bucket, _pack(chances[at].astype(np.float32)), _small(found[at])) for block, at in zip(_unpack(blocks, np.int64).tolist(), map(_risen, places), strict=True)])
+
+    answers = Stored(reduce(DataFrame.union, [known, models, of(PAIRS), *numbered(seated)]).groupBy("bucket").applyInArrow(answer, answer_schema))
+    for table in (*merged, parted, *seated, *answered):
+        table.drop()
 
     result_schema = "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double, learn boolean"
 
     def add_up(texts: pa.Table, answers: pa.Table) -> pa.Table:
         text = texts.to_pylist()[0]
-        ids, flags, lengths, places, of = (_unpack(text[name], kind) for name, kind in (("docs", np.int64), ("learns", np.uint8), ("lengths", np.int64), ("places", np.uint32), ("buckets", np.uint32)))
+        ids, flags, lengths, places = (_unpack(text[name], kind) for name, kind in (("docs", np.int64), ("learns", np.uint8), ("lengths", np.int64), ("places", np.uint32)))
         answers = answers.sort_by("bucket")
-        order = np.argsort(of, kind="stable")
-        chance, count = np.empty(len(of)), np.empty(len(of), np.int64)
-        chance[order] = np.log10(np.concatenate([_unpack(x, np.float32) for x in answers["chances"].to_pylist()]).astype(float))
-        count[order] = np.concatenate([_unpack(x, np.uint32) for x in answers["known"].to_pylist()])
+        chance = np.log10(np.concatenate([_unpack(x, np.float32) for x in answers["chances"].to_pylist()]).astype(float))
+        count = np.concatenate([_numbers(x) for x in answers["known"].to_pylist()])
         starts = np.cumsum(lengths) - lengths
         add = lambda values: np.add.reduceat(values[places], starts)
         base = np.log10((count + 1) / (tokens + types + 1))
         found = [pa.array(ids, mask=flags >= 2), pa.array(lengths), pa.array(add((count > 0).astype(np.int64))), pa.array(np.full(len(ids), tokens)), pa.array(add(base)), pa.array(add(chance)), pa.array(flags % 2 == 1)]
         return pa.table(found, names=[part.split()[0] for part in result_schema.split(", ")])
 
-    texts = blocks.where("bucket = -1").select("block", "docs", "learns", "lengths", "places", "buckets")
-    answers = counted.groupBy("bucket").cogroup(known.groupBy("bucket")).applyInArrow(answer, answer_schema)
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(add_up, result_schema)
+    texts = blocks.read(TEXTS).select("block", "docs", "learns", "lengths", "places")
+    return texts.groupBy("block").cogroup(answers.read().groupBy("block")).applyInArrow(add_up, result_schema)
 
 
 def held_out():
