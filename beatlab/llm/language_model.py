@@ -291,7 +291,8 @@ def score_texts(docs: DataFrame) -> DataFrame:
     learn from, all words are equally unlikely. Rows that repeat are scored and learnt from each.
     """
     docs = docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn"))
-    buckets = parts = max(96, docs.rdd.getNumPartitions())
+    buckets = max(96, docs.rdd.getNumPartitions())
+    parts = int(4 * buckets**0.5)  # a vocabulary grows about as the square root of its corpus
     blocks = Stored(count_blocks(docs, buckets), "share")
 
     def merge(key: tuple, table: pa.Table) -> pa.Table:
