@@ -25,7 +25,9 @@ LEAST_WORDS, MOST_REPEATED = 10, 20
 #: The forest: trees, texts that each is grown on, and the seed of the random splits.
 TREES, TREE_TEXTS, SEED = 100, 256, 11
 #: Bounds of the samples: texts the forest is grown on, and labelled texts that set its threshold.
-SAMPLE, LABELLED = 8192, 8192
+SAMPLE = 8192
+#: Steps between 0 and 1 in which labelled texts are counted by score.
+SCORES = 10_000
 #: Most good texts, as a share, that the threshold may reject.
 GOOD_REJECTED = 0.01
 
@@ -183,19 +185,17 @@ class IsolationForest:
         return 2.0 ** (-total / len(self.trees) / self.scale)
 
 
-def threshold(scores: np.ndarray, good: np.ndarray) -> float:
-    """The score from which on texts are rejected.
+def threshold(scores: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
+    """The score from which on texts are rejected; good, bad: how many labelled texts have each score.
 
     Of the thresholds that reject at most GOOD_REJECTED of the good texts, the one that rejects the most
     bad texts over good ones; 1.01, which rejects none, without labelled texts of both kinds.
     """
-    if not good.any() or good.all():
+    if not good.sum() or not bad.sum():
         return 1.01
-    order = np.argsort(-scores, kind="stable")
-    ranked = good[order]
-    good_share, bad_share = np.cumsum(ranked) / good.sum(), np.cumsum(~ranked) / (~good).sum()
-    last = np.append(scores[order][1:] < scores[order][:-1], True)  # texts of equal score go together
-    worth = np.where(last & (good_share <= GOOD_REJECTED), bad_share - good_share, 0)
+    order = np.argsort(-scores)
+    good_share, bad_share = (np.cumsum(x[order]) / x.sum() for x in (good, bad))
+    worth = np.where(good_share <= GOOD_REJECTED, bad_share - good_share, 0)
     best = int(np.argmax(worth))
     return float(scores[order][best]) if worth[best] > 0 else 1.01
 
@@ -220,25 +220,25 @@ def _measured(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Grows the forest on SAMPLE texts of docs and sets its threshold by LABELLED labelled ones.
+    """Grows the forest on SAMPLE texts of docs, those with the smallest hashes of their ids, and sets its threshold by all labelled texts.
 
-    docs: doc_id and text. labels: doc_id and quality (1 good, 0 bad; null is passed over). Both samples
-    are the ids with the smallest hashes. Only texts that pass the fixed rules count.
+    docs: doc_id and text. labels: doc_id and quality (1 good, 0 bad; null is passed over; a document that has
+    both counts as bad). Only texts that pass the fixed rules count. Scores are rounded down to one of SCORES
+    steps, so that the labelled texts reach the driver as so many counts at most.
     """
-    spread = lambda: (F.xxhash64("doc_id"), F.col("doc_id"))
-    labelled = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality")).orderBy(*spread()).limit(LABELLED)
-    sample = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(*spread()).limit(SAMPLE)
-    chosen = sample.withColumn("quality", F.lit(None).cast("int")).unionByName(labelled).groupBy("doc_id").agg(F.max("quality").alias("quality"), F.count_if(F.col("quality").isNull()).alias("sampled"))
-    texts = docs.join(F.broadcast(chosen.select("doc_id")), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
-    rows = _measured(texts).join(F.broadcast(chosen), "doc_id").collect()
-    rows.sort(key=lambda r: r.doc_id)
+    sample = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE)
+    texts = docs.join(F.broadcast(sample), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
+    rows = sorted(_measured(texts).collect(), key=lambda r: r.doc_id)
     counts = np.array([r.counts for r in rows], np.int64).reshape(-1, 5)
     features = np.array([r.features for r in rows], float).reshape(-1, len(FEATURES))
-    passed = ~base_failed(counts)
-    forest = IsolationForest(features[passed & np.array([r.sampled > 0 for r in rows], bool)])
-    known = passed & np.array([r.quality is not None for r in rows], bool)
-    good = np.array([r.quality == 1 for r in rows], bool)
-    return QualityModel(forest, threshold(forest.score(features[known]), good[known]))
+    forest = IsolationForest(features[~base_failed(counts)])
+
+    labelled = labels.where("doc_id is not null and quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    judged = judge_quality(docs.select(F.col("doc_id").cast("long"), "text"), QualityModel(forest, 1.01)).where("not base_failed")
+    steps = judged.select("doc_id", F.floor(F.col("outlier_score") * SCORES).alias("step")).join(labelled, "doc_id")
+    found = steps.groupBy("step").agg(F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")).collect()
+    steps, good, bad = (np.array([r[i] for r in found], np.int64) for i in range(3))
+    return QualityModel(forest, threshold(steps / SCORES, good, bad))
 
 
 RESULT = f"{COUNTS}, base_failed boolean, kept boolean, outlier_score double"

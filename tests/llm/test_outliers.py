@@ -40,10 +40,29 @@ def test_forest_scores_outliers_higher():
 
 
 def test_threshold_spares_good_texts():
-    scores = np.array([0.9] * 50 + [0.4] * 950)
-    good = np.array([False] * 45 + [True] * 5 + [True] * 950)
-    assert outliers.threshold(scores, good) == 0.9
-    assert outliers.threshold(scores, np.ones(1000, bool)) > 1
+    scores, good, bad = np.array([0.4, 0.9]), np.array([950, 5]), np.array([0, 45])
+    assert outliers.threshold(scores, good, bad) == 0.9
+    assert outliers.threshold(scores, good + bad, 0 * bad) > 1
+
+
+def test_threshold_is_the_best_over_all_labelled_texts(spark):
+    # Texts made up for the test.
+    rng = np.random.default_rng(4)
+    words = np.array("river stone green walk morning paper window seven quiet bread".split())
+    rows = [(i, " ".join(f"{w}{n}" for w, n in zip(rng.choice(words, 40), rng.integers(0, 99, 40)))) for i in range(900)]
+    rows += [(i, " ".join("$$%#|" * int(n) for n in rng.integers(1, 30, 15 + i % 9))) for i in range(900, 940)]
+    quality = {i: int(i < 900) for i, _ in rows if i % 3}
+    model = outliers.fit_quality(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([*quality.items()], "doc_id long, quality int"))
+    found = outliers.measure(pa.array([text for i, text in rows if i in quality]))
+    good = np.array([*quality.values()])[~outliers.base_failed(found.counts)] == 1
+    scores = model.forest.score(found.features)[~outliers.base_failed(found.counts)]
+
+    def worth(limit: float) -> float:
+        rejected = scores >= limit
+        return rejected[~good].mean() - rejected[good].mean() if rejected[good].mean() <= outliers.GOOD_REJECTED else 0
+
+    assert worth(model.threshold) > 0.5
+    assert worth(model.threshold) == max(worth(np.floor(s * outliers.SCORES) / outliers.SCORES) for s in scores)
 
 
 def test_odd_rows(spark):
