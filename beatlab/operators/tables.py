@@ -201,13 +201,10 @@ def filter_class(signals: DataFrame, dataset: str = "mitbih", labels=(1, 2, 3))
     return signals.where((F.col("dataset") == dataset) & F.col("label").isin(labels))
 
 
-def union_sources(frames: list[DataFrame]) -> DataFrame:
-    """Positional UNION ALL of beat sets with the same columns; duplicates are kept and labels come
+def union_sources(signals: DataFrame, source_tables) -> DataFrame:
+    """Beats of several source tables as one set, read in one pass; duplicates are kept and labels come
     from the rows, never from the file name."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return signals.where(F.col("source_table").isin(*source_tables))
 
 
 def ptbdb_pool(signals: DataFrame) -> DataFrame:

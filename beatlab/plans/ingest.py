@@ -63,7 +63,7 @@ def import_csv_beats(spark: SparkSession, paths, out: str | None = None) -> Data
     """
     out = (out or store.fresh_folder(spark, "csv-beats")).rstrip("/")
     tagged = src.tag_source(read_beat_lines(spark, paths))
-    checked = tagged.withColumn("reason", src.reject_reason(tagged))
+    checked = tagged.withColumn("reason", src.reject_reason())
     signals = checked.where("reason is null").select(
         "source_table", "dataset", F.col("samples").cast("array<float>").alias("signal"), F.col("label").cast("int").alias("label")
     )

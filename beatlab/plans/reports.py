@@ -20,6 +20,12 @@ def _valid(spark: SparkSession, root: str, keep_samples: bool = False, signal: b
     return src.ingest(load(spark, root, "ecg_beats"), keep_samples, with_signal=signal)
 
 
+def _measured(spark: SparkSession, root: str, **measures) -> DataFrame:
+    """Valid beats with numbers computed from their samples; the samples themselves are not shuffled."""
+    checked = src.validated(load(spark, root, "ecg_beats"), with_samples=False, measures=measures)
+    return src.accepted(checked, measures=measures)
+
+
 # Latest delivery per file line, tagged and checked, as plain SQL.
 CHECKED_BEATS_SQL = """
 WITH latest AS (
@@ -195,7 +201,7 @@ SELECT dataset, m.f AS first_file, m.l AS first_line, n_lines, labels, conflict
 
 def approx_distinct_beats(spark: SparkSession, root: str) -> DataFrame:
     """One-pass estimate of distinct signals per source table."""
-    return ops.approx_distinct_signals(_valid(spark, root, keep_samples=True))
+    return ops.approx_distinct_signals(_measured(spark, root, samples_hash=F.xxhash64("samples")), values="samples_hash")
 
 
 def majority_baseline(spark: SparkSession, root: str) -> DataFrame:
@@ -239,8 +245,7 @@ SELECT source_file, line_no, label FROM valid WHERE dataset = 'mitbih' AND label
 def union_sources(spark: SparkSession, root: str) -> DataFrame:
     """Pools the ptbdb normal and abnormal files; labels come from the rows."""
     valid = _valid(spark, root, signal=True)
-    parts = [valid.where(F.col("source_table") == t) for t in ops.PTBDB_FILE_CLASS]
-    return ops.union_sources([p.where(F.col("dataset") == "ptbdb") for p in parts]).select(
+    return ops.union_sources(valid, ops.PTBDB_FILE_CLASS).select(
         "source_file", "line_no", "source_table", "signal", "label"
     )
 
@@ -263,7 +268,7 @@ FROM valid GROUP BY dataset, source_table
 
 def approx_delivery_delay(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quantiles between recording and first arrival, per source table."""
-    first = src.tag_source(src.earliest_deliveries(load(spark, root, "ecg_beats")))
+    first = src.validated(load(spark, root, "ecg_beats"), with_samples=False, latest=False)
     return ops.delivery_delay_quantiles(first)
 
 
@@ -298,7 +303,8 @@ FROM per_file p JOIN outcome o USING (source_file) LEFT JOIN redelivered r USING
 
 def unscaled_beats(spark: SparkSession, root: str) -> DataFrame:
     """Valid beats delivered without scaling to [0, 1], per source table."""
-    return ops.unscaled_beats(_valid(spark, root, keep_samples=True)).select(
+    beats = _measured(spark, root, low=F.array_min("samples"), high=F.array_max("samples"))
+    return ops.unscaled_beats(beats.withColumn("samples", F.array("low", "high"))).select(
         "dataset", "source_table", "n_beats", "n_unscaled", "share", "min_sample", "max_sample"
     )
 

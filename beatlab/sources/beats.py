@@ -91,19 +91,16 @@ def latest_deliveries(beats: DataFrame) -> DataFrame:
     return _deliveries(beats, latest=True)
 
 
-def earliest_deliveries(beats: DataFrame) -> DataFrame:
-    """One row per (source_file, line_no): its first delivery."""
-    return _deliveries(beats, latest=False)
-
-
 def _valid_label(label: Column, dataset: Column) -> Column:
     k = num_classes_of(dataset)
     return ~F.isnan(label) & (label >= 0) & (label < k) & (label == F.floor(label))
 
 
-def _rules() -> list[tuple[str, Column]]:
-    """Validation rules of a tagged delivery in the order they are checked: (reason, broken)."""
-    samples, label, dataset = F.col("samples"), F.col("label"), F.col("dataset")
+def _rules(dataset: Column | None = None) -> list[tuple[str, Column]]:
+    """Validation rules of a delivery in the order they are checked: (reason, broken). A delivery that is
+    not tagged yet needs its ``dataset``."""
+    samples, label = F.col("samples"), F.col("label")
+    dataset = F.col("dataset") if dataset is None else dataset
     bad_element = F.exists(samples, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(_INF)))
     return [
         ("unknown_dataset", ~dataset.isin(*DATASET_CLASSES)),
@@ -115,15 +112,15 @@ def _rules() -> list[tuple[str, Column]]:
     ]
 
 
-def reject_reason(df: DataFrame | None = None) -> Column:
-    """The first validation rule a tagged delivery breaks, or null when it passes."""
+def reject_reason(dataset: Column | None = None) -> Column:
+    """The first validation rule a delivery breaks, or null when it passes; ``dataset`` as in :func:`_rules`."""
     expr = None
-    for name, broken in _rules():
+    for name, broken in _rules(dataset):
         expr = F.when(broken, F.lit(name)) if expr is None else expr.when(broken, F.lit(name))
     return expr
 
 
-def reason_code(df: DataFrame | None = None) -> Column:
+def reason_code() -> Column:
     """0 for a passing delivery, else 1 + the index in ``REJECT_REASONS`` of the first rule broken."""
     expr = None
     for i, (_, broken) in enumerate(_rules(), start=1):
@@ -135,17 +132,21 @@ def reason_of_code(code: Column) -> Column:
     return F.when(code > 0, F.element_at(F.array(*[F.lit(r) for r in REJECT_REASONS]), code))
 
 
-def validated(beats: DataFrame, with_samples: bool = True, latest: bool = True) -> DataFrame:
+def validated(
+    beats: DataFrame, with_samples: bool = True, latest: bool = True, measures: dict[str, Column] | None = None
+) -> DataFrame:
     """Latest (or with ``latest=False``, first) delivery per line, tagged with source table and
     dataset and its reject ``reason`` (null for an accepted line).
 
     Without ``with_samples`` the verdict is computed on every delivered row first and only
     fixed-width columns are reduced per line (one ``max_by`` each, so hash aggregation applies):
-    the signals never cross the network. Reports that need no signal use this form.
+    the signals never cross the network. Reports that need no signal use this form. ``measures`` adds
+    numbers computed from each delivered row, such as its lowest sample.
     """
+    measures = measures or {}
     if with_samples:
         tagged = tag_source(_deliveries(beats, latest))
-        return tagged.withColumn("reason", reject_reason(tagged))
+        return tagged.withColumn("reason", reject_reason())
     checked = tag_source(beats)
     rows = checked.select(
         "source_file",
@@ -155,6 +156,7 @@ def validated(beats: DataFrame, with_samples: bool = True, latest: bool = True)
         "label",
         F.when(F.col("samples").isNotNull(), F.size("samples")).cast("int").alias("n_samples"),
         reason_code().alias("_code"),
+        *[measure.alias(name) for name, measure in measures.items()],
     )
     at = F.col("received_at")
     pick, edge = (F.max_by, F.max) if latest else (F.min_by, F.min)
@@ -164,6 +166,7 @@ def validated(beats: DataFrame, with_samples: bool = True, latest: bool = True)
         pick("label", at).alias("label"),
         pick("n_samples", at).alias("n_samples"),
         pick("_code", at).alias("_code"),
+        *[pick(name, at).alias(name) for name in measures],
     )
     return tag_source(one).withColumn("reason", reason_of_code(F.col("_code"))).drop("_code")
 
@@ -180,10 +183,10 @@ def record_id(file_col: Column, line_col: Column) -> Column:
     return F.conv(F.substring(digest, 1, 16), 16, -10).cast("bigint")
 
 
-def accepted(checked: DataFrame, keep_samples: bool = False) -> DataFrame:
+def accepted(checked: DataFrame, keep_samples: bool = False, measures=()) -> DataFrame:
     """Typed signal records of the lines that pass validation. ``keep_samples`` also keeps the
     delivered double-precision ``samples``, for reports that compare beats exactly. A validated
-    frame without samples gives the records without ``signal``."""
+    frame without samples gives the records without ``signal``. ``measures`` names further columns to keep."""
     has_samples = "samples" in checked.columns
     extra = ["samples"] if keep_samples else []
     signal = [F.col("samples").cast("array<float>").alias("signal")] if has_samples else []
@@ -199,6 +202,7 @@ def accepted(checked: DataFrame, keep_samples: bool = False) -> DataFrame:
         "recorded_at",
         "received_at",
         *extra,
+        *measures,
     )
 
 

@@ -1,9 +1,10 @@
 """Streaming jobs: ingestion of landing beat files, daily on-time class counts with a late-beat
 side table, running accuracy of scoring rows, and live learning curves.
 
-Each job reads files matching ``<root>/<table>*.parquet`` as they land, keeps a keyed log of
-per-batch reductions (see :mod:`beatlab.streaming.log`), and returns the current result over the
-log. Rerunning a job on the same ``state`` folder resumes from its checkpoint.
+Each job reads files matching ``<root>/<table>*.parquet`` as they land. Ingestion keeps a log of the
+latest deliveries (see :mod:`beatlab.streaming.log`); counts, accuracy and curves keep the newest row
+of each key as state and log only what changes (see :mod:`beatlab.streaming.tally`). Rerunning a job on
+the same ``state`` folder resumes from its checkpoint.
 """
 
 from __future__ import annotations
@@ -13,14 +14,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatlab.functions.columns import argmax, dataset_of, source_table_of, usable_logits
 from beatlab.operators import history as H
-from beatlab.operators import metrics as M
-from beatlab.operators import scores as S
 from beatlab.plans.ingest import write_ingested
 from beatlab.sources import beats as src
 from beatlab.sources import store
 from beatlab.sources.tables import HISTORY_SCHEMA, SCORE_SCHEMA
 from beatlab.streaming import log as L
+from beatlab.streaming import tally
 
 # Longest delay between recording and arrival for a beat to count on time.
 ON_TIME_HOURS = 48
@@ -31,11 +32,12 @@ def _pattern(root: str, table: str) -> str:
     return os.path.join(root, f"{{{table}.parquet,{table}-*.parquet,{table}.*.parquet}}")
 
 
-def _run(spark, root, table, schema, reduce, name, state, files_per_batch):
-    """(the stream's log after all files present, the stream's folder)"""
+def _tally(spark, root, table, read_schema, keys, place, value, value_schema, name, state, files_per_batch):
+    """(tally of ``value`` over the newest row of each key, after all files present; the stream's folder)"""
     log, checkpoint = L.folders(spark, name, state)
-    L.run_to_log(L.file_stream(spark, _pattern(root, table), schema, files_per_batch), reduce, log, checkpoint)
-    return L.read_log(spark, log).drop("batch"), log.rsplit("/", 1)[0]
+    rows = L.file_stream(tally.state_session(spark), _pattern(root, table), read_schema, files_per_batch)
+    changes = tally.changes(rows, keys, place, value)
+    return tally.run(spark, changes, value_schema, log, checkpoint), log.rsplit("/", 1)[0]
 
 
 def stream_ingest_beats(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
@@ -43,7 +45,10 @@ def stream_ingest_beats(spark: SparkSession, root: str, state: str | None = None
     result keeps the latest across batches, validates it, and equals batch ingestion over all
     files. The merged table and the quarantine of invalid latest deliveries are stored as a new
     version under ``state``."""
-    deltas, folder = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.latest_deliveries, "stream-ingest", state, files_per_batch)
+    log, checkpoint = L.folders(spark, "stream-ingest", state)
+    rows = L.file_stream(spark, _pattern(root, "ecg_beats"), src.BEAT_SCHEMA, files_per_batch)
+    L.run_to_log(rows, src.latest_deliveries, log, checkpoint)
+    deltas, folder = L.read_log(spark, log).drop("batch"), log.rsplit("/", 1)[0]
     checked = src.validated(deltas)
     accepted, _ = write_ingested(checked, store.version_folder(folder), src.validated(deltas, with_samples=False))
     return store.stored(src.accepted(checked), accepted)
@@ -55,53 +60,60 @@ def stream_quarantine(spark: SparkSession, state: str) -> DataFrame:
     return src.quarantine(L.read_log(spark, log).drop("batch"))
 
 
-def _first_valid(deltas: DataFrame) -> DataFrame:
-    checked = src.validated(deltas, with_samples=False, latest=False)
-    return checked.where(F.col("reason").isNull()).select(
-        "source_file", "line_no", "dataset", F.col("label").cast("int").alias("label"), "recorded_at", "received_at"
-    )
-
-
 def utc_day(ts):
-    """The UTC midnight starting the day of ``ts``, whatever the session time zone."""
+    """The UTC midnight starting the day of ``ts``, whatever the session time zone, in microseconds."""
     day = F.lit(86_400_000_000)
-    return F.timestamp_micros(F.floor(F.unix_micros(ts) / day) * day)
+    return F.floor(F.unix_micros(ts) / day) * day
 
 
-def _on_time(first: DataFrame):
-    delay = (F.unix_micros("received_at") - F.unix_micros("recorded_at")).cast("double") / 3.6e9
-    return first.withColumn("delay_hours", F.when(F.col("recorded_at").isNotNull(), delay)).withColumn(
-        "_on_time", F.col("recorded_at").isNotNull() & (F.col("delay_hours") <= ON_TIME_HOURS)
-    )
+def _timed_value():
+    """What a first delivery counts as: its day and class if valid and on time; itself if valid but late
+    or undated; nothing if invalid. Times are in microseconds."""
+    table = source_table_of(F.col("source_file"))
+    dataset, label = dataset_of(table), F.col("label").cast("int").alias("label")
+    recorded, received = F.unix_micros("recorded_at"), F.unix_micros("received_at")
+    valid = src.reject_reason(dataset=dataset).isNull() & received.isNotNull()
+    on_time = recorded.isNotNull() & (received - recorded <= ON_TIME_HOURS * 3_600_000_000)
+    nothing = F.lit(None)
 
+    def value(day, *own):
+        names = ("source_file", "line_no", "recorded", "received")
+        types = ("string", "bigint", "bigint", "bigint")
+        own = own or (nothing,) * len(names)
+        return F.struct(
+            day.cast("bigint").alias("day"), dataset.alias("dataset"), label,
+            *[c.cast(t).alias(n) for c, n, t in zip(own, names, types, strict=True)],
+        )
 
-def class_counts_and_late(deltas: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(daily on-time counts per dataset and class, late or undated beats) from first deliveries."""
-    timed = _on_time(_first_valid(deltas))
-    counts = (
-        timed.where("_on_time")
-        .groupBy(utc_day(F.col("recorded_at")).alias("window_start"), "dataset", "label")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    late = timed.where(~F.col("_on_time")).select(
-        "source_file", "line_no", "dataset", "label", "recorded_at", "received_at", "delay_hours"
-    )
-    return counts, late
+    counted = value(utc_day(F.col("recorded_at")))
+    late = value(nothing, F.col("source_file"), F.col("line_no"), recorded, received)
+    return F.when(valid & on_time, counted).when(valid, late)
 
 
 def _counts_and_late(spark, root, state, files_per_batch) -> tuple[DataFrame, DataFrame]:
     """Both tables of the daily counts, stored side by side as a new version under the stream's folder."""
-    deltas, folder = _run(spark, root, "ecg_beats", src.BEAT_SCHEMA, src.earliest_deliveries, "stream-counts", state, files_per_batch)
+    total, folder = _tally(
+        spark, root, "ecg_beats", src.BEAT_SCHEMA,
+        {"file": F.col("source_file"), "line": F.col("line_no")}, [-F.unix_micros("received_at")], _timed_value(),
+        "day bigint, dataset string, label int, source_file string, line_no bigint, recorded bigint, received bigint",
+        "stream-counts", state, files_per_batch,
+    )
+    counts = total.where("day IS NOT NULL").select(F.timestamp_micros("day").alias("window_start"), "dataset", "label", "n")
+    late = total.where("day IS NULL").select(
+        "source_file", "line_no", "dataset", "label",
+        F.timestamp_micros("recorded").alias("recorded_at"),
+        F.timestamp_micros("received").alias("received_at"),
+        ((F.col("received") - F.col("recorded")).cast("double") / 3.6e9).alias("delay_hours"),
+    )
     version = store.version_folder(folder)
-    tables = dict(zip(("counts", "late"), class_counts_and_late(deltas), strict=True))
+    tables = {"counts": counts, "late": late}
     for name, table in tables.items():
         store.write_table(table, f"{version}/{name}")
     return tuple(store.stored(table, f"{version}/{name}") for name, table in tables.items())
 
 
 def stream_class_counts(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Daily on-time counts per dataset and class by recording day. Each batch keeps the first
-    delivery of each line; a line counts once, on its first delivery, if that is valid and arrived
+    """Daily on-time counts per dataset and class by recording day. A line counts once, on its first delivery, if that is valid and arrived
     within 48 hours of recording."""
     return _counts_and_late(spark, root, state, files_per_batch)[0]
 
@@ -114,25 +126,35 @@ def stream_late_beats(spark: SparkSession, root: str, state: str | None = None,
 def stream_model_accuracy(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Accuracy per checkpoint and split as scoring rows arrive; a later rescoring replaces the
     earlier row of its beat. The result over all rows equals the batch accuracy report."""
-    deltas, _ = _run(spark, root, "beat_scores", SCORE_SCHEMA, S.latest_scores, "stream-accuracy", state, files_per_batch)
-    return M.evaluate(S.evaluable(deltas.select(*SCORE_SCHEMA.fieldNames()))).select(
-        "model", "epoch", "split", "n", "correct", "accuracy"
+    usable = F.col("label").isNotNull() & usable_logits(F.col("logits"), F.col("dataset"))
+    right = (argmax(F.col("logits")) == F.col("label")).alias("right")
+    total, _ = _tally(
+        spark, root, "beat_scores", SCORE_SCHEMA,
+        {"of": F.col("model"), "at": F.col("epoch"), "file": F.col("source_file"), "line": F.col("line_no")},
+        [F.unix_micros("scored_at"), F.col("score_id")],
+        F.when(usable, F.struct("model", "epoch", "split", right)),
+        "model string, epoch int, split string, right boolean",
+        "stream-accuracy", state, files_per_batch,
     )
+    counts = total.groupBy("model", "epoch", "split").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("right"), F.col("n")).otherwise(0)).alias("correct")
+    )
+    return counts.withColumn("accuracy", F.col("correct") / F.col("n"))
 
 
 def stream_learning_curves(spark: SparkSession, root: str, state: str | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Learning curves from training logs as they are written. Each batch keeps one live value per
-    (run, split, epoch, metric); later attempts and later log times replace earlier ones."""
-
-    def reduce(batch: DataFrame) -> DataFrame:
-        cleaned = batch.withColumn("metric", H.normalise_metric())
-        payload = F.struct("model", "dataset", "value", "attempt", "logged_at", "log_id")
-        order = F.struct("attempt", "logged_at", "log_id")
-        live = cleaned.groupBy("run_id", "split", "epoch", "metric").agg(F.max_by(payload, order).alias("r"))
-        return live.select("run_id", "split", "epoch", "metric", "r.*")
-
-    deltas, _ = _run(spark, root, "training_history", HISTORY_SCHEMA, reduce, "stream-curves", state, files_per_batch)
-    return H.learning_curves(H.dedupe_history(deltas.select(*HISTORY_SCHEMA.fieldNames())))
+    """Learning curves from training logs as they are written. Each (run, split, epoch, metric) has one
+    live value; later attempts and later log times replace earlier ones."""
+    metric = H.normalise_metric()
+    live, _ = _tally(
+        spark, root, "training_history", HISTORY_SCHEMA,
+        {"run": F.col("run_id"), "part": F.col("split"), "at": F.col("epoch"), "name": metric},
+        [F.col("attempt"), F.unix_micros("logged_at"), F.col("log_id")],
+        F.struct("run_id", "model", "split", "epoch", metric.alias("metric"), "value"),
+        "run_id bigint, model string, split string, epoch int, metric string, value double",
+        "stream-curves", state, files_per_batch,
+    )
+    return H.learning_curves(live)
 
 
 # First delivery per line, validated, with its delay, as plain SQL.

@@ -5,6 +5,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from beatlab.functions.columns import uniform
+from beatlab.functions.ranking import bucketed_rank
 from beatlab.operators import sampling as smp
 from beatlab.plans import sampling as jobs
 from beatlab.plans.reports import CHECKED_BEATS_SQL
@@ -49,6 +54,18 @@ def test_downsample_keeps_min_of_count_and_cap(spark):
     assert len({(r.source_file, r.line_no) for r in out}) == len(out)
 
 
+def test_rank_over_many_buckets_equals_row_number(spark):
+    rows = _beats(spark, {0: 3000, 1: 40, 2: 1}).withColumn("u", uniform(1, "rank", F.col("source_file"), F.col("line_no")))
+    plain = rows.withColumn("rank", F.row_number().over(Window.partitionBy("label").orderBy("u", "source_file", "line_no")))
+    order = ["source_file", "line_no"]
+    got = bucketed_rank(rows, ["label"], "u", order, rows_per_bucket=7).select(plain.columns)
+    assert got.exceptAll(plain.withColumn("rank", F.col("rank").cast("bigint"))).count() == 0 and got.count() == 3041
+    limits = spark.createDataFrame([(0, 100), (1, 15)], "label int, _limit long")
+    first = bucketed_rank(rows, ["label"], "u", order, limits=limits, rows_per_bucket=7).select(plain.columns)
+    want = plain.where("(label = 0 AND rank <= 100) OR (label = 1 AND rank <= 15)")
+    assert first.exceptAll(want.withColumn("rank", F.col("rank").cast("bigint"))).count() == 0 and first.count() == 115
+
+
 def test_downsample_job_counts(spark, sf_small):
     out = jobs.downsample_classes(spark, sf_small).groupBy("source_table", "label").count().collect()
     want = duck_rows(

@@ -3,6 +3,7 @@ nor doubles rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 from beatlab.plans import evaluation as E
 from beatlab.plans import history as Hs
 from beatlab.sources import beats as src
-from beatlab.sources.tables import load
+from beatlab.sources.tables import SCORE_SCHEMA, load
 from beatlab.streaming import jobs as J
 from tests.oracle import assert_same_rows
 
@@ -47,6 +48,42 @@ def test_stream_counts_and_late_match_sql(spark, data_root, folder):
     assert_same_rows(J.stream_late_beats(spark, root), J.STREAM_LATE_BEATS_SQL, root)
 
 
+@pytest.mark.parametrize(("table", "job", "sql"), [
+    ("beat_scores", J.stream_model_accuracy, E.ACCURACY_SQL),
+    ("training_history", J.stream_learning_curves, Hs.LEARNING_CURVES_SQL),
+])
+def test_accuracy_and_curves_survive_a_restart(spark, data_root, workdir, table, job, sql):
+    root = os.path.join(data_root, "odd")
+    landing, state = os.path.join(workdir, "landing"), os.path.join(workdir, "state")
+    os.makedirs(landing)
+    _land(os.path.join(root, f"{table}.parquet"), landing, table, 4, 0, 2)
+    job(spark, landing, state).collect()
+    _land(os.path.join(root, f"{table}.parquet"), landing, table, 4, 2, None)
+    assert_same_rows(job(spark, landing, state, files_per_batch=1), sql, root)
+
+
+def test_a_batch_logs_only_what_changes(spark, workdir):
+    """A rescoring takes back what the beat's earlier row counted; one that arrives late changes nothing."""
+    landing, state = os.path.join(workdir, "landing"), os.path.join(workdir, "state")
+
+    def land(name, rows):
+        at = [(i, "m", "raw", "ptbdb", 1, "test", "ptbdb_normal.csv", line, 0, logits, dt.datetime(2024, 1, day)) for i, line, logits, day in rows]
+        spark.createDataFrame(at, SCORE_SCHEMA).coalesce(1).write.parquet(os.path.join(workdir, name))
+        part = next(f for f in os.listdir(os.path.join(workdir, name)) if f.endswith(".parquet"))
+        os.makedirs(landing, exist_ok=True)
+        os.rename(os.path.join(workdir, name, part), os.path.join(landing, f"beat_scores-{name}.parquet"))
+
+    def result():
+        return [(r.n, r.correct) for r in J.stream_model_accuracy(spark, landing, state).collect()]
+
+    land("a", [(i, i, [1.0, 0.0], 2) for i in range(50)])
+    assert result() == [(50, 50)]
+    land("b", [(60, 7, [0.0, 1.0], 3), (61, 8, [0.0, 1.0], 1), (62, 9, [float("nan"), 1.0], 3)])
+    assert result() == [(49, 48)]
+    changes = spark.read.parquet(os.path.join(state, "log")).where("batch = 1").collect()
+    assert sorted(r.n for r in changes) == [-2, 1]
+
+
 def test_stream_accuracy_and_curves_match_batch(spark, data_root, workdir):
     root = os.path.join(data_root, "odd")
     landing = os.path.join(workdir, "landing")
