@@ -241,12 +241,12 @@ def confirm(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 def components(links: DataFrame) -> DataFrame:
     """node and root (the smallest node reachable) for all linked nodes but the roots themselves.
 
-    Alternates two steps until the links no longer change: every node's larger neighbours, then its smaller
+    Alternates two steps until the links form stars: every node's larger neighbours, then its smaller
     ones, are linked to its smallest neighbour. Each step groups with a plain minimum, so a node with very
-    many links is no burden to one task.
+    many links is no burden to one task. Both steps keep what is connected, so once every node has one root
+    and no root has one itself, each star is a component.
     """
     stars = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).where("node != root").distinct()
-    before = None
     while True:
         both = stars.union(stars.select(F.col("root").alias("node"), F.col("node").alias("root")))
         least = both.groupBy("node").agg(F.least(F.min("root"), "node").alias("to"))
@@ -254,10 +254,14 @@ def components(links: DataFrame) -> DataFrame:
         least = larger.groupBy("node").agg(F.min("root").alias("to"))
         smaller = larger.join(least, "node").where("root != to").select(F.col("root").alias("node"), F.col("to").alias("root"))
         stars = saved(smaller.union(least.select("node", "to")).distinct())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before:
+        ends = stars.select(F.explode(F.array(F.struct(F.col("node").alias("id"), F.lit(1).alias("roots"), F.lit(0).alias("nodes")), F.struct(F.col("root").alias("id"), F.lit(0).alias("roots"), F.lit(1).alias("nodes")))).alias("end")).select("end.*")
+        if ends.groupBy("id").agg(F.sum("roots").alias("roots"), F.max("nodes").alias("nodes")).where("roots > 1 or roots = 1 and nodes = 1").isEmpty():
             return stars
-        before = now
+
+
+def _joined(groups: DataFrame, new: DataFrame) -> DataFrame:
+    """Links that connect what the groups so far and the new links connect: one a member, not one a pair."""
+    return groups.toDF("a", "b").union(new)
 
 
 def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> DataFrame:
@@ -310,7 +314,7 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
         found = not new.isEmpty()
         if found:
             links = links.union(new)
-            groups = components(links)
+            groups = components(_joined(groups, new))
         if near is not None:
             closest = closest if passes else CLOSEST_LATER
         elif not found and closest == CLOSEST_LATER:
@@ -323,7 +327,7 @@ def group_near_duplicates(docs: DataFrame, similarity: int = SIMILARITY) -> Data
     untried = pairs_between_groups(saved(grouped.select("set_key", "group", "shingles")), similarity).join(tried, ["a", "b"], "left_anti")
     new = saved(confirm(untried, sets, similarity))
     if not new.isEmpty():
-        groups = components(links.union(new))
+        groups = components(_joined(groups, new))
 
     of_set = first.join(groups.withColumnRenamed("node", "set_key"), "set_key", "left").select("set_key", "first_id", F.coalesce("root", "set_key").alias("root"))
     smallest = of_set.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -87,3 +87,14 @@ def test_repeated_ids_and_no_rows(spark):
     out = sorted((r.doc_id or 0, r.component_id or 0, r.kept) for r in near.group_near_duplicates(docs).collect())
     assert out == [(0, 0, True), (0, 0, True), (1, 1, True), (1, 1, True), (1, 1, True), (2, 1, False)]
     assert near.group_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_components_of_chains_stars_and_loops(spark):
+    chain = [(i, i + 1) for i in range(1, 40)]
+    star = [(100, i) for i in range(101, 180)] + [(99, 179)]
+    loop = [(200, 201), (202, 201), (200, 202), (200, 201), (203, 203)]
+    links = spark.createDataFrame(chain + star + loop, "a long, b long").repartition(5)
+    want = {i: 1 for i in range(2, 41)} | {i: 99 for i in range(100, 180)} | {201: 200, 202: 200}
+    found = near.components(links).collect()
+    assert {r.node: r.root for r in found} == want and len(found) == len(want)
+    assert near.components(links.limit(0)).count() == 0
