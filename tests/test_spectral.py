@@ -88,9 +88,9 @@ def test_bad_signals_raise(spark):
 
 def test_images_shape_and_partition_free(spark, sf_small):
     a = S.spectrogram_image(spark, sf_small)
-    rows = {(r.source_file, r.line_no): r.pixels for r in a.collect()}
-    assert all(len(p) == 3 * 128 * 128 for p in rows.values())
-    again = {(r.source_file, r.line_no): r.pixels for r in S.spectrogram_image(spark, sf_small).collect()}
+    rows = {(r.source_file, r.line_no): r.png for r in a.collect()}
+    assert all(K.png_pixels(p).shape == (3, 128, 128) for p in rows.values())
+    again = {(r.source_file, r.line_no): r.png for r in S.spectrogram_image(spark, sf_small).collect()}
     assert rows == again
 
 
@@ -102,11 +102,13 @@ def test_image_job_stores_each_beats_rendered_image(spark, data_root, workdir):
     out = os.path.join(workdir, "images")
     summary = Sp.signal_to_image(spark, root, out=out)
     valid = {(r.source_file, r.line_no): r.signal for r in Sp._valid(spark, root).select("source_file", "line_no", "signal").collect()}
-    stored = spark.read.parquet(out).select("source_file", "line_no", "channels", "height", "width", "pixels").collect()
+    stored = spark.read.parquet(out).select("source_file", "line_no", "channels", "height", "width", "png").collect()
     assert summary.count() == len(stored) == len(valid)
     keys = [(r.source_file, r.line_no) for r in stored]
     x = np.array([valid[k] for k in keys], dtype=np.float64)
     images = K.render_images(K.minmax(K.decibels(K.stft_power(x, FS, NPERSEG, NOVERLAP))), 128, K.ramp_table())
     for r, img in zip(stored, images):
         assert (r.channels, r.height, r.width) == (3, 128, 128)
-        assert r.pixels == img.tobytes()
+        assert K.png_pixels(r.png).tobytes() == img.tobytes()
+    # Images that take as much room as their pixels fill the disk.
+    assert summary.agg({"n_bytes": "avg"}).first()[0] < 3 * 128 * 128 / 3
