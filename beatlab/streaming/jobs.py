@@ -32,11 +32,11 @@ def _pattern(root: str, table: str) -> str:
     return os.path.join(root, f"{{{table}.parquet,{table}-*.parquet,{table}.*.parquet}}")
 
 
-def _tally(spark, root, table, read_schema, keys, place, value, value_schema, name, state, files_per_batch):
+def _tally(spark, root, table, read_schema, pages, item, place, value, value_schema, name, state, files_per_batch):
     """(tally of ``value`` over the newest row of each key, after all files present; the stream's folder)"""
     log, checkpoint = L.folders(spark, name, state)
     rows = L.file_stream(tally.state_session(spark), _pattern(root, table), read_schema, files_per_batch)
-    changes = tally.changes(rows, keys, place, value)
+    changes = tally.changes(rows, pages, item, place, value)
     return tally.run(spark, changes, value_schema, log, checkpoint), log.rsplit("/", 1)[0]
 
 
@@ -94,7 +94,7 @@ def _counts_and_late(spark, root, state, files_per_batch) -> tuple[DataFrame, Da
     """Both tables of the daily counts, stored side by side as a new version under the stream's folder."""
     total, folder = _tally(
         spark, root, "ecg_beats", src.BEAT_SCHEMA,
-        {"file": F.col("source_file"), "line": F.col("line_no")}, [-F.unix_micros("received_at")], _timed_value(),
+        {"file": F.col("source_file"), "page": tally.page(F.col("line_no"))}, F.col("line_no"), [-F.unix_micros("received_at")], _timed_value(),
         "day bigint, dataset string, label int, source_file string, line_no bigint, recorded bigint, received bigint",
         "stream-counts", state, files_per_batch,
     )
@@ -130,7 +130,8 @@ def stream_model_accuracy(spark: SparkSession, root: str, state: str | None = No
     right = (argmax(F.col("logits")) == F.col("label")).alias("right")
     total, _ = _tally(
         spark, root, "beat_scores", SCORE_SCHEMA,
-        {"of": F.col("model"), "at": F.col("epoch"), "file": F.col("source_file"), "line": F.col("line_no")},
+        {"of": F.col("model"), "at": F.col("epoch"), "file": F.col("source_file"), "page": tally.page(F.col("line_no"))},
+        F.col("line_no"),
         [F.unix_micros("scored_at"), F.col("score_id")],
         F.when(usable, F.struct("model", "epoch", "split", right)),
         "model string, epoch int, split string, right boolean",
@@ -148,7 +149,8 @@ def stream_learning_curves(spark: SparkSession, root: str, state: str | None = N
     metric = H.normalise_metric()
     live, _ = _tally(
         spark, root, "training_history", HISTORY_SCHEMA,
-        {"run": F.col("run_id"), "part": F.col("split"), "at": F.col("epoch"), "name": metric},
+        {"run": F.col("run_id"), "part": F.col("split"), "at": F.col("epoch")},
+        metric,
         [F.col("attempt"), F.unix_micros("logged_at"), F.col("log_id")],
         F.struct("run_id", "model", "split", "epoch", metric.alias("metric"), "value"),
         "run_id bigint, model string, split string, epoch int, metric string, value double",
