@@ -93,10 +93,10 @@ def write_shards(docs: DataFrame, path: str, key: str = "doc_id", content: str =
     Shards are those of assign_shards; path must not exist. Columns of any name are kept, a column 'shard'
     too: rows lie in the files as one field, 'row'. An empty table gives a folder without shards.
     """
-    whole = Stored(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), row_hash(F.col(key), F.col(content)).alias("hash"), _n_bytes(content).alias("bytes")))
+    whole = Stored(docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"), row_hash(F.col(key), F.col(content)).alias("hash"), _n_bytes(content).alias("bytes")), compression="zstd")
     sharded = _sharded(whole.read(), limit).select("row", "hash", F.concat(F.lit("b"), "shard").alias("shard"))
     # A shard is a range of hashes, so tasks are even whatever its size, and few tasks write to one shard.
-    sharded.repartitionByRange("hash").drop("hash").write.partitionBy("shard").parquet(path)
+    sharded.repartitionByRange("hash").drop("hash").write.partitionBy("shard").parquet(path, compression="zstd")
     whole.drop()
 
 
