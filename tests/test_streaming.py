@@ -106,3 +106,24 @@ def test_counts_and_late_beats_survive_a_restart(spark, data_root, workdir):
     assert_same_rows(J.stream_late_beats(spark, landing, state), J.STREAM_LATE_BEATS_SQL, root)
     newest = max(name for name in os.listdir(state) if name.startswith("version-"))
     assert_same_rows(spark.read.parquet(os.path.join(state, newest, "counts")), J.STREAM_CLASS_COUNTS_SQL, root)
+
+
+def test_lines_of_a_page_share_one_state_access():
+    from types import SimpleNamespace
+
+    import pandas as pd
+
+    from beatlab.streaming.tally import NewestValue
+
+    written = []
+    state = SimpleNamespace(exists=lambda: bool(written), get=lambda: written[-1], update=written.append)
+    processor = NewestValue()
+    processor.init(SimpleNamespace(getValueState=lambda *_: state))
+
+    def land(rows):
+        frame = pd.DataFrame(rows, columns=["item", "place", "value"])
+        return {r.value: r.n for part in processor.handleInputRows(None, iter([frame]), None) for r in part.itertuples()}
+
+    assert land([(str(i), [1], "a") for i in range(100)]) == {"a": 100}
+    assert land([("7", [2], "b"), ("8", [0], "b"), ("9", [2], None)]) == {"a": -2, "b": 1}
+    assert len(written) == 2
