@@ -12,6 +12,7 @@ import pytest
 from beatlab.functions import kernels as K
 from beatlab.functions import optim
 from beatlab.operators import fitting as fit
+from beatlab.operators import fusion as fu
 from beatlab.plans import fitting as F
 from tests.oracle import assert_same_rows, duck_rows
 
@@ -287,3 +288,39 @@ def test_optimizer_steps_match_a_plain_recomputation(spark, data_root):
                 theta = theta - rate * (m / (1 - 0.9 ** (s + 1))) / (np.sqrt(v / (1 - 0.999 ** (s + 1))) + 1e-8)
             if s < 20:
                 assert got[name, s + 1].rate == pytest.approx(rate, rel=1e-12)
+
+
+def test_a_long_vector_reaches_the_driver_once(spark, monkeypatch):
+    from pyspark import RDD
+
+    collect, received = RDD.collect, []
+
+    def counted(rdd):
+        received.append(collect(rdd))
+        return received[-1]
+
+    monkeypatch.setattr(RDD, "collect", counted)
+    found = fit._sum_partials(spark.range(0, 70, 1, 7), lambda batch: np.full(fit.LONG_VECTOR, batch.num_rows), fit.LONG_VECTOR)
+    assert (found == 70).all()
+    assert [len(vectors) for vectors in received] == [1]
+
+
+def test_second_derivatives_match_differences_of_the_gradient():
+    rng = np.random.default_rng(5)
+    spec = fit.HeadSpec("head", 3, 4)
+    n = fit.HESSIAN_ROWS + 7
+    batch = pa.RecordBatch.from_arrays(
+        [pa.array(list(rng.normal(size=(n, 4)))), pa.array(rng.integers(0, 3, n)), pa.array(rng.uniform(0, 2, n))], names=["x", "label", "weight"]
+    )
+    theta = rng.normal(size=spec.n_params)
+    hessian = fit.hessian_partials(spec, theta, batch).reshape(spec.n_params, -1)
+    for i, step in enumerate(1e-5 * np.eye(spec.n_params)):
+        up, down = (fit.head_partials(spec, theta + s, batch)[2 : 2 + spec.n_params] for s in (step, -step))
+        np.testing.assert_allclose(hessian[i], (up - down) / 2e-5, rtol=1e-4, atol=1e-4)
+
+
+def test_hidden_features_are_cut_to_bounded_pieces():
+    batch = pa.RecordBatch.from_arrays([pa.array(range(1300))], names=["x"])
+    pieces = [piece.column("x").to_pylist() for piece in fu._pieces([batch])]
+    assert max(map(len, pieces)) <= fu.BLOCK_ROWS
+    assert sum(pieces, []) == list(range(1300))
