@@ -90,6 +90,7 @@ def test_images_shape_and_partition_free(spark, sf_small):
     a = S.spectrogram_image(spark, sf_small)
     rows = {(r.source_file, r.line_no): r.png for r in a.collect()}
     assert all(K.png_pixels(p).shape == (3, 128, 128) for p in rows.values())
+    assert sum(map(len, rows.values())) < len(rows) * 3 * 128 * 128 / 3
     again = {(r.source_file, r.line_no): r.png for r in S.spectrogram_image(spark, sf_small).collect()}
     assert rows == again
 
