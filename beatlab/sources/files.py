@@ -43,7 +43,9 @@ def read_beat_lines(spark: SparkSession, paths) -> DataFrame:
     fields = F.transform(F.split("line", ",", -1), lambda field: field.try_cast("double"))
     split = lines.withColumn("fields", fields)
     samples = F.slice("fields", F.lit(1), F.size("fields") - 1)
-    return split.select("source_file", "line", samples.alias("samples"), F.element_at("fields", -1).alias("label"))
+    beat = F.struct(samples.alias("samples"), F.element_at("fields", -1).alias("label"))
+    # Filters are not moved below a generated row, where each of their conditions would parse the line again.
+    return split.select("source_file", "line", F.inline(F.array(beat)))
 
 
 def name_columns(df: DataFrame, prefix: str = "feat", skip: tuple[str, ...] = ("source_file",)) -> DataFrame:

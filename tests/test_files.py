@@ -117,3 +117,16 @@ def test_packing_refuses_a_label_that_is_no_integer(spark):
     wide = spark.createDataFrame([(0.1, 0.2, 1.5)], "feat_c0 double, feat_c1 double, label double")
     with pytest.raises(Exception, match="label is not an integer"):
         files.pack_signal(wide).collect()
+
+
+def test_filters_on_beat_lines_do_not_parse_them_again(spark, workdir):
+    import os
+
+    from beatlab.sources.files import read_beat_lines
+
+    path = os.path.join(workdir, "parsed-once")
+    spark.createDataFrame([("1.5,2,0",), ("1,,x",)], "value string").write.text(path)
+    good = read_beat_lines(spark, path).where("size(samples) = 2 and not exists(samples, x -> x is null) and label = 0")
+    assert [(r.samples, r.label) for r in good.collect()] == [([1.5, 2.0], 0.0)]
+    plan = good._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
