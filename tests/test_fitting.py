@@ -324,3 +324,14 @@ def test_hidden_features_are_cut_to_bounded_pieces():
     pieces = [piece.column("x").to_pylist() for piece in fu._pieces([batch])]
     assert max(map(len, pieces)) <= fu.BLOCK_ROWS
     assert sum(pieces, []) == list(range(1300))
+
+
+def test_small_partitions_are_joined_for_optimizer_steps(spark, monkeypatch):
+    from beatlab.operators import fitting as fit
+
+    cores = spark.sparkContext.defaultParallelism
+    table = fit.frozen(spark.range(cores * 40).repartition(cores * 10))
+    assert fit.fewer_parts(table, 10).rdd.getNumPartitions() == cores
+    monkeypatch.setattr(fit, "STEP_VALUES", 200)
+    joined = fit.fewer_parts(table, 10)
+    assert joined.rdd.getNumPartitions() == cores * 2 and joined.count() == cores * 40
