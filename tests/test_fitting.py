@@ -335,3 +335,16 @@ def test_small_partitions_are_joined_for_optimizer_steps(spark, monkeypatch):
     monkeypatch.setattr(fit, "STEP_VALUES", 200)
     joined = fit.fewer_parts(table, 10)
     assert joined.rdd.getNumPartitions() == cores * 2 and joined.count() == cores * 40
+
+
+def test_newton_tries_step_lengths_in_one_pass(spark, monkeypatch):
+    from beatlab.operators import fitting as fit
+
+    passes = []
+    whole = fit.evaluate_heads
+    monkeypatch.setattr(fit, "evaluate_heads", lambda df, spec, thetas: passes.append(len(thetas)) or whole(df, spec, thetas))
+    rows = [([float(i % 7), float(i % 3)], int(i % 7 > 3), 1.0) for i in range(60)]
+    table = spark.createDataFrame(rows, "x array<double>, label int, weight double")
+    _, steps = fit.newton_head(table, fit.HeadSpec("head", 2, 2), floor=1e-2)
+    assert steps[-1].loss <= 1e-2
+    assert all(b.loss < a.loss for a, b in zip(steps, steps[1:])) and set(passes) == {fit.TRIED_AT_ONCE}
