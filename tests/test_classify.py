@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from beatlab.functions import kernels as K
+from beatlab.operators import scoring as sc
 from beatlab.operators.spectral import FS, NOVERLAP, NPERSEG
 from beatlab.plans import scoring as P
 from beatlab.sources import store
@@ -106,6 +107,33 @@ def test_stored_views_join_without_a_shuffle(spark, root, stats):
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_stored_views_hold_whole_arrays_of_features(spark, root, stats):
+    raw, spec = P.store_view_features(spark, root, stats)
+    beats = P._valid(spark, root).select("source_file", "line_no", "dataset", "signal").orderBy("line_no").limit(20)
+    lists = {
+        "raw": sc.score_signals(beats, P.raw_networks(spark, root), by="dataset"),
+        "spec": sc.score_spectrograms(beats, P.image_networks(spark, root, stats), by="dataset"),
+    }
+    for stored, scored in zip((raw, spec), lists.values(), strict=True):
+        assert stored.schema["features"].dataType.typeName() == "binary"
+        wanted = {(r.source_file, r.line_no): r.features for r in scored.collect()}
+        found = {(r.source_file, r.line_no): r.features for r in stored.join(beats.drop("dataset", "signal"), ["source_file", "line_no"]).collect()}
+        assert found.keys() == wanted.keys()
+        for key, features in found.items():
+            assert np.allclose(np.frombuffer(features, np.float32), wanted[key], rtol=1e-4, atol=1e-3)
+
+
+def test_packed_arrays_are_read_like_lists():
+    rows = np.arange(12, dtype=np.float32).reshape(4, 3)
+    packed = K.packed_array(rows)
+    assert K.list_block(packed).tolist() == rows.tolist()
+    assert K.list_block(packed.slice(1, 2)).tolist() == rows[1:3].tolist()
+    assert K.list_block(packed.slice(0, 0)).shape == (0, 0)
+    rows[2, 1] = np.nan
+    with pytest.raises(ValueError, match="non-finite"):
+        K.list_block(K.packed_array(rows))
+
+
 def test_new_beats_are_scored_once(spark, root, stats, workdir):
     out = f"{workdir}/scores"
     before = load(spark, root, "beat_scores")
