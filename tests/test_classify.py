@@ -107,6 +107,21 @@ def test_stored_views_join_without_a_shuffle(spark, root, stats):
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_beats_are_validated_once_for_statistics_and_features(spark, root, stats, monkeypatch):
+    reads, valid = [], P._valid
+    monkeypatch.setattr(P, "_valid", lambda *folder: reads.append(folder) or valid(*folder))
+    fit, fitted = P.fit_channel_stats, []
+    monkeypatch.setattr(P, "fit_channel_stats", lambda *args, **options: fitted.append(fit(*args, **options)) or fitted[-1])
+    P.store_view_features(spark, root)
+    assert len(reads) == 1
+    got, want = (
+        {(r.dataset, r.block, r.channel): (r.n, r.mean, r.var) for r in table.collect()}
+        for table in (fitted[0], store.current_table(spark, stats, P.STATS_SCHEMA))
+    )
+    assert got.keys() == want.keys()
+    assert all(np.allclose(got[key], want[key], rtol=1e-4, atol=1e-5) for key in want)
+
+
 def test_stored_views_hold_whole_arrays_of_features(spark, root, stats):
     raw, spec = P.store_view_features(spark, root, stats)
     beats = P._valid(spark, root).select("source_file", "line_no", "dataset", "signal").orderBy("line_no").limit(20)

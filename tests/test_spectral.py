@@ -113,3 +113,9 @@ def test_image_job_stores_each_beats_rendered_image(spark, data_root, workdir):
         assert K.png_pixels(r.png).tobytes() == img.tobytes()
     # Images that take as much room as their pixels fill the disk.
     assert summary.agg({"n_bytes": "avg"}).first()[0] < 3 * 128 * 128 / 3
+
+
+def test_values_beyond_the_scale_take_its_end_colours():
+    grids = np.array([-0.5, 0.0, 1.0, 1.5])[:, None, None] * np.ones((17, 6)) + np.zeros((4, 17, 6))
+    below, lowest, highest, above = K.render_images(grids, 128, K.ramp_table())
+    assert np.array_equal(below, lowest) and np.array_equal(highest, above) and not np.array_equal(lowest, highest)
